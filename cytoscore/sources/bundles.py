@@ -1,0 +1,93 @@
+"""Save a model together with everything needed to use it, and restore it."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.sql import SparkSession
+
+from cytoscore.models.card import FeatureRange, ModelCard
+from cytoscore.models.linear import LinearModel
+from cytoscore.models.pipeline import PipelineClassifier
+from cytoscore.sources.files import join_path
+from cytoscore.sources.versions import Version, VersionedFolder
+
+MODEL_FOLDER = "model"
+MODEL_TYPES = {"linear": LinearModel, "pipeline": PipelineClassifier}
+
+
+@dataclass(frozen=True)
+class Bundle:
+    """A model, which knows its feature order and class names, and optionally its card."""
+
+    model: LinearModel | PipelineClassifier
+    card: ModelCard | None = None
+    version: int | None = None
+
+
+def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> Bundle:
+    """Make this the bundle at ``path``. Until the save is complete, the earlier one is served."""
+    model = bundle.model
+    note = {
+        "model_type": next(name for name, kind in MODEL_TYPES.items() if isinstance(model, kind)),
+        "feature_names": model.features,
+        "class_names": model.class_names,
+        "card": bundle.card and asdict(bundle.card),
+    }
+    saved = VersionedFolder(spark, str(path)).publish(
+        lambda folder: model.save(spark, join_path(folder, MODEL_FOLDER)), note
+    )
+    return replace(bundle, version=saved.number)
+
+
+def has_bundle(spark: SparkSession, path: str) -> bool:
+    """Whether a save to ``path`` has been completed. An interrupted one does not count."""
+    return VersionedFolder(spark, str(path)).current() is not None
+
+
+def load_bundle(spark: SparkSession, path: str, version: int | None = None) -> Bundle:
+    """Restore the current bundle, or the given version of it, from its files alone."""
+    saved = _saved_version(spark, path, version)
+    model = MODEL_TYPES[saved.note["model_type"]].load(
+        spark,
+        join_path(saved.path, MODEL_FOLDER),
+        tuple(saved.note["feature_names"]),
+        tuple(saved.note["class_names"]),
+    )
+    return Bundle(model, _card(saved.note), saved.number)
+
+
+def load_card(spark: SparkSession, path: str) -> ModelCard | None:
+    """Read the current bundle's card without restoring its model."""
+    return _card(_saved_version(spark, path, None).note)
+
+
+def load_or_train(
+    spark: SparkSession, path: str, features: Sequence[str], train: Callable[[], Bundle]
+) -> tuple[Bundle, bool]:
+    """The saved bundle, or else a newly trained and saved one; and whether it was trained."""
+    if not has_bundle(spark, path):
+        return save_bundle(spark, train(), path), True
+    bundle = load_bundle(spark, path)
+    if bundle.model.features != tuple(features):
+        raise ValueError(
+            f"the bundle at {path} takes {list(bundle.model.features)}, not {list(features)}"
+        )
+    return bundle, False
+
+
+def _saved_version(spark: SparkSession, path: str, number: int | None) -> Version:
+    versions = VersionedFolder(spark, str(path))
+    saved = versions.current() if number is None else versions.get(number)
+    if saved is None:
+        raise FileNotFoundError(f"no completely saved model bundle at {path}; train one first")
+    return saved
+
+
+def _card(note: dict) -> ModelCard | None:
+    card = note["card"]
+    if card is None:
+        return None
+    ranges = {name: FeatureRange(**bounds) for name, bounds in card["ranges"].items()}
+    return ModelCard(**{**card, "ranges": ranges})
