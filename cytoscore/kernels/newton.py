@@ -62,7 +62,7 @@ class NewtonSearch:
         self._accepted, self.objective = self.coefficients, objective
         self.coefficients = self.coefficients - step
         if np.abs(step).max() < STEP_TOLERANCE:
-            self.objective -= gradient @ step / 2
+            self.objective = float(objective - gradient @ step / 2)
             self.done = True
 
 

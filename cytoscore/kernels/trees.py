@@ -1,4 +1,10 @@
-"""Walk a batch of records down the trees of a forest."""
+"""Find the leaves that a batch of records reaches in a forest.
+
+A leaf is a box: one interval per feature. A lookup table per feature gives, for any value, a bit
+for each leaf whose interval holds it, and the AND over all features leaves one bit per tree. This
+takes a few array operations in place of a walk from node to node (compare Lucchese et al.,
+"QuickScorer", SIGIR 2015).
+"""
 
 from __future__ import annotations
 
@@ -10,35 +16,41 @@ import numpy as np
 # Probabilities are compared at this many decimals, so that summation order decides no tie.
 SCORE_DECIMALS = 9
 
+WORD_BITS = 64
+
+# A table grows with the square of its leaves, so a forest is spread over several.
+WORDS_PER_TABLE = 256
+
+# This many records are looked up at a time, so that their bits stay in the processor's cache.
+RECORDS_PER_LOOKUP = 128
 
-class Trees(NamedTuple):
-    """The nodes of a forest by position. A negative ``feature`` marks a leaf."""
 
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
+class Leaves(NamedTuple):
+    """A forest's leaves, ordered by tree. One holds the records with ``above < value <= up_to``."""
+
+    tree: np.ndarray
+    above: np.ndarray
+    up_to: np.ndarray
     share: np.ndarray
 
+
+class ForestLookup:
+    """Build one per task and use it for all of the task's batches."""
+
+    def __init__(self, leaves: Leaves) -> None:
+        _, first, sizes = np.unique(leaves.tree, return_index=True, return_counts=True)
+        # Every tree starts a new word, so a record sets at most one bit per word.
+        bit = (np.arange(len(leaves.tree)) - np.repeat(first, sizes)) % WORD_BITS
+        table, word = np.divmod(np.cumsum(bit == 0) - 1, WORDS_PER_TABLE)
+        self._n_trees = len(sizes)
+        self._tables = [
+            _LeafTable(Leaves(*(field[part] for field in leaves)), word[part], bit[part])
+            for part in (table == number for number in range(table[-1] + 1))
+        ]
+
     def mean_share(self, records: np.ndarray) -> np.ndarray:
-        """Per record, the mean share of its leaves. A value at the threshold goes left."""
-        columns = list(np.ascontiguousarray(records.T))
-        feature, threshold, left, right, share = (field.tolist() for field in self[1:])
-        total = np.zeros(len(records))
-        everyone = np.arange(len(records))
-        pending = [(root, everyone) for root in self.roots[::-1].tolist()]
-        while pending:
-            node, arrived = pending.pop()
-            if not len(arrived):
-                continue
-            if feature[node] >= 0:
-                goes_left = columns[feature[node]].take(arrived) <= threshold[node]
-                pending.append((left[node], arrived.compress(goes_left)))
-                pending.append((right[node], arrived.compress(~goes_left)))
-            elif share[node]:
-                total[arrived] += share[node]
-        return total / len(self.roots)
+        """Per record, the mean share of the leaves it reaches."""
+        return sum(table.total_share(records) for table in self._tables) / self._n_trees
 
     def greedy_flip(
         self, records: np.ndarray, start: np.ndarray, typical: Sequence[float]
@@ -53,8 +65,6 @@ class Trees(NamedTuple):
         untouched = np.ones(records.shape, bool)
         for step in range(records.shape[1]):
             active = np.flatnonzero(final >= 0.5)
-            if not len(active):
-                break
             row, candidate = np.nonzero(untouched[active])
             trials = records[active[row]]
             trials[np.arange(len(row)), candidate] = typical[candidate]
@@ -66,3 +76,32 @@ class Trees(NamedTuple):
             changed[active, step] = best
             final[active] = shares[np.arange(len(active)), best]
         return changed, final
+
+
+class _LeafTable:
+    def __init__(self, leaves: Leaves, word: np.ndarray, bit: np.ndarray) -> None:
+        # The extra column is the zero share of a word in which no bit is set.
+        self._shares = np.zeros((word[-1] + 1, WORD_BITS + 1))
+        self._shares[word, bit] = leaves.share
+        self._edges, self._masks = [], []
+        flag = np.uint64(1) << bit.astype(np.uint64)
+        for above, up_to in zip(leaves.above.T, leaves.up_to.T, strict=True):
+            edges = np.unique([above, up_to])
+            switches = np.zeros((len(edges) + 1, len(self._shares)), np.uint64)
+            for bound in (above, np.maximum(above, up_to)):
+                np.bitwise_xor.at(switches, (np.searchsorted(edges, bound) + 1, word), flag)
+            self._edges.append(edges)
+            self._masks.append(np.bitwise_xor.accumulate(switches))
+
+    def total_share(self, records: np.ndarray) -> np.ndarray:
+        cells = np.array([np.searchsorted(*pair) for pair in zip(self._edges, records.T)])
+        word_starts = np.arange(0, self._shares.size, WORD_BITS + 1)
+        total = np.empty(len(records))
+        for start in range(0, len(records), RECORDS_PER_LOOKUP):
+            rows = slice(start, start + RECORDS_PER_LOOKUP)
+            reached = self._masks[0][cells[0, rows]]
+            for masks, cell in zip(self._masks[1:], cells[1:, rows], strict=True):
+                reached &= masks[cell]
+            bit = np.bitwise_count(reached - np.uint64(1))
+            total[rows] = self._shares.take(word_starts + bit).sum(axis=1)
+        return total

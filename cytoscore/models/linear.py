@@ -44,6 +44,11 @@ class LinearModel:
         if min(self.spreads) <= 0:
             raise ValueError("a linear model's spreads must be positive")
 
+    @property
+    def terms(self) -> list[tuple[str, float, float, float]]:
+        """Name, center, spread and weight of each feature."""
+        return list(zip(self.features, self.centers, self.spreads, self.weights, strict=True))
+
     @property
     def weight_of(self) -> Mapping[str, float]:
         return dict(zip(self.features, self.weights, strict=True))
@@ -59,16 +64,24 @@ class LinearModel:
         return _score_margin(records, self.margin(), self.class_names)
 
     def margin(self) -> Column:
-        return F.expr(f"{double_sql(self.intercept)} + ({' + '.join(self._terms())})")
+        """The margin as one expression, with each feature's constants folded to keep it short."""
+        terms = " + ".join(
+            f"({quoted(name)} - {double_sql(center)}) * {double_sql(weight / spread)}"
+            for name, center, spread, weight in self.terms
+        )
+        return F.expr(f"{double_sql(self.intercept)} + ({terms})")
 
     def contributions(self) -> Column:
         """What each feature adds to the margin, as an array in model order."""
-        return F.expr(f"array({', '.join(self._terms())})")
+        terms = ", ".join(
+            f"{double_sql(weight)} * ({quoted(name)} - {double_sql(center)}) / {double_sql(spread)}"
+            for name, center, spread, weight in self.terms
+        )
+        return F.expr(f"array({terms})")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature, in the layout in which linear models are saved."""
-        columns = zip(self.features, self.centers, self.spreads, self.weights, strict=True)
-        rows = [(number, *row, self.intercept) for number, row in enumerate(columns)]
+        rows = [(number, *term, self.intercept) for number, term in enumerate(self.terms)]
         return literal_table(spark, rows, SAVED_LINEAR.ddl)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -95,26 +108,29 @@ class LinearModel:
             intercept=rows[0].intercept,
         )
 
-    def _terms(self) -> list[str]:
-        columns = zip(self.features, self.centers, self.spreads, self.weights, strict=True)
-        return [
-            f"{double_sql(weight)} * ({quoted(name)} - {double_sql(center)}) / {double_sql(spread)}"
-            for name, center, spread, weight in columns
-        ]
+
+def in_raw_units(models: DataFrame) -> DataFrame:
+    """Fold each row's ``PARAMETER_DDL`` columns into ``slopes`` and an ``offset``.
+
+    Three array lookups per feature would make the generated scoring method too long for the JVM
+    to compile, and so many times slower than with one lookup.
+    """
+    slopes = F.zip_with("weights", "spreads", lambda weight, spread: weight / spread)
+    at_center = F.zip_with("slopes", "centers", lambda slope, center: slope * center)
+    offset = F.aggregate(at_center, F.col("intercept"), lambda rest, term: rest - term)
+    folded = models.withColumn("slopes", slopes).withColumn("offset", offset)
+    return folded.drop("centers", "spreads", "weights", "intercept")
 
 
 def score_with_own_model(
     records: DataFrame, features: Sequence[str], class_names: Sequence[str]
 ) -> DataFrame:
-    """Score each record with the model that it carries in the ``PARAMETER_DDL`` columns.
+    """Score each record with the model, ``in_raw_units``, that has been joined to it.
 
     One expression serves any number of models, such as one per fold or one per lab.
     """
-    terms = " + ".join(
-        f"weights[{at}] * ({quoted(name)} - centers[{at}]) / spreads[{at}]"
-        for at, name in enumerate(features)
-    )
-    return _score_margin(records, F.expr(f"intercept + ({terms})"), class_names)
+    terms = " + ".join(f"get(slopes, {at}) * {quoted(name)}" for at, name in enumerate(features))
+    return _score_margin(records, F.expr(f"`offset` + ({terms})"), class_names)
 
 
 def _score_margin(records: DataFrame, margin: Column, class_names: Sequence[str]) -> DataFrame:

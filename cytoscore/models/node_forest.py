@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from cytoscore.functions.features import quoted, require_columns
 from cytoscore.kernels.arrays import to_matrix
-from cytoscore.kernels.trees import Trees
+from cytoscore.kernels.trees import ForestLookup, Leaves
 from cytoscore.models.classifier import with_scores
 from cytoscore.sources.schemas import SAVED_FOREST
 from cytoscore.sources.tables import read_table
 
-# Every task gets the whole forest, at 40 bytes per node.
-MAX_NODES = 2_000_000
+# Every task gets all the leaves and builds up to 1 kB of lookup tables per node from them.
+MAX_NODES = 250_000
 
 
 @dataclass(frozen=True)
@@ -27,23 +27,25 @@ class NodeForest:
 
     features: tuple[str, ...]
     class_names: tuple[str, ...]
-    trees: Trees
+    leaves: Leaves
 
     def score(self, records: DataFrame) -> DataFrame:
         """See ``Classifier.score``.
 
         Thousands of nested CASE branches would be too much for code generation, and a join per
-        tree level would multiply the rows by the trees, so Arrow batches walk the trees instead.
+        tree level would multiply the rows by the trees, so this works on Arrow batches instead.
         """
         require_columns(records, self.features, "the table to score")
-        trees = self.trees
+        leaves = self.leaves
 
         @F.arrow_udf("double")
-        def mean_leaf_share(*columns: pa.Array) -> pa.Array:
-            return pa.array(trees.mean_share(to_matrix(columns)))
+        def mean_leaf_share(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            forest = ForestLookup(leaves)
+            for batch in batches:
+                yield pa.array(forest.mean_share(to_matrix(batch.flatten())))
 
         # The mark keeps Spark from copying the call into a later filter and so running it twice.
-        share = mean_leaf_share.asNondeterministic()(*map(quoted, self.features))
+        share = mean_leaf_share.asNondeterministic()(F.struct(*map(quoted, self.features)))
         probabilities = [F.col("_share"), 1 - F.col("_share")]
         scored = with_scores(records.withColumn("_share", share), self.class_names, probabilities)
         return scored.drop("_share")
@@ -52,25 +54,21 @@ class NodeForest:
     def from_table(
         cls, nodes: DataFrame, features: Sequence[str], class_names: Sequence[str]
     ) -> NodeForest:
-        """Read and check a table of nodes in the layout of ``SAVED_FOREST``."""
+        """Read and check a table in the layout of ``SAVED_FOREST``.
+
+        A record goes left if its value is at most the threshold. A negative ``feature_no`` marks
+        a leaf.
+        """
         table = nodes.limit(MAX_NODES + 1).toArrow().sort_by("node_id")
         if not 0 < table.num_rows <= MAX_NODES:
             raise ValueError(f"a saved forest must have between 1 and {MAX_NODES} nodes")
         column = {name: table[name].to_numpy() for name in SAVED_FOREST.required}
         if column["feature_no"].max() >= len(features):
             raise ValueError(f"the saved forest uses more than the {len(features)} given features")
-        roots = np.flatnonzero(column["node_depth"] == 0)
-        if len(roots) != len(np.unique(column["tree_no"])):
+        trees_of_roots = np.sort(column["tree_no"][column["node_depth"] == 0])
+        if not np.array_equal(trees_of_roots, np.unique(column["tree_no"])):
             raise ValueError("every tree of a saved forest must have exactly one root")
-        trees = Trees(
-            roots=roots[np.argsort(column["tree_no"][roots])],
-            feature=column["feature_no"],
-            threshold=column["threshold"],
-            left=_child_positions(column, "left_id"),
-            right=_child_positions(column, "right_id"),
-            share=column["malignant_share"],
-        )
-        return cls(tuple(features), tuple(class_names), trees)
+        return cls(tuple(features), tuple(class_names), _leaves(column, len(features)))
 
     @classmethod
     def load(
@@ -79,11 +77,30 @@ class NodeForest:
         return cls.from_table(read_table(spark, path, SAVED_FOREST), features, class_names)
 
 
-def _child_positions(column: dict[str, np.ndarray], side: str) -> np.ndarray:
-    """Positions of one side's children. Each must lie deeper than its parent, so walks end."""
-    ids, depth = column["node_id"], column["node_depth"]
-    positions = np.searchsorted(ids, column[side]).clip(max=len(ids) - 1)
-    sound = (ids[positions] == column[side]) & (depth[positions] > depth)
-    if not sound[column["feature_no"] >= 0].all():
+def _leaves(column: Mapping[str, np.ndarray], n_features: int) -> Leaves:
+    """Follow all paths a level at a time, narrowing each one's box by the tests it passes."""
+    nodes = np.flatnonzero(column["node_depth"] == 0)
+    boxes = np.tile([[-np.inf], [np.inf]], (len(nodes), 1, n_features))
+    ends = []
+    while len(nodes):
+        is_leaf = column["feature_no"][nodes] < 0
+        ends.append((nodes[is_leaf], boxes[is_leaf]))
+        nodes, left, right = nodes[~is_leaf], boxes[~is_leaf], boxes[~is_leaf]
+        path, feature = np.arange(len(nodes)), column["feature_no"][nodes]
+        np.minimum.at(left, (path, 1, feature), column["threshold"][nodes])
+        np.maximum.at(right, (path, 0, feature), column["threshold"][nodes])
+        nodes = np.concatenate([_children(column, nodes, side) for side in ("left_id", "right_id")])
+        boxes = np.concatenate([left, right])
+    nodes, boxes = map(np.concatenate, zip(*ends, strict=True))
+    by_tree = np.argsort(column["tree_no"][nodes], kind="stable")
+    nodes, boxes = nodes[by_tree], boxes[by_tree]
+    return Leaves(column["tree_no"][nodes], *boxes.swapaxes(0, 1), column["malignant_share"][nodes])
+
+
+def _children(column: Mapping[str, np.ndarray], parents: np.ndarray, side: str) -> np.ndarray:
+    """Positions of one side's children. Each must lie deeper than its parent, so paths end."""
+    ids, depth, wanted = column["node_id"], column["node_depth"], column[side][parents]
+    children = np.searchsorted(ids, wanted).clip(max=len(ids) - 1)
+    if not ((ids[children] == wanted) & (depth[children] > depth[parents])).all():
         raise ValueError(f"the saved forest has a {side} that names no deeper node")
-    return positions
+    return children

@@ -22,7 +22,7 @@ from cytoscore.functions.features import quoted
 from cytoscore.functions.metrics import share
 from cytoscore.kernels.arrays import to_matrix
 from cytoscore.kernels.newton import design_matrix, minimise
-from cytoscore.models.linear import PARAMETER_DDL, score_with_own_model
+from cytoscore.models.linear import PARAMETER_DDL, in_raw_units, score_with_own_model
 from cytoscore.operators.keys import BYTES_PER_ID, join_on_hot_key
 from cytoscore.operators.logistic import Candidate, logistic_trainer
 from cytoscore.operators.splitting import Split
@@ -63,8 +63,8 @@ def group_models(
     fitted = [_fit_large_groups(split, group, keys) for keys in waves]
     models = checkpointed(reduce(DataFrame.union, fitted, _fit_small_groups(split, group, small)))
 
-    model_bytes = 8 * 4 * len(spec.features) + 4 * BYTES_PER_ID
-    tested = join_on_hot_key(split.test, models, group, spec.id_column, model_bytes)
+    model_bytes = 8 * len(spec.features) + 3 * BYTES_PER_ID
+    tested = join_on_hot_key(split.test, in_raw_units(models), group, spec.id_column, model_bytes)
     accuracies = (
         score_with_own_model(tested, spec.features, spec.class_names)
         .groupBy(group)
@@ -89,7 +89,8 @@ def _fit_small_groups(split: Split, group: str, keys: DataFrame) -> DataFrame:
         varies = np.ptp(values, axis=0) > 0
         centers = np.where(varies, values.mean(axis=0), values[0])
         spreads = np.where(varies, values.std(axis=0), 1.0)
-        found = minimise(design_matrix(values, centers, spreads), labels.to_numpy(), inverse_penalty)
+        design = design_matrix(values, centers, spreads)
+        found = minimise(design, labels.to_numpy(), inverse_penalty)
         *weights, intercept = found.coefficients
         row = (key[0].as_py(), found.objective, centers, spreads, weights, intercept)
         return pa.table([[value] for value in row], schema=arrow_schema)

@@ -94,9 +94,7 @@ def rows_at(samples: DataFrame, spec: TableSpec, positions: Sequence[int]) -> Da
 
 def class_exemplars(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Each class's usable row with the lowest id, as a ready-made example. Copies do no harm."""
-    identifier = quoted(spec.id_column)
-    first = [F.expr(f"min_by({name}, {identifier}) AS {name}") for name in map(quoted, spec.features)]
-    exemplars = rows.groupBy(spec.label_column).agg(F.min(identifier).alias(spec.id_column), *first)
-    return exemplars.select(
-        actual_name(spec).alias("class_name"), identifier, *map(quoted, spec.features)
-    )
+    key, features = quoted(spec.id_column), list(map(quoted, spec.features))
+    first = [F.expr(f"min_by({name}, {key}) AS {name}") for name in (key, *features)]
+    exemplars = rows.groupBy(spec.label_column).agg(*first)
+    return exemplars.select(actual_name(spec).alias("class_name"), key, *features)

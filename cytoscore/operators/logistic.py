@@ -75,12 +75,14 @@ class LogisticTrainer:
             for number in unsolved:
                 searches[number].advance(sums[number])
         return [
-            LogisticFit(self._model(problems[at], one.coefficients), sizes[at], float(one.objective))
+            LogisticFit(self._model(problems[at], one.coefficients), sizes[at], one.objective)
             for at, one in searches.items()
         ]
 
     def _problem(self, candidate: Candidate) -> blocks.Problem:
-        parts = [key for key in self.moments if candidate.parts is None or key in candidate.parts]
+        parts = frozenset(self.moments)
+        if candidate.parts is not None:
+            parts = parts.intersection(candidate.parts)
         moments = Moments.pooled([self.moments[part] for part in parts]) if parts else None
         if moments is None or not moments.varies[-1]:
             raise ValueError("a logistic model needs training rows of both classes")
@@ -88,7 +90,7 @@ class LogisticTrainer:
         centers, spreads = moments.centers[columns], moments.spreads[columns]
         if not np.isfinite([moments.mean[columns], spreads]).all():
             raise ValueError("training rows must hold finite features of a finite variance")
-        return blocks.Problem(frozenset(parts), columns, centers, spreads, candidate.inverse_penalty)
+        return blocks.Problem(parts, columns, centers, spreads, candidate.inverse_penalty)
 
     def _starts(self, problems: Mapping[int, blocks.Problem]) -> dict[int, np.ndarray]:
         guesses = self._sum_over_tasks(partial(blocks.first_guesses, problems), len(problems))

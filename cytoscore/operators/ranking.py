@@ -1,4 +1,4 @@
-"""Judge scores without a fixed threshold, and choose thresholds."""
+"""Assess scores without a fixed threshold, and choose thresholds."""
 
 from __future__ import annotations
 
@@ -67,7 +67,8 @@ def threshold_sweep(scored: DataFrame, spec: TableSpec) -> DataFrame:
     level = F.when(p >= nearest / 100, nearest).otherwise(nearest - 1)
     levels = scored.groupBy(level.alias("level"), is_critical(spec).alias("critical")).count()
     nothing = literal_table(scored.sparkSession, [(0.0, False, 0)], levels.schema.toDDL())
-    flagged, critical = F.col("level") >= F.col("threshold_pct"), F.col("critical")
+    flagged = F.col("level") >= F.col("threshold_pct")
+    critical, size = F.col("critical"), F.col("count")
     cells = {
         "caught": critical & flagged,
         "missed": critical & ~flagged,
@@ -78,7 +79,7 @@ def threshold_sweep(scored: DataFrame, spec: TableSpec) -> DataFrame:
         levels.union(nothing)
         .withColumn("threshold_pct", F.explode(F.sequence(F.lit(1), F.lit(99))))
         .groupBy("threshold_pct")
-        .agg(*[F.sum(cell.cast("int") * F.col("count")).alias(name) for name, cell in cells.items()])
+        .agg(*[F.sum(cell.cast("int") * size).alias(name) for name, cell in cells.items()])
     )
     caught = F.col("caught")
     return counts.withColumns(

@@ -17,12 +17,12 @@ from cytoscore.functions.features import (
     feature_array,
     names_not_finite,
     quoted,
-    string_sql,
+    string_array,
 )
 
 
 def from_lists(rows: DataFrame, list_column: str, features: Sequence[str]) -> DataFrame:
-    """Replace a list in model order by feature columns and a ``fault``, which is null if all is well.
+    """Replace a list in model order by feature columns and a ``fault``, null if all is well.
 
     The fault is 'bad_length' for a null list or one of another length, and 'bad_value' for a
     null, NaN or infinite element.
@@ -33,8 +33,7 @@ def from_lists(rows: DataFrame, list_column: str, features: Sequence[str]) -> Da
     fault = F.when(~F.array_size(values).eqNullSafe(len(features)), "bad_length").when(
         ~all_elements_finite(F.col(values)), "bad_value"
     )
-    elements = [f"get({values}, {at}) AS {quoted(name)}" for at, name in enumerate(features)]
-    return rows.withColumn("fault", fault).selectExpr("*", *elements).drop(list_column)
+    return _name_elements(rows.withColumn("fault", fault), list_column, features)
 
 
 def from_pairs(rows: DataFrame, pairs_column: str, features: Sequence[str]) -> DataFrame:
@@ -44,11 +43,12 @@ def from_pairs(rows: DataFrame, pairs_column: str, features: Sequence[str]) -> D
     """
     backwards = F.reverse(quoted(pairs_column))
     lists = rows.withColumns({"_names": backwards["feature"], "_readings": backwards["reading"]})
-    picks = [
-        f"get(_readings, int(array_position(_names, {string_sql(name)})) - 1) AS {quoted(name)}"
-        for name in features
-    ]
-    return lists.selectExpr("*", *picks).drop(pairs_column, "_names", "_readings")
+    in_model_order = F.transform(
+        string_array(features),
+        lambda name: F.get("_readings", F.array_position("_names", name).cast("int") - 1),
+    )
+    aligned = lists.withColumn(pairs_column, in_model_order).drop("_names", "_readings")
+    return _name_elements(aligned, pairs_column, features)
 
 
 def from_fields(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -77,3 +77,9 @@ def align_features(records: DataFrame, id_column: str, features: Sequence[str])
         names_not_finite(features).alias("missing"),
         F.when(all_finite(features), feature_array(features)).alias("measurements"),
     )
+
+
+def _name_elements(rows: DataFrame, list_column: str, features: Sequence[str]) -> DataFrame:
+    values = quoted(list_column)
+    elements = [f"get({values}, {at}) AS {quoted(name)}" for at, name in enumerate(features)]
+    return rows.selectExpr("*", *elements).drop(list_column)

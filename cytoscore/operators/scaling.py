@@ -27,7 +27,7 @@ class Moments:
 
     @property
     def varies(self) -> np.ndarray:
-        """Judged by the extremes, since the variance of a constant can carry rounding noise."""
+        """Told by the extremes, since the variance of a constant can carry rounding noise."""
         return (self.lowest < self.highest) & (self.variance > 0)
 
     @property

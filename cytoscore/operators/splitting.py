@@ -13,7 +13,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import reduce
-from itertools import accumulate
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -106,8 +105,10 @@ def stratified_folds(split: Split) -> Split:
         name="_rank",
         slices=F.substring("_draw", 1, math.ceil(math.log(slices, 16))),
     )
-    dealt_before = accumulate(split.train_sizes, initial=0)
-    offsets = [(dealt - tested - 1) % folds for tested, dealt in zip(split.test_sizes, dealt_before)]
+    # A class's first ranks are its test rows, and dealing goes on where the last class ended.
+    offsets = [
+        (sum(split.train_sizes[:code]) - split.test_sizes[code] - 1) % folds for code in spec.labels
+    ]
     turn = F.col("_rank") + F.get(F.lit(offsets), spec.label_column)
     fold = F.when(F.col("is_test"), TEST_FOLD).otherwise(turn % folds).cast("int")
     return replace(split, rows=ranked.withColumn("fold", fold).drop("_draw", "_rank"))

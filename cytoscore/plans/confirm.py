@@ -20,6 +20,8 @@ from cytoscore.spec import BIOPSY_SPEC, MEASUREMENTS
 
 log = logging.getLogger(__name__)
 
+PERIODS = ("year", "quarter", "month", "week")
+
 
 def merge_confirmed_diagnoses(
     spark: SparkSession,
@@ -34,8 +36,8 @@ def merge_confirmed_diagnoses(
     The table records which batches it holds and how large they were. A restart so skips the
     finished ones, but applies a period again if it has gained rows. Returns ``case_outcomes``.
     """
-    if period not in ("year", "quarter", "month", "week"):
-        raise ValueError(f"period must be year, quarter, month or week, not {period!r}")
+    if period not in PERIODS:
+        raise ValueError(f"period must be one of {PERIODS}, not {period!r}")
     delivered = read_table(spark, requests, SCORE_REQUESTS)
     accepted = records.accepted(records.from_lists(delivered, "measurements", MEASUREMENTS))
     events = case_events(

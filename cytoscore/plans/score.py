@@ -49,6 +49,7 @@ def admit_records(
     checked: DataFrame, id_column: str, features: Sequence[str], rejects_path: str
 ) -> DataFrame:
     """Write the rejected records with their reason, and return the others, each id once."""
-    write_table(drop_copies(records.rejected(checked, id_column, features), id_column), rejects_path)
+    rejects = records.rejected(checked, id_column, features)
+    write_table(drop_copies(rejects, id_column), rejects_path)
     log.info("Rejected records and their reasons are in %s", rejects_path)
     return drop_copies(records.accepted(checked), id_column)

@@ -1,4 +1,4 @@
-"""Start streaming queries with their checkpoint, trigger and state store, and write their batches."""
+"""Start streaming queries with their checkpoint, trigger and state store, and append batches."""
 
 from __future__ import annotations
 
