@@ -1,4 +1,4 @@
-"""Judge the saved models against the whole labelled table."""
+"""Evaluate the saved models against the whole labelled table."""
 
 from __future__ import annotations
 
@@ -109,7 +109,7 @@ THRESHOLD_SWEEP_SQL = f"""
     WITH {_LINEAR},
     trials AS (
         SELECT diagnosis, threshold_pct, p_malignant >= threshold_pct / 100 AS flagged
-        FROM (SELECT diagnosis, p_malignant, unnest(range(1, 100))::INT AS threshold_pct FROM linear))
+        FROM (SELECT *, unnest(range(1, 100))::INT AS threshold_pct FROM linear))
     SELECT threshold_pct, count(*) FILTER (diagnosis = 0 AND flagged) AS caught,
         count(*) FILTER (diagnosis = 0 AND NOT flagged) AS missed,
         count(*) FILTER (diagnosis = 1 AND flagged) AS false_alarms,

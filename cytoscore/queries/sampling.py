@@ -69,7 +69,8 @@ PATIENT_OVERLAP_SQL = f"""
     marked AS (
         SELECT *, bool_or(NOT is_test) OVER (PARTITION BY patient_id, diagnosis) AS class_trained
         FROM split WHERE patient_id IS NOT NULL)
-    SELECT patient_id, count(*) FILTER (NOT is_test) AS n_train, count(*) FILTER (is_test) AS n_test,
+    SELECT patient_id, count(*) FILTER (NOT is_test) AS n_train,
+        count(*) FILTER (is_test) AS n_test,
         count(*) FILTER (is_test AND class_trained) AS n_same_class
     FROM marked GROUP BY patient_id HAVING n_train > 0 AND n_test > 0"""
 

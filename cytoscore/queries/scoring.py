@@ -76,10 +76,10 @@ FORM_ENTRY_SCORES_SQL = f"""
 def audit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples picked for audit, each marked as correctly or wrongly predicted."""
     inputs = Inputs(spark, data_dir)
-    audited = scoring.audit_predictions(
+    audit = scoring.audit_predictions(
         inputs.biopsies(), BIOPSY_SPEC, inputs.linear_model(), inputs.table(schemas.AUDIT_PICKS)
     )
-    return audited.select("sample_id", "actual", "predicted", "confidence", "p_malignant", "outcome")
+    return audit.select("sample_id", "actual", "predicted", "confidence", "p_malignant", "outcome")
 
 
 AUDIT_PREDICTIONS_SQL = f"""

@@ -42,9 +42,13 @@ def serve_form_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "form")
     model_dir, out_dir = join_path(folder, "model"), join_path(folder, "outputs")
     serving.serve_form_entries(spark, *paths, model_dir, out_dir).awaitTermination()
-    invalid = read_appended(spark, out_dir, serving.QUARANTINE).withColumn("status", F.lit("invalid"))
-    both = read_appended(spark, out_dir, serving.SCORES).unionByName(invalid, allowMissingColumns=True)
-    return both.select("entry_id", "status", "p_malignant", "predicted", "confidence", "needs_review")
+    scores = read_appended(spark, out_dir, serving.SCORES).select(
+        "entry_id", "status", "p_malignant", "predicted", "confidence", "needs_review"
+    )
+    invalid = read_appended(spark, out_dir, serving.QUARANTINE).select(
+        "entry_id", F.lit("invalid").alias("status")
+    )
+    return scores.unionByName(invalid, allowMissingColumns=True)
 
 
 def stream_what_if(spark: SparkSession, data_dir: str) -> DataFrame:

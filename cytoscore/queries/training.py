@@ -1,4 +1,4 @@
-"""Train models on the labelled table and judge them on samples that they have not seen."""
+"""Train models on the labelled table and test them on samples that they have not seen."""
 
 from __future__ import annotations
 
@@ -98,7 +98,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every training sample as judged by a model that has not seen it."""
+    """Every training sample as scored by a model that has not seen it."""
     with held_out_with_folds(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as folded:
         scored = model_selection.out_of_fold_scores(folded)
         columns = ["sample_id", "fold", "diagnosis", "p_malignant", "confidence"]

@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB's, ignoring row order and rounding noise."""
+"""Compare results, ignoring row order and rounding noise."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """Column names and rows of a statement over the tables of a data folder."""
+    """Column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
@@ -22,15 +22,19 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     columns, expected = run_sql(statement, data_dir)
+    assert expected, "an empty result would prove nothing"
     assert result.columns == columns
-    assert_same_rows(result.collect(), expected)
+    assert_same_rows(result, expected)
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
+    actual = sorted(actual.collect() if isinstance(actual, DataFrame) else actual, key=_sort_key)
+    expected = sorted(expected, key=_sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
-        assert _close(got, wanted), f"{tuple(got)} instead of {tuple(wanted)}"
+        assert _close(got, wanted, tolerance), f"{tuple(got)} instead of {tuple(wanted)}"
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -38,10 +42,11 @@ def _sort_key(row: Sequence) -> tuple:
     return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]
 
 
-def _close(got: object, wanted: object) -> bool:
+def _close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
-        return len(got) == len(wanted) and all(map(_close, got, wanted))
+        pairs = zip(got, wanted, strict=False)
+        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in pairs)
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
-        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance / 100)
     return got == wanted
