@@ -22,11 +22,6 @@ def double_sql(number: float) -> str:
     return f"double('{float(number)!r}')"
 
 
-def string_sql(text: str) -> str:
-    """SQL for exactly this string."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def require_columns(rows: DataFrame, names: Iterable[str], what: str = "the table") -> None:
     """Fail with the full list of the named columns that ``rows`` lacks."""
     present = set(rows.columns)
@@ -35,6 +30,12 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str = "the tabl
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+def by_position(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select columns under neutral names for an Arrow function, which cannot take dotted ones."""
+    chosen = rows.select(*[quoted(one) if isinstance(one, str) else one for one in columns])
+    return chosen.toDF(*[f"_{at}" for at in range(len(columns))])
+
+
 def is_finite(value: Column) -> Column:
     """False for null, NaN and either infinity. Spark orders NaN above infinity."""
     return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
@@ -80,7 +81,7 @@ def double_array(numbers: Iterable[float]) -> Column:
 
 def string_array(names: Iterable[str]) -> Column:
     """A constant array of strings."""
-    return F.expr(f"array({', '.join(map(string_sql, names))})")
+    return F.lit(list(names))
 
 
 def feature_name(features: Sequence[str]) -> Column:

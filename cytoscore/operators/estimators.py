@@ -106,4 +106,6 @@ def _fit(split: Split, stages: list[Estimator]) -> PipelineClassifier:
     rows = with_feature_vector(laid_out, spec.features).select(spec.label_column, FEATURE_VECTOR)
     with cached(rows.withMetadata(spec.label_column, classes)) as training:
         fitted = Pipeline(stages=stages).fit(training)
-    return PipelineClassifier(spec.features, spec.class_names, fitted)
+    # A forest's training summary holds the session, which cannot always be sent to the tasks
+    # that score. A copy has no summary.
+    return PipelineClassifier(spec.features, spec.class_names, fitted.copy())

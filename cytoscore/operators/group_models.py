@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cytoscore.functions.classes import is_correct
-from cytoscore.functions.features import quoted
+from cytoscore.functions.features import by_position, quoted
 from cytoscore.functions.metrics import share
 from cytoscore.kernels.arrays import to_matrix
 from cytoscore.kernels.newton import design_matrix, minimise
@@ -96,8 +96,8 @@ def _fit_small_groups(split: Split, group: str, keys: DataFrame) -> DataFrame:
         return pa.table([[value] for value in row], schema=arrow_schema)
 
     members = join_on_hot_key(split.train, keys, group, spec.id_column, BYTES_PER_ID)
-    numbers = members.select(group, spec.label_column, *map(quoted, spec.features))
-    return numbers.groupBy(group).applyInArrow(fit, schema)
+    numbers = by_position(members, group, spec.label_column, *spec.features)
+    return numbers.groupBy(numbers.columns[0]).applyInArrow(fit, schema)
 
 
 def _fit_large_groups(split: Split, group: str, keys: Sequence[Hashable]) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoscore.functions.features import quoted
+from cytoscore.functions.features import by_position
 from cytoscore.kernels import blocks
 from cytoscore.kernels.newton import NewtonSearch
 from cytoscore.models.linear import LinearModel
@@ -134,8 +134,8 @@ def logistic_trainer(
         rows.sparkSession.sparkContext.defaultParallelism,
         math.ceil(sum(one.n for one in moments.values()) / ROWS_PER_TASK),
     )
-    numbers = rows.select(part.alias("_part"), *map(quoted, columns)).coalesce(n_tasks)
-    part_type = numbers.schema["_part"].dataType.simpleString()
+    numbers = by_position(rows, part, *columns).coalesce(n_tasks)
+    _, part_type = numbers.dtypes[0]
     packed = numbers.mapInArrow(blocks.pack, f"part {part_type}, n_rows bigint, block binary")
     with cached(packed):
         yield LogisticTrainer(spec, packed, n_tasks, moments)

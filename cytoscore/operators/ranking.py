@@ -46,10 +46,12 @@ def ranking_quality(scored: DataFrame, spec: TableSpec, scores: Mapping[str, Col
     rows = scored.select(
         is_critical(spec).alias("positive"), F.explode(named).alias("model_kind", "score")
     )
-    return rank_statistics(rows, "model_kind").select(
+    kinds = literal_table(scored.sparkSession, zip(scores), "model_kind string")
+    per_kind = rank_statistics(rows, "model_kind")
+    return kinds.join(F.broadcast(per_kind), "model_kind", "left").select(
         "model_kind",
-        F.col("n_positive").alias(f"n_{spec.critical_name}"),
-        F.col("n_negative").alias(f"n_{spec.other_name}"),
+        F.zeroifnull("n_positive").alias(f"n_{spec.critical_name}"),
+        F.zeroifnull("n_negative").alias(f"n_{spec.other_name}"),
         "auc",
         "average_precision",
     )
