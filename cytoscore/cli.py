@@ -105,7 +105,7 @@ def _add_arguments(command: argparse.ArgumentParser, parameter: str) -> None:
                 )
         case "pace":
             command.add_argument("--interval", help="keep running at this pace, e.g. '1 minute'")
-            command.add_argument("--files-per-batch", type=int, help="default: all new files")
+            command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
         case "overrides":
             command.add_argument(
                 "--set",

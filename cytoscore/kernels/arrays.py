@@ -1,8 +1,8 @@
-"""From Arrow columns to NumPy matrices."""
+"""Small helpers for Arrow batches."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,3 +11,10 @@ import pyarrow as pa
 def to_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     """Numeric columns as a rows-by-columns matrix of doubles, stored column by column."""
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], np.float64).T
+
+
+def first_row_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within each batch, keep one row for each value of the first column."""
+    for batch in batches:
+        _, firsts = np.unique(batch.column(0).to_numpy(zero_copy_only=False), return_index=True)
+        yield batch.take(firsts)

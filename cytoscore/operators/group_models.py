@@ -24,7 +24,7 @@ from cytoscore.kernels.arrays import to_matrix
 from cytoscore.kernels.newton import design_matrix, minimise
 from cytoscore.models.linear import PARAMETER_DDL, in_raw_units, score_with_own_model
 from cytoscore.operators.keys import BYTES_PER_ID, join_on_hot_key
-from cytoscore.operators.logistic import Candidate, logistic_trainer
+from cytoscore.operators.logistic import Candidate, fit_candidates
 from cytoscore.operators.splitting import Split
 from cytoscore.sources.tables import literal_table
 from cytoscore.sources.workspace import checkpointed
@@ -104,8 +104,8 @@ def _fit_large_groups(split: Split, group: str, keys: Sequence[Hashable]) -> Dat
     spec, inverse_penalty = split.spec, split.settings.inverse_penalty
     # Sorting keeps each group's rows together, so that they pack into few large blocks.
     members = split.train.where(F.col(group).isin(list(keys))).sortWithinPartitions(group)
-    with logistic_trainer(members, spec, group) as trainer:
-        fits = trainer.fit([Candidate(spec.features, inverse_penalty, [key]) for key in keys])
+    candidates = [Candidate(spec.features, inverse_penalty, [key]) for key in keys]
+    fits = fit_candidates(members, spec, candidates, group)
     rows = [
         (key, fit.objective, *fit.model.parameters) for key, fit in zip(keys, fits, strict=True)
     ]

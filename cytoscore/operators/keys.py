@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cytoscore.functions.features import by_position, quoted
+from cytoscore.kernels.arrays import first_row_per_id
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 BYTES_PER_ID = 32
 SALTS = 64
@@ -20,7 +23,7 @@ def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
     A stream remembers every id, with no watermark: a copy may come at any later time.
     """
     if rows.isStreaming:
-        return rows.dropDuplicates([id_column])
+        return _thinned_in_tasks(rows, id_column).dropDuplicates([id_column])
     copy_no = F.row_number().over(Window.partitionBy(id_column).orderBy(id_column))
     return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
 
@@ -56,3 +59,11 @@ def join_on_hot_key(
     salted = rows.withColumn("_salt", F.pmod(F.hash(id_column), F.lit(SALTS)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(repeated, [key, "_salt"]).drop("_salt")
+
+
+def _thinned_in_tasks(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop neighbouring copies, since streaming deduplication shuffles every row it is given."""
+    id_first = sorted(stream.columns, key=lambda name: name != id_column)
+    plain = by_position(stream, *id_first)
+    thinned = plain.mapInArrow(first_row_per_id, plain.schema).toDF(*id_first)
+    return thinned.select(*map(quoted, stream.columns))

@@ -46,6 +46,7 @@ class Candidate:
 
 @dataclass(frozen=True)
 class LogisticFit:
+    candidate: Candidate
     model: LinearModel
     n_rows: int
     objective: float
@@ -74,10 +75,9 @@ class LogisticTrainer:
             sums = self._sum_over_tasks(one_pass, len(unsolved))
             for number in unsolved:
                 searches[number].advance(sums[number])
-        return [
-            LogisticFit(self._model(problems[at], one.coefficients), sizes[at], one.objective)
-            for at, one in searches.items()
-        ]
+        models = [self._model(problems[at], one.coefficients) for at, one in searches.items()]
+        objectives = [search.objective for search in searches.values()]
+        return list(map(LogisticFit, candidates, models, sizes, objectives))
 
     def _problem(self, candidate: Candidate) -> blocks.Problem:
         parts = frozenset(self.moments)
@@ -141,7 +141,17 @@ def logistic_trainer(
         yield LogisticTrainer(spec, packed, n_tasks, moments)
 
 
+def fit_candidates(
+    rows: DataFrame,
+    spec: TableSpec,
+    candidates: Sequence[Candidate],
+    part_column: str | None = None,
+) -> list[LogisticFit]:
+    """Fit one batch of candidates. See ``logistic_trainer``."""
+    with logistic_trainer(rows, spec, part_column) as trainer:
+        return trainer.fit(candidates)
+
+
 def fit_logistic(train: DataFrame, spec: TableSpec, inverse_penalty: float = 1.0) -> LogisticFit:
     """Fit the scaler and the regularised logistic model as one, on all the given rows."""
-    with logistic_trainer(train, spec) as trainer:
-        return trainer.fit([Candidate(spec.features, inverse_penalty)])[0]
+    return fit_candidates(train, spec, [Candidate(spec.features, inverse_penalty)])[0]

@@ -20,6 +20,8 @@ from cytoscore.functions.features import (
     string_array,
 )
 
+PAIR_FIELDS = ("feature", "reading")
+
 
 def from_lists(rows: DataFrame, list_column: str, features: Sequence[str]) -> DataFrame:
     """Replace a list in model order by feature columns and a ``fault``, null if all is well.
@@ -42,13 +44,11 @@ def from_pairs(rows: DataFrame, pairs_column: str, features: Sequence[str]) -> D
     Names must match exactly, other pairs are ignored, and of a repeated name the last pair wins.
     """
     backwards = F.reverse(quoted(pairs_column))
-    lists = rows.withColumns({"_names": backwards["feature"], "_readings": backwards["reading"]})
-    in_model_order = F.transform(
-        string_array(features),
-        lambda name: F.get("_readings", F.array_position("_names", name).cast("int") - 1),
-    )
-    aligned = lists.withColumn(pairs_column, in_model_order).drop("_names", "_readings")
-    return _name_elements(aligned, pairs_column, features)
+    # Passed as arguments, the two lists are built once per row; inside a lambda, once per feature.
+    names, readings = (F.array_repeat(backwards[field], len(features)) for field in PAIR_FIELDS)
+    places = F.zip_with(names, string_array(features), F.array_position).cast("array<int>")
+    in_model_order = F.zip_with(readings, places, lambda values, place: F.get(values, place - 1))
+    return _name_elements(rows.withColumn(pairs_column, in_model_order), pairs_column, features)
 
 
 def from_fields(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import reduce
@@ -127,11 +127,12 @@ def held_out(
 def held_out_with_folds(
     samples: DataFrame, spec: TableSpec, settings: Settings = DEFAULT_SETTINGS
 ) -> Iterator[Split]:
-    """The same with ``stratified_folds``."""
-    with held_out(samples, spec, settings) as split:
-        folded = stratified_folds(split)
-        with cached(folded.rows):
-            yield folded
+    """The same with ``stratified_folds``. Once these are cached, the first cache is let go."""
+    with ExitStack() as block:
+        with held_out(samples, spec, settings) as split:
+            folded = stratified_folds(split)
+            block.enter_context(cached(folded.rows)).count()
+        yield folded
 
 
 def class_quotas(sizes: list[int], test_fraction: float) -> tuple[int, ...]:

@@ -69,11 +69,19 @@ def case_table(spark: SparkSession, path: str) -> KeyedTable:
 def apply_batch(
     table: KeyedTable, events: DataFrame, progress: dict[str, Any] | None = None
 ) -> None:
-    """Merge ``case_events`` into the stored rows they concern. A repeat changes nothing."""
+    """Merge ``case_events`` into the stored rows they concern. A repeat changes nothing.
+
+    A stored prediction stands, even if a copy of its request has been scored by a newer model.
+    """
     changes = merge_cases(events)
     if table.exists():
         concerned = table.read().join(changes, "request_id", "left_semi")
-        changes = merge_cases(changes.unionByName(concerned))
+        both = changes.alias("new").join(concerned.alias("old"), "request_id", "left")
+        changes = both.select(
+            "request_id",
+            F.coalesce("old.prediction", "new.prediction").alias("prediction"),
+            F.greatest("old.truth", "new.truth").alias("truth"),
+        )
     table.upsert(changes, progress)
 
 

@@ -9,7 +9,7 @@ from cytoscore.operators import records
 from cytoscore.operators.evaluation import accuracy
 from cytoscore.operators.keys import drop_copies
 from cytoscore.operators.labeled import labeled_table
-from cytoscore.operators.logistic import Candidate, logistic_trainer
+from cytoscore.operators.logistic import Candidate, fit_candidates
 from cytoscore.operators.monitoring import confirmed_samples
 from cytoscore.operators.scoring import score_with_each
 from cytoscore.operators.splitting import held_out
@@ -51,8 +51,7 @@ def retrain_with_confirmations(
         candidates = [
             Candidate(spec.features, settings.inverse_penalty, parts) for parts in VERSIONS.values()
         ]
-        with logistic_trainer(rows, spec, "source") as trainer:
-            before, after = trainer.fit(candidates)
+        before, after = fit_candidates(rows, spec, candidates, "source")
         scored = score_with_each(split.test, {"before": before.model, "after": after.model})
         n_fit = F.when(F.col("model_kind") == "before", before.n_rows).otherwise(after.n_rows)
         comparison = checkpointed(

@@ -20,6 +20,9 @@ from cytoscore.spec import DIAGNOSES, MEASUREMENTS
 
 log = logging.getLogger(__name__)
 
+SCORES = "scores"
+QUARANTINE = "quarantine"
+
 
 def load_scoring_model(spark: SparkSession, path: str) -> Classifier:
     """The model of the bundle at ``path``, or else the linear model table there."""
@@ -42,14 +45,14 @@ def score_requests_to_table(
         "request_id", "predicted", "confidence", *map(probability, model.class_names)
     )
     quarantine = drop_copies(records.rejected(checked, "request_id", MEASUREMENTS), "request_id")
-    return write_tables({"scores": scores, "quarantine": quarantine}, out_dir)
+    return write_tables({SCORES: scores, QUARANTINE: quarantine}, out_dir)
 
 
 def admit_records(
-    checked: DataFrame, id_column: str, features: Sequence[str], rejects_path: str
+    checked: DataFrame, id_column: str, features: Sequence[str], out_dir: str
 ) -> DataFrame:
-    """Write the rejected records with their reason, and return the others, each id once."""
+    """Write rejected records with their reason to ``quarantine``; return the others, each once."""
     rejects = records.rejected(checked, id_column, features)
-    write_table(drop_copies(rejects, id_column), rejects_path)
-    log.info("Rejected records and their reasons are in %s", rejects_path)
+    write_table(drop_copies(rejects, id_column), out_dir, QUARANTINE)
+    log.info("Rejected records and their reasons are in %s/%s", out_dir, QUARANTINE)
     return drop_copies(records.accepted(checked), id_column)

@@ -28,7 +28,7 @@ _BOTH_MODELS = f"""{_LINEAR}, {sql.forest_scores("samples", "sample_id")},
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted classes for both saved models, zeros included."""
     inputs = Inputs(spark, data_dir)
-    models = {"linear": inputs.linear_model(), "forest": inputs.forest()}
+    models = {"linear": inputs.linear_model, "forest": inputs.forest}
     scored = score_with_each(inputs.samples(), models)
     return evaluation.confusion_matrix(scored, BIOPSY_SPEC, {"model_kind": list(models)})
 
@@ -70,8 +70,8 @@ CLASS_REPORT_SQL = f"""
 def missed_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dangerous errors: malignant samples that the linear model calls benign."""
     inputs, details = Inputs(spark, data_dir), ["patient_id", "lab_id", "remark"]
-    malignant = filter_class(inputs.biopsies(), BIOPSY_SPEC, BIOPSY_SPEC.critical_label)
-    scored = inputs.linear_model().score(usable_rows(malignant, BIOPSY_SPEC, details))
+    malignant = filter_class(inputs.biopsies, BIOPSY_SPEC, BIOPSY_SPEC.critical_label)
+    scored = inputs.linear_model.score(usable_rows(malignant, BIOPSY_SPEC, details))
     missed = evaluation.missed_cases(scored, BIOPSY_SPEC)
     return drop_copies(missed.select("sample_id", *details, "p_malignant"), "sample_id")
 
@@ -122,7 +122,7 @@ THRESHOLD_SWEEP_SQL = f"""
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both saved models compared without a threshold, by exact ROC area and average precision."""
     inputs = Inputs(spark, data_dir)
-    models = {"linear": inputs.linear_model(), "forest": inputs.forest()}
+    models = {"linear": inputs.linear_model, "forest": inputs.forest}
     scores = {
         "linear": -F.col("linear.margin"),
         "forest": round_half_even(F.col("forest.p_malignant"), SCORE_DECIMALS),

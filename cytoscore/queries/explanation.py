@@ -15,7 +15,7 @@ from cytoscore.spec import BIOPSY_SPEC, DEFAULT_SETTINGS, FORM_SPEC
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request, the five measurements that pushed most toward each diagnosis."""
     inputs = Inputs(spark, data_dir)
-    return explanation.explain_scores(inputs.requests(), inputs.linear_model()).select(
+    return explanation.explain_scores(inputs.scored_requests(), inputs.linear_model).select(
         "request_id",
         "margin",
         "predicted",
@@ -43,11 +43,10 @@ EXPLAIN_SCORES_SQL = f"""
 def feature_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mean malignant probability swings as one measurement moves across its range."""
     inputs = Inputs(spark, data_dir)
-    raw = inputs.biopsies()
     # Only the extremes are used, and copies do not move them.
-    ranges = observed_ranges(usable_rows(raw, BIOPSY_SPEC), BIOPSY_SPEC)
-    samples = labeled_table(raw, BIOPSY_SPEC)
-    return explanation.response_curves(samples, BIOPSY_SPEC, inputs.linear_model(), ranges)
+    ranges = observed_ranges(usable_rows(inputs.biopsies, BIOPSY_SPEC), BIOPSY_SPEC)
+    scored = inputs.scored_samples()
+    return explanation.response_curves(scored, BIOPSY_SPEC, inputs.linear_model, ranges)
 
 
 RESPONSE_CURVES_SQL = f"""
@@ -68,13 +67,13 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the linear model's predictions depend on each measurement, by shuffling it."""
     inputs = Inputs(spark, data_dir)
     return explanation.permutation_importance(
-        inputs.samples(), BIOPSY_SPEC, inputs.linear_model(), DEFAULT_SETTINGS.seed
+        inputs.samples(), BIOPSY_SPEC, inputs.linear_model, DEFAULT_SETTINGS.seed
     )
 
 
 def changes_to_flip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flagged form entry, what must turn typical of benign samples to sway the forest."""
     inputs = Inputs(spark, data_dir)
-    benign = labeled_table(filter_class(inputs.biopsies(), BIOPSY_SPEC, "benign"), BIOPSY_SPEC)
+    benign = labeled_table(filter_class(inputs.biopsies, BIOPSY_SPEC, "benign"), BIOPSY_SPEC)
     typical = {name: seen.average for name, seen in observed_ranges(benign, FORM_SPEC).items()}
-    return explanation.changes_to_flip(inputs.entries(), "entry_id", inputs.forest(), typical)
+    return explanation.changes_to_flip(inputs.entries(), "entry_id", inputs.forest, typical)

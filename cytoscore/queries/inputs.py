@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ from cytoscore.spec import BIOPSY_SPEC, DIAGNOSES, MEAN_MEASUREMENTS, MEASUREMEN
 
 @dataclass(frozen=True)
 class Inputs:
+    """One query's view of a data folder. Models are loaded on first use."""
+
     spark: SparkSession
     data_dir: str
 
@@ -28,17 +31,18 @@ class Inputs:
     def table(self, schema: schemas.TableSchema) -> DataFrame:
         return read_table(self.spark, self.path(schema), schema)
 
+    @cached_property
     def biopsies(self) -> DataFrame:
         return self.table(schemas.BIOPSIES)
 
     def samples(self, *keep: str) -> DataFrame:
         """The usable biopsies, each once."""
-        return labeled_table(self.biopsies(), BIOPSY_SPEC, keep)
+        return labeled_table(self.biopsies, BIOPSY_SPEC, keep)
 
     def scored_samples(self, *keep: str) -> DataFrame:
         """The usable biopsies, each once, scored by the saved linear model."""
-        rows = usable_rows(self.biopsies(), BIOPSY_SPEC, keep)
-        return score_records(rows, self.linear_model(), BIOPSY_SPEC.id_column)
+        rows = usable_rows(self.biopsies, BIOPSY_SPEC, keep)
+        return score_records(rows, self.linear_model, BIOPSY_SPEC.id_column)
 
     def checked_requests(self) -> DataFrame:
         return records.from_lists(self.table(schemas.SCORE_REQUESTS), "measurements", MEASUREMENTS)
@@ -50,7 +54,7 @@ class Inputs:
     def scored_requests(self) -> DataFrame:
         """The well-formed requests, each once, scored by the saved linear model."""
         accepted = records.accepted(self.checked_requests())
-        return score_records(accepted, self.linear_model(), "request_id")
+        return score_records(accepted, self.linear_model, "request_id")
 
     def checked_entries(self) -> DataFrame:
         return records.from_fields(self.table(schemas.FORM_ENTRIES), MEAN_MEASUREMENTS)
@@ -59,10 +63,12 @@ class Inputs:
         """The valid form entries, each once."""
         return drop_copies(records.accepted(self.checked_entries()), "entry_id")
 
+    @cached_property
     def linear_model(self) -> LinearModel:
         path = self.path(schemas.SAVED_LINEAR)
         return LinearModel.load(self.spark, path, MEASUREMENTS, DIAGNOSES)
 
+    @cached_property
     def forest(self) -> NodeForest:
         path = self.path(schemas.SAVED_FOREST)
         return NodeForest.load(self.spark, path, MEAN_MEASUREMENTS, DIAGNOSES)

@@ -23,8 +23,8 @@ def score_requests_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's status and linear score, read back from the scores and the quarantine."""
     paths = map(Inputs(spark, data_dir).path, (schemas.SCORE_REQUESTS, schemas.SAVED_LINEAR))
     written = score.score_requests_to_table(spark, *paths, fresh_folder(spark, "scores"))
-    scores = written["scores"].withColumn("status", F.lit("scored"))
-    set_aside = written["quarantine"].select("request_id", "status")
+    scores = written[score.SCORES].withColumn("status", F.lit("scored"))
+    set_aside = written[score.QUARANTINE].select("request_id", "status")
     return set_aside.unionByName(scores, allowMissingColumns=True)
 
 
@@ -37,7 +37,7 @@ REQUEST_SCORES_SQL = f"""
 def score_named_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear score of each record of name and value pairs; null if a measurement is missing."""
     inputs = Inputs(spark, data_dir)
-    model = inputs.linear_model()
+    model = inputs.linear_model
     named = records.from_pairs(inputs.table(schemas.NAMED_RECORDS), "readings", model.features)
     counted = named.withColumn("n_missing", count_not_finite(model.features))
     scores = [
@@ -59,7 +59,7 @@ NAMED_RECORD_SCORES_SQL = f"""
 def score_form_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's answer to each valid form entry. The others go to a table of rejects."""
     inputs = Inputs(spark, data_dir)
-    forest, rejects = inputs.forest(), fresh_folder(spark, "rejected-entries")
+    forest, rejects = inputs.forest, fresh_folder(spark, "rejected-entries")
     entries = score.admit_records(inputs.checked_entries(), "entry_id", forest.features, rejects)
     confidence = percent(F.col("confidence")).alias("confidence_pct")
     scored = forest.score(entries)
@@ -77,7 +77,7 @@ def audit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples picked for audit, each marked as correctly or wrongly predicted."""
     inputs = Inputs(spark, data_dir)
     audit = scoring.audit_predictions(
-        inputs.biopsies(), BIOPSY_SPEC, inputs.linear_model(), inputs.table(schemas.AUDIT_PICKS)
+        inputs.biopsies, BIOPSY_SPEC, inputs.linear_model, inputs.table(schemas.AUDIT_PICKS)
     )
     return audit.select("sample_id", "actual", "predicted", "confidence", "p_malignant", "outcome")
 
@@ -92,7 +92,7 @@ AUDIT_PREDICTIONS_SQL = f"""
 def what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear score of each scenario that overrides measurements of the average record."""
     inputs = Inputs(spark, data_dir)
-    return _score_scenarios(inputs, inputs.linear_model())
+    return _score_scenarios(inputs, inputs.linear_model)
 
 
 WHAT_IF_SQL = f"""
@@ -103,7 +103,7 @@ WHAT_IF_SQL = f"""
 def form_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same scenarios as the form would score them: ten measurements and the saved forest."""
     inputs = Inputs(spark, data_dir)
-    return _score_scenarios(inputs, inputs.forest())
+    return _score_scenarios(inputs, inputs.forest)
 
 
 FORM_WHAT_IF_SQL = f"""
@@ -115,8 +115,8 @@ FORM_WHAT_IF_SQL = f"""
 def score_presets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's answer to the form's presets: a sample of each class, and the average."""
     inputs = Inputs(spark, data_dir)
-    scored = inputs.forest().score(
-        scenarios.presets(inputs.biopsies(), BIOPSY_SPEC, MEAN_MEASUREMENTS)
+    scored = inputs.forest.score(
+        scenarios.presets(inputs.biopsies, BIOPSY_SPEC, MEAN_MEASUREMENTS)
     )
     values = feature_array(MEAN_MEASUREMENTS).alias("measurements")
     return scored.select("preset", "sample_id", values, "predicted", "confidence", "p_malignant")
@@ -136,7 +136,7 @@ PRESET_SCORES_SQL = f"""
 def flag_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lab's follow-up queue of form entries predicted malignant, most likely first."""
     inputs = Inputs(spark, data_dir)
-    scored = inputs.forest().score(inputs.entries())
+    scored = inputs.forest.score(inputs.entries())
     queues = scoring.flag_for_review(scored, BIOPSY_SPEC, "lab_id", ["submitted_at", "entry_id"])
     return queues.select("entry_id", "lab_id", "p_malignant", "queue_place")
 
@@ -153,7 +153,7 @@ def range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form values beyond anything seen in the labelled table, where no prediction is safe."""
     inputs = Inputs(spark, data_dir)
     # Only the extremes are used, and copies do not move them.
-    ranges = observed_ranges(usable_rows(inputs.biopsies(), BIOPSY_SPEC), FORM_SPEC)
+    ranges = observed_ranges(usable_rows(inputs.biopsies, BIOPSY_SPEC), FORM_SPEC)
     return scenarios.range_check(inputs.table(schemas.FORM_ENTRIES), "entry_id", ranges)
 
 
@@ -184,7 +184,7 @@ UNCERTAIN_CASES_SQL = f"""
 def model_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests on which the full linear model and the compact forest disagree."""
     inputs = Inputs(spark, data_dir)
-    models = {"linear": inputs.linear_model(), "forest": inputs.forest()}
+    models = {"linear": inputs.linear_model, "forest": inputs.forest}
     return scoring.model_disagreements(inputs.requests(), BIOPSY_SPEC, models, "request_id")
 
 

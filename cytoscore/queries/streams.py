@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cytoscore.plans.score import QUARANTINE, SCORES
 from cytoscore.queries import common_sql as sql
 from cytoscore.queries.inputs import Inputs
 from cytoscore.sources.files import join_path
@@ -27,7 +28,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = map(Inputs(spark, data_dir).path, (SCORE_REQUESTS, SAVED_LINEAR))
     out_dir = fresh_folder(spark, "request-stream")
     serving.score_request_stream(spark, *paths, out_dir).awaitTermination()
-    return read_appended(spark, out_dir, serving.SCORES)
+    return read_appended(spark, out_dir, SCORES)
 
 
 FLAGGED_REQUEST_SCORES_SQL = f"""
@@ -42,10 +43,10 @@ def serve_form_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "form")
     model_dir, out_dir = join_path(folder, "model"), join_path(folder, "outputs")
     serving.serve_form_entries(spark, *paths, model_dir, out_dir).awaitTermination()
-    scores = read_appended(spark, out_dir, serving.SCORES).select(
+    scores = read_appended(spark, out_dir, SCORES).select(
         "entry_id", "status", "p_malignant", "predicted", "confidence", "needs_review"
     )
-    invalid = read_appended(spark, out_dir, serving.QUARANTINE).select(
+    invalid = read_appended(spark, out_dir, QUARANTINE).select(
         "entry_id", F.lit("invalid").alias("status")
     )
     return scores.unionByName(invalid, allowMissingColumns=True)

@@ -53,7 +53,7 @@ RECORDS_TABLE_SQL = f"""
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name and value pairs in the saved model's feature order, or the names that are missing."""
     inputs = Inputs(spark, data_dir)
-    features = inputs.linear_model().features
+    features = inputs.linear_model.features
     named = records.from_pairs(inputs.table(NAMED_RECORDS), "readings", features)
     return records.align_features(drop_copies(named, "record_id"), "record_id", features)
 
@@ -74,7 +74,7 @@ NARROW_TABLE_SQL = f"""
 
 def filter_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """All malignant samples, with their lab and their measurements in model order."""
-    malignant = labeled.filter_class(Inputs(spark, data_dir).biopsies(), BIOPSY_SPEC, "malignant")
+    malignant = labeled.filter_class(Inputs(spark, data_dir).biopsies, BIOPSY_SPEC, "malignant")
     samples = labeled.labeled_table(malignant, BIOPSY_SPEC, ["lab_id"])
     return samples.select("sample_id", "lab_id", feature_array(MEASUREMENTS).alias("measurements"))
 
@@ -87,7 +87,7 @@ MALIGNANT_SAMPLES_SQL = f"""
 def lookup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements and true class of every id picked for audit, usable or not."""
     inputs = Inputs(spark, data_dir)
-    return labeled.lookup_rows(inputs.biopsies(), BIOPSY_SPEC, inputs.table(AUDIT_PICKS))
+    return labeled.lookup_rows(inputs.biopsies, BIOPSY_SPEC, inputs.table(AUDIT_PICKS))
 
 
 LOOKUP_ROWS_SQL = f"""
@@ -117,7 +117,7 @@ PREVIEW_ROWS_SQL = f"""
 
 def class_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first usable sample of each class, with the measurements that the form asks for."""
-    rows = labeled.usable_rows(Inputs(spark, data_dir).biopsies(), BIOPSY_SPEC)
+    rows = labeled.usable_rows(Inputs(spark, data_dir).biopsies, BIOPSY_SPEC)
     return labeled.class_exemplars(rows, FORM_SPEC)
 
 

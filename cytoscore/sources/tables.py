@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,6 +15,7 @@ from pyspark.sql.types import StructType
 from cytoscore.functions.features import require_columns
 from cytoscore.sources import files
 from cytoscore.sources.schemas import TableSchema
+from cytoscore.sources.workspace import side_by_side
 
 
 def table_path(data_dir: str, schema: TableSchema) -> str:
@@ -40,36 +40,28 @@ def read_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: TableSchema, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: TableSchema, files_per_batch: int
 ) -> DataFrame:
     """Read a growing folder of Parquet files, or one file, as a stream under a declared schema."""
-    reader = spark.readStream.schema(schema.ddl)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema.ddl).option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):
         # The file source takes folders and patterns only, so a file is named by a pattern.
         path = re.sub(r"([^/]+)$", r"{\1}", str(path))
     return reader.parquet(str(path))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table in place of any earlier one, and return it as read back from the files."""
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write the named table of an output folder anew, and return it as read back from the files."""
+    path = files.join_path(folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write independent tables side by side, each into the subfolder of its name."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {
-            name: pool.submit(
-                inheritable_thread_target(rows.sparkSession)(write_table),
-                rows,
-                files.join_path(folder, name),
-            )
-            for name, rows in tables.items()
-        }
-        return {name: write.result() for name, write in writes.items()}
+    """``write_table`` for several independent tables at once."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write_table, rows, folder, name) for name, rows in tables.items()]
+    return dict(zip(tables, side_by_side(spark, *writes), strict=True))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

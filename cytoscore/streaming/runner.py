@@ -24,10 +24,13 @@ STATE_STORE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """With no ``interval``, such as '1 minute', a query handles what has arrived and then ends."""
+    """With no ``interval``, such as '1 minute', a query handles what has arrived and then ends.
+
+    A backlog is worked off ``files_per_batch`` files at a time, which bounds what a stop repeats.
+    """
 
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
 
 
 UNTIL_CAUGHT_UP = Pace()
@@ -57,7 +60,7 @@ def start_stream(
 
 def append_batch(rows: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
     """Add a partition to the named table. A repeated batch replaces its own partition."""
-    write_table(rows, join_path(out_dir, name, f"batch_id={batch_id}"))
+    write_table(rows, join_path(out_dir, name), f"batch_id={batch_id}")
 
 
 def read_appended(spark: SparkSession, out_dir: str, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from cytoscore.operators.labeled import labeled_table
 from cytoscore.operators.profiling import observed_ranges
 from cytoscore.operators.scenarios import any_out_of_range, latest_overrides, what_if
 from cytoscore.plans.compact import load_or_train_compact_forest
-from cytoscore.plans.score import load_scoring_model
+from cytoscore.plans.score import QUARANTINE, SCORES, load_scoring_model
 from cytoscore.sources import files
 from cytoscore.sources.bundles import Bundle, load_bundle
 from cytoscore.sources.current_tables import KeyedTable
@@ -27,9 +27,6 @@ from cytoscore.sources.workspace import cached
 from cytoscore.spec import BIOPSY_SPEC, DEFAULT_SETTINGS, MEASUREMENTS, Settings
 from cytoscore.streaming.runner import UNTIL_CAUGHT_UP, Pace, append_batch, start_stream
 
-SCORES = "scores"
-QUARANTINE = "quarantine"
-
 
 def score_request_stream(
     spark: SparkSession, source: str, model_path: str, out_dir: str, pace: Pace = UNTIL_CAUGHT_UP
@@ -142,6 +139,8 @@ def _pinned_bundle(
     if pin is not None:
         return load_bundle(spark, model_dir, pin["version"])
     bundle, _ = load_or_train_compact_forest(spark, table, model_dir, settings)
+    if bundle.card is None:
+        raise ValueError(f"the bundle at {model_dir} has no card to take the form's ranges from")
     files.write_note(spark, pin_path, {"version": bundle.version})
     return bundle
 

@@ -73,7 +73,7 @@ def test_prediction_follows_the_bundle_and_the_overrides(
     folders = tmp_path / "model", tmp_path / "out"
     with pytest.raises(FileNotFoundError, match="train one first"):
         predict.predict_with_saved_bundle(spark, biopsies, *folders)
-    model = replace(Inputs(spark, rough_dir).linear_model(), class_names=("urgent", "routine"))
+    model = replace(Inputs(spark, rough_dir).linear_model, class_names=("urgent", "routine"))
     save_bundle(spark, Bundle(model), folders[0])
     with pytest.raises(ValueError, match="cannot override 'size'"):
         predict.predict_with_saved_bundle(spark, biopsies, *folders, {"size": 1.0})
@@ -81,15 +81,15 @@ def test_prediction_follows_the_bundle_and_the_overrides(
     predictions = predict.predict_with_saved_bundle(spark, biopsies, *folders, {"mean_radius": 25})
     record = samples[list(MEASUREMENTS)].mean().to_frame().T.assign(mean_radius=25)
     (p,) = brute_force.saved_linear(rough_dir).p_malignant(record)
-    custom = predictions.where("record_name = 'custom'").select("predicted", "p_urgent")
-    assert_same_rows(custom, [("urgent", p)])
+    custom = predictions.where("record_name = 'custom'").select("statement", "p_urgent")
+    assert_same_rows(custom, [(f"urgent ({p:.1%} confident)", p)])
 
 
 def test_scoring_needs_a_model_and_can_be_rerun(spark, rough_dir, tmp_path):
     requests = f"{rough_dir}/score_requests.parquet"
     with pytest.raises(FileNotFoundError):
         score.score_requests_to_table(spark, requests, tmp_path / "model", tmp_path)
-    save_bundle(spark, Bundle(Inputs(spark, rough_dir).linear_model()), tmp_path / "model")
+    save_bundle(spark, Bundle(Inputs(spark, rough_dir).linear_model), tmp_path / "model")
     for model in (f"{rough_dir}/saved_linear.parquet", tmp_path / "model"):
         written = score.score_requests_to_table(spark, requests, model, tmp_path)
     ids = [row.request_id for table in written.values() for row in table.collect()]
@@ -98,12 +98,12 @@ def test_scoring_needs_a_model_and_can_be_rerun(spark, rough_dir, tmp_path):
 
 def test_rejected_entries_are_written_with_their_reason(spark, rough_dir, tmp_path):
     checked = Inputs(spark, rough_dir).checked_entries()
-    score.admit_records(checked, "entry_id", MEAN_MEASUREMENTS, str(tmp_path / "rejects"))
+    score.admit_records(checked, "entry_id", MEAN_MEASUREMENTS, tmp_path)
     entries = brute_force.read(rough_dir, "form_entries").set_index("entry_id")
     bad = ~entries[list(MEAN_MEASUREMENTS)].abs().lt(float("inf"))
     faulty = bad[bad.any(axis=1)]
     expected = [(key, "bad_value", list(row.index[row])) for key, row in faulty.iterrows()]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "rejects")), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path / score.QUARANTINE)), expected)
 
 
 def test_merging_resumes_after_a_stop_and_skips_finished_batches(spark, rough_dir, tmp_path):

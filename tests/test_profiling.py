@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cytoscore.kernels.comoments import pair_sums
-from cytoscore.operators import distributions, profiling
+from cytoscore.operators import distributions, profiling, quantiles
 from cytoscore.queries import profile
 from cytoscore.spec import DIAGNOSES
 from tests import brute_force
@@ -22,7 +22,7 @@ def test_quartiles_interpolate(spark):
         (X, 4, 2.5, (5 / 3) ** 0.5, 1.0, 1.75, 2.5, 3.25, 4.0),
         (SIZE, 4, 3.0, 0.0, 3.0, 3.0, 3.0, 3.0, 3.0),
     ]
-    assert_same_rows(distributions.describe_features(rows, TOY_SPEC), expected)
+    assert_same_rows(quantiles.describe_features(rows, TOY_SPEC), expected)
 
 
 def test_describe_matches_pandas_on_tied_and_offset_values(spark, many_tasks):
@@ -31,17 +31,17 @@ def test_describe_matches_pandas_on_tied_and_offset_values(spark, many_tasks):
     rows = toy_table(spark, [(0, *pair) for pair in zip(tied, offset, strict=True)])
     described = rows.toPandas()[[X, SIZE]].describe()
     expected = [(name, 999, *described[name].iloc[1:]) for name in (X, SIZE)]
-    assert_same_rows(distributions.describe_features(rows, TOY_SPEC), expected)
+    assert_same_rows(quantiles.describe_features(rows, TOY_SPEC), expected)
 
 
 def test_one_row_has_no_deviation(spark):
-    described = distributions.describe_features(toy_table(spark, [(0, 2.0, 2.0)]), TOY_SPEC)
+    described = quantiles.describe_features(toy_table(spark, [(0, 2.0, 2.0)]), TOY_SPEC)
     assert_same_rows(described, [(name, 1, 2.0, None, *[2.0] * 5) for name in (X, SIZE)])
 
 
 def test_an_empty_table_keeps_the_shape_of_its_profile(spark):
     empty = toy_table(spark, [])
-    described = distributions.describe_features(empty, TOY_SPEC)
+    described = quantiles.describe_features(empty, TOY_SPEC)
     assert_same_rows(described, [(name, 0, *[None] * 7) for name in (X, SIZE)])
     assert_same_rows(profiling.mean_record(empty, TOY_SPEC), [(0, None, None)])
     domains = profiling.input_domains(profiling.feature_ranges(empty, TOY_SPEC))
@@ -112,7 +112,7 @@ def test_sketched_percentiles_keep_their_rank(spark, medium_dir):
 def test_sketched_percentiles_keep_their_rank_beyond_the_sketch_size(spark):
     n = 400_000
     rows = spark.range(n).select(F.lit(0).alias("label"), (F.col("id") * 7919.0 % n).alias(X))
-    for row in distributions.approx_class_percentiles(rows, TOY_SPEC.with_features([X])).collect():
+    for row in quantiles.approx_class_percentiles(rows, TOY_SPEC.with_features([X])).collect():
         assert row.estimate / n == pytest.approx(row.pct / 100, abs=0.001)
 
 
@@ -128,3 +128,17 @@ def test_patient_counts_are_close(spark, request, folder):
         rows = groups[row[:3]]
         assert row.n_samples == len(rows)
         assert row.n_patients == pytest.approx(rows["patient_id"].nunique(), rel=0.05, abs=2)
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        [-1e100, -1.0, -5e-324, 0.0, 5e-324, 1.0, 1e100, 1e100],
+        [1.0, 1000.0],
+        [-3.0] * 7 + [-2.9999] * 3 + [8.0] * 4,
+    ],
+)
+def test_quartiles_may_lie_between_distant_buckets(spark, values):
+    rows, spec = toy_table(spark, [(0, x, 0.0) for x in values]), TOY_SPEC.with_features([X])
+    quartiles = quantiles.describe_features(rows, spec).select("q1", "median", "q3")
+    assert_same_rows(quartiles, [np.quantile(values, [0.25, 0.5, 0.75]).tolist()])

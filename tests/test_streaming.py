@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cytoscore.plans.score import QUARANTINE, SCORES
 from cytoscore.queries import streams
 from cytoscore.queries.inputs import Inputs
 from cytoscore.sources.bundles import Bundle, load_bundle, save_bundle
@@ -51,7 +52,7 @@ def between_scores_and_quarantine():
 
 
 def served_ids(spark, out):
-    tables = (read_appended(spark, out, name) for name in (serving.SCORES, serving.QUARANTINE))
+    tables = (read_appended(spark, out, name) for name in (SCORES, QUARANTINE))
     return sorted(row[0] for rows in tables for row in rows.collect())
 
 
@@ -60,7 +61,7 @@ def test_each_request_is_scored_or_quarantined_once(spark, rough_dir, replay, ta
         return serving.score_request_stream(spark, source, table("saved_linear"), out)
 
     replay(["score_requests"], start, between_scores_and_quarantine())
-    scores = read_appended(spark, out, serving.SCORES)
+    scores = read_appended(spark, out, SCORES)
     assert_matches_sql(scores, streams.FLAGGED_REQUEST_SCORES_SQL, rough_dir)
     assert served_ids(spark, out) == list(brute_force.read(rough_dir, "score_requests").request_id)
 
@@ -76,7 +77,7 @@ def test_the_form_keeps_its_bundle_across_restarts(spark, rough_dir, replay, tab
     replay(["form_entries"], start, between_scores_and_quarantine())
     columns = ["entry_id", "predicted", "p_malignant"]
     in_batch = load_bundle(spark, models, version=1).model.score(Inputs(spark, rough_dir).entries())
-    scores = read_appended(spark, out, serving.SCORES)
+    scores = read_appended(spark, out, SCORES)
     assert_same_rows(scores.select(columns), in_batch.select(columns).collect())
     assert served_ids(spark, out) == list(brute_force.read(rough_dir, "form_entries").entry_id)
 
@@ -131,5 +132,5 @@ def test_a_paced_query_keeps_running_and_leaves_the_session_as_it_was(spark, tab
     finally:
         query.stop()
     assert any(name.startswith("rocksdb") for name in state.customMetrics)
-    assert len(list(Path(out, serving.SCORES).iterdir())) == 2
+    assert len(list(Path(out, SCORES).iterdir())) == 2
     assert spark.conf.getAll == settings_before
