@@ -7,8 +7,8 @@ import math
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler
+from pyspark.sql import DataFrame
 
-from cytoscore.functions.features import quoted
 from cytoscore.models.pipeline import (
     FEATURE_VECTOR,
     PROBABILITY_VECTOR,
@@ -18,7 +18,9 @@ from cytoscore.models.pipeline import (
 from cytoscore.operators.splitting import Split
 from cytoscore.sources.workspace import cached
 
-MIN_PARTITIONS = 8
+# Partition counts are multiples of these. Trees do much work per row, gradients little.
+TREE_PARTITIONS = 8
+GRADIENT_PARTITIONS = 4
 ROWS_PER_PARTITION = 250_000
 
 MAX_ITERATIONS = 5000
@@ -33,12 +35,12 @@ def fit_forest(split: Split) -> PipelineClassifier:
         numTrees=settings.forest_trees,
         maxDepth=settings.forest_depth,
         maxBins=settings.tree_bins,
-        # Spark's own "sqrt" rounds up.
+        # The whole part of the root; Spark's own "sqrt" takes the next number up.
         featureSubsetStrategy=str(math.isqrt(len(split.spec.features))),
         cacheNodeIds=True,
         seed=settings.seed,
     )
-    return _fit(split, [forest])
+    return _fit(split, _in_fixed_layout(split), [forest])
 
 
 def fit_boosted_trees(split: Split) -> PipelineClassifier:
@@ -52,9 +54,10 @@ def fit_boosted_trees(split: Split) -> PipelineClassifier:
         maxBins=settings.tree_bins,
         seed=settings.seed,
     )
+    # Its constructor does not take the names of the output columns.
     for name, column in _columns(split).items():
         boosting.set(boosting.getParam(name), column)
-    return _fit(split, [boosting])
+    return _fit(split, _in_fixed_layout(split), [boosting])
 
 
 def scaled_pipeline(split: Split) -> PipelineClassifier:
@@ -74,7 +77,8 @@ def scaled_pipeline(split: Split) -> PipelineClassifier:
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    return _fit(split, [scaler, logistic])
+    train = split.train.coalesce(_partitions(split, GRADIENT_PARTITIONS))
+    return _fit(split, train, [scaler, logistic])
 
 
 def _columns(split: Split, features: str = FEATURE_VECTOR) -> dict[str, str]:
@@ -87,25 +91,29 @@ def _columns(split: Split, features: str = FEATURE_VECTOR) -> dict[str, str]:
     }
 
 
-def _fit(split: Split, stages: list[Estimator]) -> PipelineClassifier:
-    """Fit on a layout that depends on the rows alone.
+def _partitions(split: Split, multiple: int) -> int:
+    return multiple * max(1, math.ceil(split.n_train / (multiple * ROWS_PER_PARTITION)))
+
+
+def _in_fixed_layout(split: Split) -> DataFrame:
+    """The training rows, laid out in a way that depends on those rows alone.
 
     Spark seeds its sampling per partition, so a seed gives the same trees only if the same rows
     lie in the same partitions in the same order, also when a lost partition is rebuilt.
     """
+    key = split.spec.id_column
+    spread = split.train.repartition(_partitions(split, TREE_PARTITIONS), key)
+    return spread.sortWithinPartitions(key)
+
+
+def _fit(split: Split, train: DataFrame, stages: list[Estimator]) -> PipelineClassifier:
     spec = split.spec
     split.require_training_rows(1)
-    partitions = MIN_PARTITIONS * math.ceil(split.n_train / (MIN_PARTITIONS * ROWS_PER_PARTITION))
-    laid_out = (
-        split.train.select(spec.id_column, spec.label_column, *map(quoted, spec.features))
-        .repartition(partitions, spec.id_column)
-        .sortWithinPartitions(spec.id_column)
-    )
     # Stating the classes saves Spark ML a pass to count them.
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(spec.class_names)}}
-    rows = with_feature_vector(laid_out, spec.features).select(spec.label_column, FEATURE_VECTOR)
-    with cached(rows.withMetadata(spec.label_column, classes)) as training:
-        fitted = Pipeline(stages=stages).fit(training)
+    rows = with_feature_vector(train, spec.features).select(spec.label_column, FEATURE_VECTOR)
+    with cached(rows.withMetadata(spec.label_column, classes)) as vectors:
+        fitted = Pipeline(stages=stages).fit(vectors)
     # A forest's training summary holds the session, which cannot always be sent to the tasks
     # that score. A copy has no summary.
     return PipelineClassifier(spec.features, spec.class_names, fitted.copy())

@@ -70,13 +70,17 @@ def class_balance(samples: DataFrame, spec: TableSpec, group: str | None = None)
     """
     label = F.col(spec.label_column)
     totals = [
-        F.count("*").alias("size"),
+        F.count(label).alias("size"),
         F.array(*[F.count_if(label == code) for code in spec.labels]).alias("counts"),
     ]
     if group is None:
         groups = samples.agg(*totals)
     else:
-        groups = samples.rollup(group).agg(_is_overall(group), *totals)
+        # An unlabelled extra row keeps the overall group in being when there are no samples.
+        blank = literal_table(samples.sparkSession, [(None,)], f"{quoted(spec.label_column)} int")
+        padded = samples.unionByName(blank, allowMissingColumns=True)
+        groups = padded.rollup(group).agg(_is_overall(group), *totals)
+        groups = groups.where("is_overall OR size > 0")
     classes = groups.select("*", F.posexplode("counts").alias(spec.label_column, "n"))
     named = {"class_name": actual_name(spec), "pct": F.try_divide(100 * F.col("n"), "size")}
     return classes.withColumns(named).drop("size", "counts")
@@ -140,12 +144,12 @@ def observed_ranges(samples: DataFrame, spec: TableSpec) -> dict[str, FeatureRan
     return {spec.features[at]: FeatureRange(*figures) for at, *figures in rows}
 
 
-def input_domains(ranges: DataFrame) -> DataFrame:
-    """Label, bounds, default and step of each form input, from ``feature_ranges``."""
+def input_domains(samples: DataFrame, spec: TableSpec) -> DataFrame:
+    """Label, bounds, default and step of a form input for each feature."""
     step = (F.col("highest") - F.col("lowest")) / INPUT_STEPS
-    return ranges.select(
+    return feature_ranges(samples, spec).select(
         "feature",
-        display_name(F.col("feature")).alias("display_name"),
+        display_name(spec.features),
         "lowest",
         "highest",
         F.col("average").alias("default_value"),

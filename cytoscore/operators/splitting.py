@@ -67,7 +67,7 @@ class Split:
         for name, size in zip(self.spec.class_names, self.train_sizes, strict=True):
             if size < per_class:
                 raise ValueError(
-                    f"class '{name}' has {size} training rows, but at least {per_class} are needed"
+                    f"class '{name}' has {size} training rows, but needs at least {per_class}"
                 )
 
 
@@ -91,12 +91,17 @@ def stratified_split(
 
 
 def stratified_folds(split: Split) -> Split:
+    """``deal_folds``, refusing a table too small to give every fold a row of each class."""
+    split.require_training_rows(split.settings.folds)
+    return deal_folds(split)
+
+
+def deal_folds(split: Split) -> Split:
     """Add a ``fold``: training rows are dealt out in turn, by class and then by hash.
 
     Fold sizes so differ by at most one, overall and within each class.
     """
     spec, folds = split.spec, split.settings.folds
-    split.require_training_rows(folds)
     slices = max(16**2, (split.n_train + split.n_test) / ROWS_PER_SLICE)
     ranked = row_numbers(
         split.rows.withColumn("_draw", _draw(spec, split.settings)),

@@ -48,7 +48,7 @@ Z_SCORES_SQL = f"""
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the test set and the folds resemble each other in size, classes and measurements."""
     with splitting.held_out(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as split:
-        return checkpointed(splitting.split_balance(splitting.stratified_folds(split)))
+        return checkpointed(splitting.split_balance(splitting.deal_folds(split)))
 
 
 SPLIT_BALANCE_SQL = f"""

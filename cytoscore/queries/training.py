@@ -24,7 +24,7 @@ from cytoscore.operators.splitting import Split, held_out, held_out_with_folds
 from cytoscore.plans.compact import compact_split
 from cytoscore.queries.inputs import Inputs
 from cytoscore.sources.schemas import BIOPSIES, STAIN_ASSAYS
-from cytoscore.sources.workspace import checkpointed
+from cytoscore.sources.workspace import checkpointed, side_by_side
 from cytoscore.spec import (
     ASSAY_SPEC,
     BIOPSY_SPEC,
@@ -153,15 +153,16 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form's ten measurements, ranked by how much the compact forest relies on them."""
     with compact_split(spark, Inputs(spark, data_dir).path(BIOPSIES)) as split:
-        forest = estimators.fit_forest(split)
-    return explanation.ranked_importances(explanation.forest_importances(spark, forest))
+        return explanation.ranked_importances(spark, estimators.fit_forest(split))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model and the forest on one split, each with its overfitting check."""
     with held_out(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as split:
-        models = {"logistic": _logistic_model(split), "forest": estimators.fit_forest(split)}
-        compared = evaluation.compare_models(split, models)
+        linear, forest = side_by_side(
+            spark, lambda: _logistic_model(split), lambda: estimators.fit_forest(split)
+        )
+        compared = evaluation.compare_models(split, {"logistic": linear, "forest": forest})
         return checkpointed(compared.drop("test_log_loss", "false_negatives"))
 
 

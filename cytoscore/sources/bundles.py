@@ -35,7 +35,7 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> Bundle:
         "class_names": model.class_names,
         "card": bundle.card and asdict(bundle.card),
     }
-    saved = VersionedFolder(spark, str(path)).publish(
+    saved = VersionedFolder(spark, path).publish(
         lambda folder: model.save(spark, join_path(folder, MODEL_FOLDER)), note
     )
     return replace(bundle, version=saved.number)
@@ -43,7 +43,7 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> Bundle:
 
 def has_bundle(spark: SparkSession, path: str) -> bool:
     """Whether a save to ``path`` has been completed. An interrupted one does not count."""
-    return VersionedFolder(spark, str(path)).current() is not None
+    return VersionedFolder(spark, path).current() is not None
 
 
 def load_bundle(spark: SparkSession, path: str, version: int | None = None) -> Bundle:
@@ -78,7 +78,7 @@ def load_or_train(
 
 
 def _saved_version(spark: SparkSession, path: str, number: int | None) -> Version:
-    versions = VersionedFolder(spark, str(path))
+    versions = VersionedFolder(spark, path)
     saved = versions.current() if number is None else versions.get(number)
     if saved is None:
         raise FileNotFoundError(f"no completely saved model bundle at {path}; train one first")

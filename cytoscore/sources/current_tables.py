@@ -18,7 +18,7 @@ class SnapshotTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._versions = VersionedFolder(spark, str(path))
+        self._versions = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
         return self._versions.current() is not None
@@ -59,8 +59,8 @@ class KeyedTable(SnapshotTable):
         self._max_changes = max_changes
 
     def read(self) -> DataFrame:
-        self._current()
-        return self._overlay([self._read(version) for version in self._layers()])
+        layers = self._layers() or [self._current()]
+        return self._overlay([self._read(version) for version in layers])
 
     def progress(self) -> dict[str, Any]:
         """What the last upsert recorded together with its rows."""

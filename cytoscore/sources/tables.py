@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from functools import partial
 
 import pyarrow as pa
@@ -24,18 +25,8 @@ def table_path(data_dir: str, schema: TableSchema) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
-    """Read Parquet under a declared schema.
-
-    Spark fills a declared column that the files lack with nulls, which would silently reject
-    every row, so the stored columns are checked first.
-    """
-    try:
-        stored = spark.read.parquet(str(path))
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise FileNotFoundError(f"no {schema.name} table at {path}") from error
-        raise
-    require_columns(stored, schema.required, f"the {schema.name} table at {path}")
+    """Read Parquet under a declared schema."""
+    _check_stored_columns(spark, path, schema)
     return spark.read.schema(schema.ddl).parquet(str(path))
 
 
@@ -43,6 +34,10 @@ def stream_table(
     spark: SparkSession, path: str, schema: TableSchema, files_per_batch: int
 ) -> DataFrame:
     """Read a growing folder of Parquet files, or one file, as a stream under a declared schema."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"no {schema.name} folder at {path}")
+    with suppress(FileNotFoundError):  # The folder may still be empty.
+        _check_stored_columns(spark, path, schema)
     reader = spark.readStream.schema(schema.ddl).option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):
         # The file source takes folders and patterns only, so a file is named by a pattern.
@@ -69,3 +64,14 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Da
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _check_stored_columns(spark: SparkSession, path: str, schema: TableSchema) -> None:
+    """Spark would fill a column that the files lack with nulls, and so silently spoil every row."""
+    try:
+        stored = spark.read.parquet(str(path))
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise FileNotFoundError(f"no {schema.name} table at {path}") from error
+        raise
+    require_columns(stored, schema.required, f"the {schema.name} table at {path}")

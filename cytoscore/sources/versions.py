@@ -21,7 +21,6 @@ class Version:
     note: dict[str, Any]
 
 
-@dataclass(frozen=True)
 class VersionedFolder:
     """Numbered subfolders with one writer. A subfolder counts once its note has been written.
 
@@ -29,8 +28,10 @@ class VersionedFolder:
     and readers are never disturbed.
     """
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = str(root)
+        self._seen: list[int] = []
 
     def publish(self, write: Callable[[str], object], note: dict[str, Any]) -> Version:
         """Let ``write`` fill a new subfolder, then make it the current version."""
@@ -48,14 +49,19 @@ class VersionedFolder:
 
     def newest_first(self) -> Iterator[Version]:
         """The complete versions. Notes are read only as far as the caller iterates."""
-        return filter(None, map(self.get, sorted(self._numbers(), reverse=True)))
+        return filter(None, map(self.get, reversed(self._numbers())))
 
     def current(self) -> Version | None:
         return next(self.newest_first(), None)
 
     def _numbers(self) -> list[int]:
-        names = files.list_names(self.spark, self.root)
-        return [int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)]
+        """All begun versions, ascending. Listed once, so a long history slows no later call."""
+        if not self._seen:
+            names = files.list_names(self.spark, self.root)
+            self._seen = sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d+", name))
+        while self._seen and files.exists(self.spark, self._path(self._seen[-1] + 1)):
+            self._seen.append(self._seen[-1] + 1)
+        return self._seen
 
     def _path(self, number: int) -> str:
         return files.join_path(self.root, f"v{number:06d}")

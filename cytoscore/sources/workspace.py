@@ -39,7 +39,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, free of their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renewed column identities let the result be joined with the table it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

@@ -43,8 +43,9 @@ def test_percentages_have_one_decimal(spark):
 
 def test_display_names(spark):
     columns = ["mean_concave_points", "area error"]
-    names = evaluate(spark, formatting.display_name, columns, "string")
-    assert names == ["Mean Concave Points", "Area Error"]
+    table = literal_table(spark, zip(columns), "feature string")
+    names = table.select(formatting.display_name(columns)).collect()
+    assert names == [("Mean Concave Points",), ("Area Error",)]
 
 
 def test_months_ignore_the_session_time_zone(spark):

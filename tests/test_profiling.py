@@ -43,8 +43,10 @@ def test_an_empty_table_keeps_the_shape_of_its_profile(spark):
     empty = toy_table(spark, [])
     described = quantiles.describe_features(empty, TOY_SPEC)
     assert_same_rows(described, [(name, 0, *[None] * 7) for name in (X, SIZE)])
+    balance = profiling.class_balance(empty, TOY_SPEC, group=X).select("class_name", "n", "pct")
+    assert_same_rows(balance, [(name, 0, None) for name in DIAGNOSES])
     assert_same_rows(profiling.mean_record(empty, TOY_SPEC), [(0, None, None)])
-    domains = profiling.input_domains(profiling.feature_ranges(empty, TOY_SPEC))
+    domains = profiling.input_domains(empty, TOY_SPEC)
     assert_same_rows(domains.drop("display_name"), [(name, *[None] * 4) for name in (X, SIZE)])
     assert_same_rows(distributions.feature_correlations(empty, TOY_SPEC), [(X, SIZE, 0, None)])
     separation = distributions.feature_separation(empty, TOY_SPEC)
@@ -52,8 +54,8 @@ def test_an_empty_table_keeps_the_shape_of_its_profile(spark):
 
 
 def test_a_constant_input_gets_the_fallback_step(spark):
-    ranges = profiling.feature_ranges(toy_table(spark, [(0, 0.0, 3.0), (1, 4.0, 3.0)]), TOY_SPEC)
-    steps = profiling.input_domains(ranges).select("feature", "step")
+    rows = toy_table(spark, [(0, 0.0, 3.0), (1, 4.0, 3.0)])
+    steps = profiling.input_domains(rows, TOY_SPEC).select("feature", "step")
     assert_same_rows(steps, [(X, 0.02), (SIZE, 0.01)])
 
 

@@ -67,10 +67,16 @@ def test_a_boundary_among_copies_is_refused(spark):
 
 
 def test_folds_need_enough_rows_of_each_class(spark):
-    with pytest.raises(ValueError, match="'malignant' has 4 training rows, but at least 5"):
+    with pytest.raises(ValueError, match="'malignant' has 4 training rows, but needs at least 5"):
         splitting.stratified_folds(splitting.stratified_split(samples(spark, 5, 50), TOY_SPEC))
 
 
+def test_the_balance_of_too_small_a_table_can_still_be_seen(spark):
+    folded = splitting.deal_folds(splitting.stratified_split(samples(spark, 1, 2), TOY_SPEC))
+    sizes = splitting.split_balance(folded).select("subset", "n", "n_malignant").distinct()
+    assert_same_rows(sizes, [("test", 1, 0), ("fold_0", 1, 1), ("fold_1", 1, 0)])
+
+
 def test_test_rows_do_not_move_the_scaling(spark):
     split = splitting.stratified_split(samples(spark, 10, 10), TOY_SPEC)
     altered = split.rows.withColumn("x", F.expr("if(is_test, 1e9, x)")).drop("is_test")

@@ -134,3 +134,15 @@ def test_a_paced_query_keeps_running_and_leaves_the_session_as_it_was(spark, tab
     assert any(name.startswith("rocksdb") for name in state.customMetrics)
     assert len(list(Path(out, SCORES).iterdir())) == 2
     assert spark.conf.getAll == settings_before
+
+
+def test_a_source_may_be_empty_but_not_missing_or_of_another_kind(spark, table, out, tmp_path):
+    def start(source):
+        return serving.score_request_stream(spark, str(source), table("saved_linear"), out)
+
+    with pytest.raises(FileNotFoundError, match="no score_requests folder"):
+        start(tmp_path / "incoming")
+    with pytest.raises(ValueError, match="lacks required columns: request_id, measurements"):
+        start(table("form_entries"))
+    (tmp_path / "incoming").mkdir()
+    start(tmp_path / "incoming").awaitTermination()
