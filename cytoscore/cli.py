@@ -11,6 +11,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cytoscore.models.bundles import Bundle
 from cytoscore.plans import (
     compact,
     confirm,
@@ -23,7 +24,6 @@ from cytoscore.plans import (
     train,
 )
 from cytoscore.queries.catalog import all_queries
-from cytoscore.sources.bundles import Bundle
 from cytoscore.spec import Settings
 from cytoscore.streaming import monitors, serving
 from cytoscore.streaming.runner import Pace
@@ -55,8 +55,7 @@ PATHS = {
     "requests": "the score requests (Parquet)",
     "confirmations": "the confirmed diagnoses (Parquet)",
     "model_dir": "the folder of the model bundle",
-    "model_path": "a model bundle, or the table of a linear model",
-    "forest_path": "the node table of a forest",
+    "model_path": "a model bundle, or the table of a linear model or a forest",
     "out_dir": "the folder for the results",
 }
 

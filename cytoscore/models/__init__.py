@@ -1 +1 @@
-"""Fitted models. Every kind scores a batch or streaming table in the same way, with no shuffle."""
+"""Fitted models and their bundles. All kinds score batches and streams alike, with no shuffle."""

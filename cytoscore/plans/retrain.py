@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cytoscore.models.bundles import Bundle, has_bundle, save_bundle
 from cytoscore.operators import records
 from cytoscore.operators.evaluation import accuracy
 from cytoscore.operators.keys import drop_copies
@@ -13,7 +14,6 @@ from cytoscore.operators.logistic import Candidate, fit_candidates
 from cytoscore.operators.monitoring import confirmed_samples
 from cytoscore.operators.scoring import score_with_each
 from cytoscore.operators.splitting import held_out
-from cytoscore.sources.bundles import Bundle, has_bundle, save_bundle
 from cytoscore.sources.schemas import BIOPSIES, CONFIRMATIONS, SCORE_REQUESTS
 from cytoscore.sources.tables import read_table
 from cytoscore.sources.workspace import cached, checkpointed

@@ -8,15 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cytoscore.functions.classes import probability
+from cytoscore.models.bundles import has_bundle, load_bundle
 from cytoscore.models.classifier import Classifier
 from cytoscore.models.linear import LinearModel
+from cytoscore.models.node_forest import NodeForest
 from cytoscore.operators import records
 from cytoscore.operators.keys import drop_copies
 from cytoscore.operators.scoring import score_records
-from cytoscore.sources.bundles import has_bundle, load_bundle
 from cytoscore.sources.schemas import SCORE_REQUESTS
-from cytoscore.sources.tables import read_table, write_table, write_tables
-from cytoscore.spec import DIAGNOSES, MEASUREMENTS
+from cytoscore.sources.tables import read_as_stored, read_table, write_table, write_tables
+from cytoscore.spec import DIAGNOSES, MEAN_MEASUREMENTS, MEASUREMENTS
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +26,11 @@ QUARANTINE = "quarantine"
 
 
 def load_scoring_model(spark: SparkSession, path: str) -> Classifier:
-    """The model of the bundle at ``path``, or else the linear model table there."""
+    """The model at ``path``: a bundle, a forest's table of nodes or a linear model's table."""
     if has_bundle(spark, path):
         return load_bundle(spark, path).model
+    if "node_id" in read_as_stored(spark, path, "model").columns:
+        return NodeForest.load(spark, path, MEAN_MEASUREMENTS, DIAGNOSES)
     return LinearModel.load(spark, path, MEASUREMENTS, DIAGNOSES)
 
 

@@ -1 +1 @@
-"""Reading and writing: declared input tables, model bundles, output tables and shared storage."""
+"""Reading and writing: declared input tables, output tables and shared storage."""

@@ -30,6 +30,16 @@ def read_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame
     return spark.read.schema(schema.ddl).parquet(str(path))
 
 
+def read_as_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet with whatever columns its files have."""
+    try:
+        return spark.read.parquet(str(path))
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise FileNotFoundError(f"no {name} table at {path}") from error
+        raise
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: TableSchema, files_per_batch: int
 ) -> DataFrame:
@@ -68,10 +78,5 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Da
 
 def _check_stored_columns(spark: SparkSession, path: str, schema: TableSchema) -> None:
     """Spark would fill a column that the files lack with nulls, and so silently spoil every row."""
-    try:
-        stored = spark.read.parquet(str(path))
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise FileNotFoundError(f"no {schema.name} table at {path}") from error
-        raise
+    stored = read_as_stored(spark, path, schema.name)
     require_columns(stored, schema.required, f"the {schema.name} table at {path}")

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cytoscore.functions.classes import actual_name, needs_review
 from cytoscore.functions.features import all_finite
-from cytoscore.models.node_forest import NodeForest
 from cytoscore.operators import records
 from cytoscore.operators.evaluation import confusion_matrix
 from cytoscore.operators.keys import drop_copies
@@ -20,7 +19,7 @@ from cytoscore.sources.current_tables import KeyedTable, SnapshotTable
 from cytoscore.sources.files import join_path
 from cytoscore.sources.schemas import BIOPSIES, CONFIRMATIONS, FORM_ENTRIES, SCORE_REQUESTS
 from cytoscore.sources.tables import stream_table
-from cytoscore.spec import BIOPSY_SPEC, DIAGNOSES, MEAN_MEASUREMENTS, MEASUREMENTS
+from cytoscore.spec import BIOPSY_SPEC, MEAN_MEASUREMENTS, MEASUREMENTS
 from cytoscore.streaming.runner import UNTIL_CAUGHT_UP, Pace, start_stream
 
 
@@ -43,15 +42,16 @@ def profile_table(spark: SparkSession, out_dir: str) -> SnapshotTable:
 
 
 def track_daily_flags(
-    spark: SparkSession, source: str, forest_path: str, out_dir: str, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession, source: str, model_path: str, out_dir: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep ``daily_flags_table`` current. A late entry updates the day it was submitted on."""
-    forest = NodeForest.load(spark, forest_path, MEAN_MEASUREMENTS, DIAGNOSES)
+    model = load_scoring_model(spark, model_path)
     arriving = stream_table(spark, source, FORM_ENTRIES, pace.files_per_batch)
-    entries = drop_copies(arriving, "entry_id").withColumn("valid", all_finite(forest.features))
+    entries = drop_copies(arriving, "entry_id").withColumn("valid", all_finite(MEAN_MEASUREMENTS))
     valid = F.col("valid")
+    # Invalid entries pass through the model with stand-in values, and their scores are ignored.
     days = (
-        forest.score(entries)
+        model.score(entries.fillna(0.0, MEAN_MEASUREMENTS))
         .groupBy("lab_id", F.col("submitted_at").cast("date").alias("entry_date"))
         .agg(
             F.count("*").alias("n_entries"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cytoscore.functions.classes import needs_review, probability
+from cytoscore.models.bundles import Bundle, load_bundle
 from cytoscore.models.card import FeatureRange
 from cytoscore.operators import records
 from cytoscore.operators.keys import drop_copies
@@ -19,7 +20,6 @@ from cytoscore.operators.scenarios import any_out_of_range, latest_overrides, wh
 from cytoscore.plans.compact import load_or_train_compact_forest
 from cytoscore.plans.score import QUARANTINE, SCORES, load_scoring_model
 from cytoscore.sources import files
-from cytoscore.sources.bundles import Bundle, load_bundle
 from cytoscore.sources.current_tables import KeyedTable
 from cytoscore.sources.schemas import BIOPSIES, FORM_ENTRIES, SCENARIO_EDITS, SCORE_REQUESTS
 from cytoscore.sources.tables import read_table, stream_table

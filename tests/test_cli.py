@@ -2,8 +2,8 @@ import pandas as pd
 import pytest
 
 from cytoscore import cli
+from cytoscore.models.bundles import load_bundle
 from cytoscore.queries.catalog import all_queries
-from cytoscore.sources.bundles import load_bundle
 from cytoscore.streaming.monitors import profile_table
 
 

@@ -7,10 +7,10 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from cytoscore.models.bundles import Bundle, load_bundle, save_bundle
 from cytoscore.plans import confirm, explore, ingest, predict, score, stages
 from cytoscore.queries import lifecycle, monitoring
 from cytoscore.queries.inputs import Inputs
-from cytoscore.sources.bundles import Bundle, load_bundle, save_bundle
 from cytoscore.spec import MEAN_MEASUREMENTS, MEASUREMENTS
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -85,12 +85,12 @@ def test_prediction_follows_the_bundle_and_the_overrides(
     assert_same_rows(custom, [(f"urgent ({p:.1%} confident)", p)])
 
 
-def test_scoring_needs_a_model_and_can_be_rerun(spark, rough_dir, tmp_path):
+def test_scoring_needs_a_model_of_some_kind_and_can_be_rerun(spark, rough_dir, tmp_path):
     requests = f"{rough_dir}/score_requests.parquet"
     with pytest.raises(FileNotFoundError):
         score.score_requests_to_table(spark, requests, tmp_path / "model", tmp_path)
     save_bundle(spark, Bundle(Inputs(spark, rough_dir).linear_model), tmp_path / "model")
-    for model in (f"{rough_dir}/saved_linear.parquet", tmp_path / "model"):
+    for model in (f"{rough_dir}/saved_forest.parquet", tmp_path / "model"):
         written = score.score_requests_to_table(spark, requests, model, tmp_path)
     ids = [row.request_id for table in written.values() for row in table.collect()]
     assert sorted(ids) == list(brute_force.read(rough_dir, "score_requests")["request_id"])

@@ -5,10 +5,10 @@ from unittest.mock import Mock
 
 import pytest
 
+from cytoscore.models.bundles import Bundle, load_bundle, load_or_train, save_bundle
 from cytoscore.models.card import FeatureRange, ModelCard
 from cytoscore.models.linear import LinearModel
 from cytoscore.sources import workspace
-from cytoscore.sources.bundles import Bundle, load_bundle, load_or_train, save_bundle
 from cytoscore.sources.current_tables import KeyedTable, SnapshotTable
 from cytoscore.sources.tables import literal_table
 from tests.compare import assert_same_rows

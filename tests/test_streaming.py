@@ -5,10 +5,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cytoscore.models.bundles import Bundle, load_bundle, save_bundle
+from cytoscore.plans.compact import train_compact_forest
 from cytoscore.plans.score import QUARANTINE, SCORES
 from cytoscore.queries import streams
 from cytoscore.queries.inputs import Inputs
-from cytoscore.sources.bundles import Bundle, load_bundle, save_bundle
 from cytoscore.streaming import monitors, runner, serving
 from cytoscore.streaming.runner import Pace, read_appended
 from tests import brute_force
@@ -110,6 +111,15 @@ def test_late_entries_update_their_day(spark, rough_dir, replay, table, out):
     assert_matches_sql(days, streams.DAILY_FLAGS_SQL, rough_dir)
 
 
+def test_daily_flags_can_come_from_a_trained_bundle(spark, rough_dir, table, out, tmp_path):
+    forest = train_compact_forest(spark, table("biopsies"), tmp_path / "model", FEW_TREES).model
+    query = monitors.track_daily_flags(spark, table("form_entries"), tmp_path / "model", out)
+    query.awaitTermination()
+    flagged = forest.score(Inputs(spark, rough_dir).entries()).where("predicted = 'malignant'")
+    days = monitors.daily_flags_table(spark, out).read().collect()
+    assert sum(day.n_flagged for day in days) == flagged.count()
+
+
 def test_corrections_move_requests_between_cells(spark, rough_dir, replay, table, out):
     def start(*sources):
         return monitors.track_confusion_matrix(spark, *sources, table("saved_linear"), out)
