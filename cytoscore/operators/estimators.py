@@ -23,6 +23,9 @@ TREE_PARTITIONS = 8
 GRADIENT_PARTITIONS = 4
 ROWS_PER_PARTITION = 250_000
 
+# Every partition sends statistics for every tree node, so beyond this they grow larger instead.
+MAX_PARTITIONS = 32_768
+
 MAX_ITERATIONS = 5000
 TOLERANCE = 1e-10
 
@@ -92,7 +95,8 @@ def _columns(split: Split, features: str = FEATURE_VECTOR) -> dict[str, str]:
 
 
 def _partitions(split: Split, multiple: int) -> int:
-    return multiple * max(1, math.ceil(split.n_train / (multiple * ROWS_PER_PARTITION)))
+    needed = multiple * math.ceil(split.n_train / (multiple * ROWS_PER_PARTITION))
+    return min(max(needed, multiple), MAX_PARTITIONS)
 
 
 def _in_fixed_layout(split: Split) -> DataFrame:

@@ -16,9 +16,9 @@ SALTS = 64
 def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
     """Keep one of the equal rows that share an id.
 
-    Each task drops its own copies before the shuffle, so a much repeated row costs one row per
-    task. Unlike ``dropDuplicates``, the window keeps its speed with string and array columns.
-    Work that narrows a row is best done first, so that less is shuffled.
+    Spark plans the filter as a partial ``WindowGroupLimit``: each task drops its own copies before
+    the shuffle, so a much repeated row costs one row per task. Unlike ``dropDuplicates``, this
+    keeps its speed with string and array columns. Work that narrows a row is best done first.
 
     A stream remembers every id, with no watermark: a copy may come at any later time.
     """

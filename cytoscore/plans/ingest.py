@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytoscore.operators.keys import drop_copies
 from cytoscore.operators.labeled import is_usable, with_status
+from cytoscore.sources.files import join_path, lies_within
 from cytoscore.sources.schemas import BIOPSIES
 from cytoscore.sources.tables import read_table, write_tables
 from cytoscore.spec import BIOPSY_SPEC
@@ -18,6 +19,8 @@ def load_labeled_table(spark: SparkSession, table: str, out_dir: str) -> dict[st
     """
     raw, usable = read_table(spark, table, BIOPSIES), is_usable(BIOPSY_SPEC)
     sides = {"labeled": raw.where(usable), "quarantine": raw.where(~usable)}
+    if any(lies_within(spark, table, join_path(out_dir, name)) for name in sides):
+        raise ValueError(f"{table} would be replaced while it is read; use another output folder")
     tables = {
         name: with_status(drop_copies(rows, BIOPSY_SPEC.id_column), BIOPSY_SPEC)
         for name, rows in sides.items()

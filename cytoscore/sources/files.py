@@ -24,6 +24,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved) and file_system.getFileStatus(resolved).isFile()
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is that folder or something inside it, however the two are spelled."""
+    inner, outer = (
+        file_system.makeQualified(resolved).toString() + "/"
+        for file_system, resolved in (_resolve(spark, path), _resolve(spark, folder))
+    )
+    return inner.startswith(outer)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; empty if there is no such folder."""
     file_system, resolved = _resolve(spark, folder)

@@ -33,6 +33,8 @@ def test_a_rerun_of_ingest_leaves_each_sample_once_and_unchanged(
 ):
     ingest.load_labeled_table(spark, f"{small_dir}/biopsies.parquet", tmp_path)
     ingest.load_labeled_table(spark, biopsies, tmp_path)
+    with pytest.raises(ValueError, match="replaced while it is read"):
+        ingest.load_labeled_table(spark, f"file://{tmp_path}/labeled/", tmp_path)
     kept, set_aside = (pd.read_parquet(tmp_path / name) for name in ("labeled", "quarantine"))
     assert set(kept["status"]) == {"ok"}
     assert set(set_aside["status"]) == {"bad_label", "bad_measurement"}
