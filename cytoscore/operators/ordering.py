@@ -29,30 +29,23 @@ def running_totals(
     Otherwise a range partitioning finds the slices, and a checkpoint fixes them: its bounds come
     from a sample and could differ between the two uses.
     """
+    one_slice = False
     if slices is None:
         ranged = rows.repartitionByRange(*groups, *order)
         rows = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
+        slices, one_slice = F.col("_slice"), rows.rdd.getNumPartitions() <= 1
+    rows = rows.withColumn("_key", F.struct(*groups, slices.alias("_slice"))).drop("_slice")
+
+    in_slice = Window.partitionBy("_key").orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
+    if one_slice:
+        whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums |= {f"total_{name}": F.sum(name).over(whole) for name in amounts}
     else:
-        rows = rows.withColumn("_slice", slices)
-    rows = rows.withColumn("_key", F.struct(*groups, "_slice"))
-
-    group = Window.partitionBy(*[F.col("_key")[name] for name in groups])
-    earlier = group.orderBy("_key._slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.groupBy("_key")
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(
-            "_key",
-            *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in amounts],
-            *[F.sum(name).over(group).alias(f"total_{name}") for name in amounts],
-        )
-    )
-
-    so_far = Window.partitionBy("_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in amounts
-    }
-    return rows.join(carried, "_key").withColumns(running).drop("_key", "_slice")
+        rows = rows.join(_carried(rows, groups, amounts), "_key")
+        sums = {name: F.col(name) + within for name, within in sums.items()}
+    return rows.withColumns(sums).drop("_key")
 
 
 def row_numbers(
@@ -76,3 +69,15 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name:
 def place_by(*order: Column | str) -> Column:
     """Numbers the rows of a small result, such as one row per feature, from 1."""
     return F.row_number().over(Window.orderBy(*order))
+
+
+def _carried(sliced: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Per slice, the running totals at its start and its group's totals."""
+    group = Window.partitionBy(*[F.col("_key")[name] for name in groups])
+    earlier = group.orderBy("_key._slice").rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = sliced.groupBy("_key").agg(*[F.sum(name).alias(name) for name in amounts])
+    return per_slice.select(
+        "_key",
+        *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in amounts],
+        *[F.sum(name).over(group).alias(f"total_{name}") for name in amounts],
+    )
