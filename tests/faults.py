@@ -1,4 +1,4 @@
-"""Stop a job at its most awkward moment."""
+"""Stop a job at its most awkward moment, or take away what its executors hold."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from types import ModuleType
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from cytoscore.sources import files
 
@@ -32,3 +33,11 @@ def stopping_before(module: ModuleType, name: str, call_no: int = 1) -> Iterator
 def stopping_before_note(call_no: int = 1) -> AbstractContextManager[None]:
     """Stop after data has been written, but before the note that makes it count."""
     return stopping_before(files, "write_note", call_no)
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Forget every cached block and shuffle output, as if all executors had been replaced."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
