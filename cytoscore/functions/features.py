@@ -30,10 +30,18 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str = "the tabl
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
-def by_position(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Select columns under neutral names for an Arrow function, which cannot take dotted ones."""
-    chosen = rows.select(*[quoted(one) if isinstance(one, str) else one for one in columns])
-    return chosen.toDF(*[f"_{at}" for at in range(len(columns))])
+def select_for_arrow(rows: DataFrame, *names: str) -> DataFrame:
+    """Select columns for an Arrow function that reads them by position.
+
+    Such a function cannot take a name with a dot, so odd names are replaced. Others are left
+    alone: the optimizer's work can double with every renamed column of a wide condition.
+    """
+    return rows.selectExpr(
+        *[
+            quoted(name) if name.isidentifier() else f"{quoted(name)} AS _column_{at}"
+            for at, name in enumerate(names)
+        ]
+    )
 
 
 def is_finite(value: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cytoscore.functions.classes import is_correct
-from cytoscore.functions.features import by_position, quoted
+from cytoscore.functions.features import quoted, select_for_arrow
 from cytoscore.functions.metrics import share
 from cytoscore.kernels.arrays import to_matrix
 from cytoscore.kernels.newton import design_matrix, minimise
@@ -49,7 +49,8 @@ def group_models(
     training_label = F.when(in_training, F.col(spec.label_column))
     groups = checkpointed(
         split.rows.where(F.col(group).isNotNull())
-        .groupBy(group)
+        # The alias makes it a new column, which Spark can tell from the old one in later joins.
+        .groupBy(F.col(group).alias(group))
         .agg(
             F.count_if(in_training).alias("n_train"),
             F.count_if("is_test").alias("n_test"),
@@ -96,7 +97,7 @@ def _fit_small_groups(split: Split, group: str, keys: DataFrame) -> DataFrame:
         return pa.table([[value] for value in row], schema=arrow_schema)
 
     members = join_on_hot_key(split.train, keys, group, spec.id_column, BYTES_PER_ID)
-    numbers = by_position(members, group, spec.label_column, *spec.features)
+    numbers = select_for_arrow(members, group, spec.label_column, *spec.features)
     return numbers.groupBy(numbers.columns[0]).applyInArrow(fit, schema)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytoscore.functions.features import by_position, quoted
+from cytoscore.functions.features import quoted, select_for_arrow
 from cytoscore.kernels.arrays import first_row_per_id
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -64,6 +64,6 @@ def join_on_hot_key(
 def _thinned_in_tasks(stream: DataFrame, id_column: str) -> DataFrame:
     """Drop neighbouring copies, since streaming deduplication shuffles every row it is given."""
     id_first = sorted(stream.columns, key=lambda name: name != id_column)
-    plain = by_position(stream, *id_first)
+    plain = select_for_arrow(stream, *id_first)
     thinned = plain.mapInArrow(first_row_per_id, plain.schema).toDF(*id_first)
     return thinned.select(*map(quoted, stream.columns))

@@ -34,11 +34,16 @@ def is_usable(spec: TableSpec) -> Column:
 def usable_rows(raw: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Id, label, the ``keep`` columns and the features as doubles, with copies still present."""
     require_columns(raw, [spec.id_column, spec.label_column, *spec.features, *keep])
+    stored = dict(raw.dtypes)
+
+    def typed(name: str, kind: str) -> str:
+        return quoted(name) if stored[name] == kind else f"{kind}({quoted(name)}) AS {quoted(name)}"
+
     return raw.where(is_usable(spec)).selectExpr(
         quoted(spec.id_column),
-        f"int({quoted(spec.label_column)}) AS {quoted(spec.label_column)}",
+        typed(spec.label_column, "int"),
         *map(quoted, keep),
-        *[f"double({name}) AS {name}" for name in map(quoted, spec.features)],
+        *[typed(name, "double") for name in spec.features],
     )
 
 

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytoscore.functions.features import by_position
+from cytoscore.functions.features import select_for_arrow
 from cytoscore.kernels import blocks
 from cytoscore.kernels.newton import NewtonSearch
 from cytoscore.models.linear import LinearModel
@@ -127,14 +127,14 @@ def logistic_trainer(
     ``part_column`` holds a few non-null values, such as folds, among which candidates choose.
     """
     spec.require_two_classes()
-    part = F.lit(0) if part_column is None else F.col(part_column)
+    rows = rows.withColumn("_part", F.lit(0) if part_column is None else F.col(part_column))
     columns = [*spec.features, spec.label_column]
-    moments = moments_by_part(rows, columns, part)
+    moments = moments_by_part(rows, columns, F.col("_part"))
     n_tasks = max(
         rows.sparkSession.sparkContext.defaultParallelism,
         math.ceil(sum(one.n for one in moments.values()) / ROWS_PER_TASK),
     )
-    numbers = by_position(rows, part, *columns).coalesce(n_tasks)
+    numbers = select_for_arrow(rows, "_part", *columns).coalesce(n_tasks)
     _, part_type = numbers.dtypes[0]
     packed = numbers.mapInArrow(blocks.pack, f"part {part_type}, n_rows bigint, block binary")
     with cached(packed):

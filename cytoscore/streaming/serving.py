@@ -35,11 +35,12 @@ def score_request_stream(
     model = load_scoring_model(spark, model_path)
     arriving = stream_table(spark, source, SCORE_REQUESTS, pace.files_per_batch)
     checked = records.from_lists(arriving, "measurements", MEASUREMENTS)
+    new_requests = drop_copies(checked.select("request_id", "fault", *MEASUREMENTS), "request_id")
 
     def score(requests: DataFrame) -> DataFrame:
         return _verdicts(model.score(requests), "request_id")
 
-    return _serve(checked, "request_id", MEASUREMENTS, score, out_dir, pace)
+    return _serve(new_requests, "request_id", MEASUREMENTS, score, out_dir, pace)
 
 
 def serve_form_entries(
@@ -60,13 +61,14 @@ def serve_form_entries(
     bundle = _pinned_bundle(spark, table, model_dir, out_dir, settings)
     features = bundle.model.features
     arriving = stream_table(spark, source, FORM_ENTRIES, pace.files_per_batch)
+    new_entries = drop_copies(arriving.select("entry_id", *features), "entry_id")
     status = F.when(any_out_of_range(bundle.card.ranges, features), "out_of_range").otherwise("ok")
 
     def score(entries: DataFrame) -> DataFrame:
         scored = bundle.model.score(entries.withColumn("status", status))
         return _verdicts(scored, "entry_id", "status")
 
-    checked = records.from_fields(arriving, features)
+    checked = records.from_fields(new_entries, features)
     return _serve(checked, "entry_id", features, score, out_dir, pace)
 
 
@@ -116,8 +118,7 @@ def _serve(
             append_batch(score(records.accepted(rows)), out_dir, SCORES, batch_id)
             append_batch(records.rejected(rows, id_column, features), out_dir, QUARANTINE, batch_id)
 
-    new_records = drop_copies(checked.select(id_column, "fault", *features), id_column)
-    return start_stream(new_records, write_batch, out_dir, "append", pace)
+    return start_stream(checked, write_batch, out_dir, "append", pace)
 
 
 def _verdicts(scored: DataFrame, *keep: str) -> DataFrame:

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from cytoscore.operators.distributions import feature_correlations
+from cytoscore.operators.labeled import labeled_table
 from cytoscore.queries import evaluation, profile, scoring, tables
 from cytoscore.queries.inputs import Inputs
+from cytoscore.sources.workspace import checkpointed
+from cytoscore.spec import BIOPSY_SPEC
 
 
 @pytest.fixture
@@ -53,3 +57,10 @@ def test_top_rows_need_no_full_sort(spark, small_dir, final_plan, query):
 
 def test_histograms_scan_the_table_once(spark, small_dir, final_plan):
     assert final_plan(profile.class_histograms(spark, small_dir)).count("FileScan") == 1
+
+
+def test_a_condition_on_all_features_does_not_swamp_the_optimizer(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    flagged = inputs.linear_model.score(inputs.samples()).where("margin <= 0")
+    correlations = feature_correlations(labeled_table(flagged, BIOPSY_SPEC), BIOPSY_SPEC)
+    assert correlations.first().n == checkpointed(flagged).count()
