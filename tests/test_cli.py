@@ -3,7 +3,6 @@ import pytest
 
 from cytoscore import cli
 from cytoscore.models.bundles import load_bundle
-from cytoscore.queries.catalog import all_queries
 from cytoscore.streaming.monitors import profile_table
 
 
@@ -14,10 +13,6 @@ def test_every_command_explains_itself(command, capsys):
     assert f"usage: cytoscore {command}" in capsys.readouterr().out
 
 
-def test_every_query_is_documented():
-    assert all(query.__doc__ for query in all_queries().values())
-
-
 def test_train_then_predict(spark, small_dir, tmp_path, capsys):
     table, model, out = f"{small_dir}/biopsies.parquet", f"{tmp_path}/model", f"{tmp_path}/out"
     with pytest.raises(SystemExit, match="1"):

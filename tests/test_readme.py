@@ -3,8 +3,10 @@ import shlex
 from pathlib import Path
 
 from cytoscore import cli
+from cytoscore.queries.catalog import all_queries
 
-README = Path(__file__).resolve().parent.parent.joinpath("README.md").read_text()
+ROOT = Path(__file__).resolve().parent.parent
+README = (ROOT / "README.md").read_text()
 
 
 def test_the_python_example_runs(spark, tmp_path, capsys):
@@ -20,3 +22,8 @@ def test_the_shown_commands_parse_and_every_job_is_listed():
     for arguments in re.findall(r"^python -m cytoscore (.*)$", README, re.MULTILINE):
         cli.build_parser().parse_args(shlex.split(arguments))
     assert all(f"`{command}`" in README for command in cli.JOBS)
+
+
+def test_the_list_of_queries_is_current():
+    listed = re.findall(r"^\| `(\w+)` \| (.*) \|$", (ROOT / "QUERIES.md").read_text(), re.MULTILINE)
+    assert listed == [(name, query.__doc__) for name, query in all_queries().items()]
