@@ -18,11 +18,11 @@ from cytoscore.models.pipeline import (
 from cytoscore.operators.splitting import Split
 from cytoscore.sources.workspace import cached
 
-# Partition counts are multiples of these. Trees do much work per row, gradients little.
-TREE_PARTITIONS = 8
-GRADIENT_PARTITIONS = 4
 ROWS_PER_PARTITION = 250_000
 
+# The number of partitions is a multiple of this, whatever the size of the cluster.
+PARTITION_STEP = 8
+
 # Every partition sends statistics for every tree node, so beyond this they grow larger instead.
 MAX_PARTITIONS = 32_768
 
@@ -80,8 +80,7 @@ def scaled_pipeline(split: Split) -> PipelineClassifier:
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    train = split.train.coalesce(_partitions(split, GRADIENT_PARTITIONS))
-    return _fit(split, train, [scaler, logistic])
+    return _fit(split, split.train.coalesce(_partitions(split)), [scaler, logistic])
 
 
 def _columns(split: Split, features: str = FEATURE_VECTOR) -> dict[str, str]:
@@ -94,9 +93,9 @@ def _columns(split: Split, features: str = FEATURE_VECTOR) -> dict[str, str]:
     }
 
 
-def _partitions(split: Split, multiple: int) -> int:
-    needed = multiple * math.ceil(split.n_train / (multiple * ROWS_PER_PARTITION))
-    return min(max(needed, multiple), MAX_PARTITIONS)
+def _partitions(split: Split) -> int:
+    steps = math.ceil(split.n_train / (PARTITION_STEP * ROWS_PER_PARTITION))
+    return min(max(steps, 1) * PARTITION_STEP, MAX_PARTITIONS)
 
 
 def _in_fixed_layout(split: Split) -> DataFrame:
@@ -106,8 +105,7 @@ def _in_fixed_layout(split: Split) -> DataFrame:
     lie in the same partitions in the same order, also when a lost partition is rebuilt.
     """
     key = split.spec.id_column
-    spread = split.train.repartition(_partitions(split, TREE_PARTITIONS), key)
-    return spread.sortWithinPartitions(key)
+    return split.train.repartition(_partitions(split), key).sortWithinPartitions(key)
 
 
 def _fit(split: Split, train: DataFrame, stages: list[Estimator]) -> PipelineClassifier:

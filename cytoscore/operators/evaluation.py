@@ -51,6 +51,28 @@ def compare_models(split: Split, models: Mapping[str, Classifier]) -> DataFrame:
     return overfit_check(score_with_each(split.rows, models), split.spec, ["model_kind"])
 
 
+def accuracy_by_familiarity(scored: DataFrame, spec: TableSpec, patient_column: str) -> DataFrame:
+    """Test accuracy for ``patients`` who are 'seen' in training, 'new', or 'unknown' by id.
+
+    A model that does better on the first kind owes part of its test score to recognising people.
+    """
+    test = F.col("is_test")
+    per_patient = scored.groupBy(patient_column).agg(
+        F.max(~test).alias("seen"),
+        F.count_if(test).alias("n_test"),
+        F.count_if(test & is_correct(spec)).alias("n_correct"),
+    )
+    kind = F.when(F.col(patient_column).isNull(), "unknown").when(F.col("seen"), "seen")
+    return (
+        per_patient.where("n_test > 0")
+        .groupBy(kind.otherwise("new").alias("patients"))
+        .agg(
+            F.sum("n_test").alias("n_test"),
+            (F.sum("n_correct") / F.sum("n_test")).alias("test_accuracy"),
+        )
+    )
+
+
 def is_missed(spec: TableSpec) -> Column:
     """The dangerous error: a truly critical row that is predicted as something else."""
     return is_critical(spec) & ~needs_review(spec.critical_label)

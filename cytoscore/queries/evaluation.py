@@ -152,19 +152,32 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confidence_calibration(Inputs(spark, data_dir).scored_samples(), BIOPSY_SPEC)
 
 
-CONFIDENCE_CALIBRATION_SQL = f"""
-    WITH {_LINEAR},
+def _calibration_sql(model: str) -> str:
+    return f"""
+    WITH RECURSIVE {_BOTH_MODELS},
     bands AS (
         SELECT predicted, unnest(range(10))::INT AS band
         FROM (SELECT unnest(['malignant', 'benign']) AS predicted))
     SELECT predicted, band, count(confidence) AS n, avg(confidence) AS mean_confidence,
         avg((predicted = class_name)::INT) AS accuracy
     FROM bands
-    LEFT JOIN (SELECT *, least(9, floor((confidence - 0.5) * 20))::INT AS band FROM linear)
+    LEFT JOIN (SELECT *, least(9, floor((confidence - 0.5) * 20))::INT AS band FROM {model})
         USING (predicted, band)
     GROUP BY predicted, band"""
 
 
+CONFIDENCE_CALIBRATION_SQL = _calibration_sql("linear")
+
+
+def form_confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same check for the saved forest, whose confidence the scoring form shows."""
+    inputs = Inputs(spark, data_dir)
+    return evaluation.confidence_calibration(inputs.forest.score(inputs.samples()), BIOPSY_SPEC)
+
+
+FORM_CONFIDENCE_CALIBRATION_SQL = _calibration_sql("forest")
+
+
 def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% resampling intervals around the linear model's accuracy and recalls."""
     return evaluation.metric_intervals(Inputs(spark, data_dir).scored_samples(), BIOPSY_SPEC)

@@ -84,6 +84,13 @@ def overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:
         return checkpointed(evaluation.overfit_check(scored, BIOPSY_SPEC))
 
 
+def new_patient_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the logistic model does as well on new patients as on those seen in training."""
+    with held_out(Inputs(spark, data_dir).samples("patient_id"), BIOPSY_SPEC) as split:
+        scored = _logistic_model(split).score(split.rows)
+        return checkpointed(evaluation.accuracy_by_familiarity(scored, BIOPSY_SPEC, "patient_id"))
+
+
 def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thresholds that catch 90, 95 and 99% of malignant training samples, and their test cost."""
     with held_out(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as split:
