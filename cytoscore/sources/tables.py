@@ -18,6 +18,9 @@ from cytoscore.sources import files
 from cytoscore.sources.schemas import TableSchema
 from cytoscore.sources.workspace import side_by_side
 
+# By default a stream skips files that are a week older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, schema: TableSchema) -> str:
     """Where a table lies in a folder that holds one ``<name>.parquet`` per table."""
@@ -48,7 +51,9 @@ def stream_table(
         raise FileNotFoundError(f"no {schema.name} folder at {path}")
     with suppress(FileNotFoundError):  # The folder may still be empty.
         _check_stored_columns(spark, path, schema)
-    reader = spark.readStream.schema(schema.ddl).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema.ddl).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE
+    )
     if files.is_file(spark, path):
         # The file source takes folders and patterns only, so a file is named by a pattern.
         path = re.sub(r"([^/]+)$", r"{\1}", str(path))

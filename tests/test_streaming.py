@@ -1,5 +1,6 @@
 """Streams reach the batch result through shuffled deliveries, a crash and restarts."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -156,3 +157,14 @@ def test_a_source_may_be_empty_but_not_missing_or_of_another_kind(spark, table,
         start(table("form_entries"))
     (tmp_path / "incoming").mkdir()
     start(tmp_path / "incoming").awaitTermination()
+
+
+def test_a_file_that_was_written_long_ago_is_still_read(spark, rough_dir, table, out, tmp_path):
+    source = tmp_path / "incoming"
+    for number, part in enumerate(cut(pq.read_table(table("score_requests")), 2)):
+        deliver(part, source, number)
+        if number:
+            os.utime(source / f"part-{number}.parquet", (1e9, 1e9))
+        query = serving.score_request_stream(spark, str(source), table("saved_linear"), out)
+        query.awaitTermination()
+    assert served_ids(spark, out) == list(brute_force.read(rough_dir, "score_requests").request_id)
