@@ -1,4 +1,4 @@
-"""Arithmetic shared by the evaluation reports."""
+"""Arithmetic shared by the profiles and the evaluation reports."""
 
 from __future__ import annotations
 
@@ -23,6 +23,11 @@ def share(condition: Column) -> Column:
     return F.avg(condition.cast("double"))
 
 
+def zero_if_constant(deviation: Column, lowest: Column, highest: Column) -> Column:
+    """A deviation without the rounding noise that sums leave on equal values; null stays null."""
+    return deviation * (lowest < highest).cast("int")
+
+
 def sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 

@@ -84,7 +84,7 @@ def input_drift(records: DataFrame, samples: DataFrame, spec: TableSpec, period:
     ``shift`` is the move of the mean in baseline deviations, and ``n_outside`` counts values
     beyond the baseline's extremes.
     """
-    spread = F.when(F.col("lowest") < F.col("highest"), F.col("std_pop")).otherwise(1.0)
+    spread = F.when(F.col("std_pop") > 0, F.col("std_pop")).otherwise(1.0)
     baseline = feature_summary(samples, spec.features).select(
         "feature_no", "lowest", "highest", F.col("average").alias("center"), spread.alias("spread")
     )

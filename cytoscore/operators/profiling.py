@@ -18,6 +18,7 @@ from cytoscore.functions.features import (
     unpivoted,
 )
 from cytoscore.functions.formatting import display_name, round_half_even
+from cytoscore.functions.metrics import zero_if_constant
 from cytoscore.models.card import FeatureRange
 from cytoscore.operators.keys import drop_copies
 from cytoscore.operators.labeled import has_known_label, is_usable, rows_at
@@ -110,13 +111,14 @@ def feature_summary(rows: DataFrame, features: Sequence[str], by: Sequence[str]
     Works on batches and streams. Statistics that the caller does not select are not computed.
     """
     values = rows.select(*by, unpivoted(features))
+    lowest, highest = F.min("value"), F.max("value")
     summary = values.groupBy(*by, "feature_no").agg(
         F.count("*").alias("n"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
+        lowest.alias("lowest"),
+        highest.alias("highest"),
         F.avg("value").alias("average"),
-        F.stddev_samp("value").alias("std"),
-        F.stddev_pop("value").alias("std_pop"),
+        zero_if_constant(F.stddev_samp("value"), lowest, highest).alias("std"),
+        zero_if_constant(F.stddev_pop("value"), lowest, highest).alias("std_pop"),
     )
     return summary.select("*", feature_name(features))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cytoscore.functions.classes import is_critical
 from cytoscore.functions.features import feature_name, string_array, unpivoted
+from cytoscore.functions.metrics import zero_if_constant
 from cytoscore.operators.ordering import row_numbers
 from cytoscore.sources.workspace import cached
 from cytoscore.spec import DEFAULT_SETTINGS, Settings, TableSpec
@@ -157,7 +158,7 @@ def split_balance(folded: Split) -> DataFrame:
         "n": F.count("*"),
         f"n_{spec.critical_name}": F.count_if(is_critical(spec)),
         "average": F.avg("value"),
-        "std": F.stddev_pop("value"),
+        "std": zero_if_constant(F.stddev_pop("value"), F.min("value"), F.max("value")),
     }
     summary = (
         folded.rows.select(fold, spec.label_column, unpivoted(spec.features))

@@ -144,3 +144,11 @@ def test_quartiles_may_lie_between_distant_buckets(spark, values):
     rows, spec = toy_table(spark, [(0, x, 0.0) for x in values]), TOY_SPEC.with_features([X])
     quartiles = quantiles.describe_features(rows, spec).select("q1", "median", "q3")
     assert_same_rows(quartiles, [np.quantile(values, [0.25, 0.5, 0.75]).tolist()])
+
+
+def test_a_constant_has_a_deviation_of_exactly_zero(spark):
+    # Merging two parts of eleven rows computes 0.1 / 11 * 11, which is not 0.1.
+    rows = spark.range(22, numPartitions=2).select(F.lit(0.1).alias(X))
+    assert rows.agg(F.stddev(X)).first()[0] > 0
+    assert quantiles.describe_features(rows, TOY_SPEC.with_features([X])).first().std == 0
+    assert profiling.feature_summary(rows, [X]).select("std", "std_pop").first() == (0, 0)
