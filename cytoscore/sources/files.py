@@ -68,6 +68,23 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
         stream.close()
 
 
+class OwnFolder:
+    """A newly made folder with a random name: the only kind of path that the library removes.
+
+    If ``remove`` is never called, the folder goes when the session's JVM ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.path = join_path(parent, f"{purpose}-{uuid.uuid4().hex}")
+        self._file_system, self._resolved = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._resolved)
+        self._file_system.deleteOnExit(self._resolved)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._resolved, True)
+        self._file_system.cancelDeleteOnExit(self._resolved)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     resolved = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -7,12 +7,15 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cytoscore.sources.files import join_path
+from cytoscore.sources import files
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return files.join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -42,6 +45,36 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Scratch:
+    """Intermediate Parquet tables in a folder of their own under the shared folder.
+
+    Unlike a checkpoint, such a table is compressed, can be read by column and has a size that the
+    planner knows. The folder is removed at the end of a ``with`` block, or else with the session.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = files.OwnFolder(spark, shared_folder(spark), purpose)
+        self._numbers = count()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.remove()
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now, free the shuffle files that led to them, and read them back."""
+        path = files.join_path(self._folder.path, f"table-{next(self._numbers)}")
+        earlier = self._spark.conf.get(SHUFFLE_CLEANUP)
+        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            rows.write.parquet(path)
+        finally:
+            self._spark.conf.set(SHUFFLE_CLEANUP, earlier)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block that reads them repeatedly. Lost partitions are recomputed.
