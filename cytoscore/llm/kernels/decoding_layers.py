@@ -82,20 +82,23 @@ class Escaping(NamedTuple):
     unescape: Callable[[str], str]
 
 
-HEX_DIGIT = "[0-9A-Fa-f]"
-PERCENT = re.compile(rf"%{HEX_DIGIT}{{2}}")
+HEX = "[0-9A-Fa-f]"
+PERCENT = re.compile(rf"%{HEX}{{2}}")
 BACKSLASH = re.compile(
-    rf"""\\(?:u{HEX_DIGIT}{{4}}|U{HEX_DIGIT}{{8}}|u\{{{HEX_DIGIT}{{1,6}}\}}|x{HEX_DIGIT}{{2}}|["'/\\])"""
+    rf"""\\(?:u{HEX}{{4}}|U{HEX}{{8}}|u\{{{HEX}{{1,6}}\}}|x{HEX}{{2}}|["'/\\])"""
 )
-ENTITY = re.compile(rf"&(?:#[0-9]{{1,7}}|#[xX]{HEX_DIGIT}{{1,6}}|[a-z]{{2,8}});")
+ENTITY = re.compile(rf"&(?:#[0-9]{{1,7}}|#[xX]{HEX}{{1,6}}|[a-z]{{2,8}});")
 # Soft hyphens, zero-width characters and full-width forms of ASCII.
 LOOKALIKE = re.compile("[\u00ad\u200b-\u200f\u2060\ufeff\uff01-\uff5e]")
+# The same as the UTF-8 bytes that percent and backslash escapes leave.
+LOOKALIKE_BYTES = re.compile(r"\xc2\xad|[\xe2\xef][\x80-\xbf]{2}")
 ESCAPINGS = (
     Escaping("url", PERCENT, PERCENT, _from_percent),
     Escaping("form", PERCENT, re.compile(rf"{PERCENT.pattern}|\+"), _from_percent),
     Escaping("unicode", BACKSLASH, BACKSLASH, _from_backslash),
     Escaping("entity", ENTITY, ENTITY, html.unescape),
     Escaping("lookalike", LOOKALIKE, LOOKALIKE, _from_lookalike),
+    Escaping("utf8", LOOKALIKE_BYTES, LOOKALIKE_BYTES, lambda raw: raw.encode("latin-1").decode()),
 )
 
 
@@ -129,7 +132,8 @@ def find_secrets(text: str, rules: Sequence[Rule], max_decoded: int) -> list[Fin
     while waiting:
         layer = waiting.popleft()
         for kind, pattern, min_length in rules:
-            for start, end in (match.span(pattern.groups) for match in pattern.finditer(layer.text)):
+            for match in pattern.finditer(layer.text):
+                start, end = match.span(pattern.groups)
                 if end - start >= min_length:
                     finding = layer.finding(kind, start, end)
                     found.setdefault(finding[:3], finding)
@@ -149,24 +153,35 @@ def find_secrets(text: str, rules: Sequence[Rule], max_decoded: int) -> list[Fin
 
 def _unwrapped(layer: Layer, budget: int) -> Iterator[Layer]:
     for escaping in ESCAPINGS:
-        end = 0
-        while sign := escaping.sign.search(layer.text, end):
-            start = layer.text.rfind("\n", 0, sign.start()) + 1
-            end = layer.text.find("\n", sign.end()) % (len(layer.text) + 1)
-            if (line := _unescaped(layer, escaping, start, end)).text:
-                yield line
+        for start, end in _lines_with(escaping.sign, layer.text):
+            if (lines := _unescaped(layer, escaping, start, end)).text:
+                yield lines
     wrapped_to = 0
     for token in BASE64.finditer(layer.text):
         yield from _from_base64(layer, token)
-        if token.start() >= wrapped_to and (lines := WRAPPED_BASE64.match(layer.text, token.start())):
-            wrapped_to = lines.end()
-            yield from _from_base64(layer, lines)
+        start = token.start()
+        if start >= wrapped_to and (wrapped := WRAPPED_BASE64.match(layer.text, start)):
+            wrapped_to = wrapped.end()
+            yield from _from_base64(layer, wrapped)
     if layer.parent:
         yield from _inflated(layer, budget)
 
 
+def _lines_with(sign: re.Pattern, text: str) -> list[Span]:
+    """The runs of consecutive lines in which the pattern occurs."""
+    runs: list[Span] = []
+    end = 0
+    while found := sign.search(text, end):
+        start = text.rfind("\n", 0, found.start()) + 1
+        if runs and start == end + 1:
+            start, _ = runs.pop()
+        end = text.find("\n", found.end()) % (len(text) + 1)
+        runs.append((start, end))
+    return runs
+
+
 def _unescaped(layer: Layer, escaping: Escaping, start: int, end: int) -> Layer:
-    """One line with its escapes replaced. The rest of the line stays, as it may name the secret."""
+    """Some lines with their escapes replaced. The rest stays, as it may name the secret."""
     parts, length, position = [], 0, start
     # For each escape: where its replacement starts and ends, and where it did itself.
     edits = [(0, 0, start, start)]
@@ -181,8 +196,10 @@ def _unescaped(layer: Layer, escaping: Escaping, start: int, end: int) -> Layer:
         plain_at = old_end + at - new_end
         return (old_start, old_end) if at < new_end else (plain_at, plain_at + 1)
 
-    text = "".join(parts) + layer.text[position:end]
-    return Layer(text, escaping.name, layer, lambda low, high: (source(low)[0], source(high - 1)[1]))
+    def locate(low: int, high: int) -> Span:
+        return source(low)[0], source(high - 1)[1]
+
+    return Layer("".join(parts) + layer.text[position:end], escaping.name, layer, locate)
 
 
 def _from_base64(layer: Layer, token: re.Match) -> Iterator[Layer]:
@@ -218,7 +235,8 @@ def _inflated(layer: Layer, budget: int) -> Iterator[Layer]:
             except (OSError, zlib.error, lzma.LZMAError):
                 continue
             span = magic.start(), len(raw) - len(inflater.unused_data)
-            if text := content.decode("latin-1" if content.startswith(MAGIC) else "utf-8", "replace"):
+            charset = "latin-1" if content.startswith(MAGIC) else "utf-8"
+            if text := content.decode(charset, "replace"):
                 yield Layer(text, name, layer, lambda *_, span=span: span)
 
 
