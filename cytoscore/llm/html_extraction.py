@@ -6,6 +6,7 @@ Labeling Model" (WWW 2020).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from itertools import chain
@@ -24,6 +25,8 @@ from cytoscore.llm.page_labels import LabelledBlocks, LayoutMixer, labelled_by_l
 SAMPLE_PAGES = 200
 MAX_SAMPLE_BYTES = 2**18
 MIXED_PAGES = 2000
+# Sampled pages are repeated until training meets one of them for every so many mixed ones.
+MIXED_PER_REAL_PAGE = 4
 
 
 def train_block_labeller(
@@ -38,9 +41,10 @@ def train_block_labeller(
     ``mixed_pages`` other layouts (see ``page_labels``). An empty table leaves those layouts alone.
     """
     sample = sample_texts(pages, text_of(html_column), sample_pages, MAX_SAMPLE_BYTES)
-    examples = [labelled_by_landmarks(leaf_blocks(html)) for html in sample]
+    examples = list(filter(None, (labelled_by_landmarks(leaf_blocks(html)) for html in sample)))
     mixer = LayoutMixer([block.text for page in examples for block, main in page if main], SEED)
-    return fit_block_labeller(examples + [mixer.page() for _ in range(mixed_pages)])
+    repeats = math.ceil(mixed_pages / MIXED_PER_REAL_PAGE / max(len(examples), 1)) or 1
+    return fit_block_labeller(examples * repeats + [mixer.page() for _ in range(mixed_pages)])
 
 
 def fit_block_labeller(examples: Sequence[LabelledBlocks]) -> SequenceLabeller:

@@ -87,7 +87,7 @@ class SequenceLabeller:
         by_hidden, by_cells = errors @ self.readout.mT, np.zeros_like(cells)
         for now, before in reversed(_step_slices(steps)):
             by_cell = by_cells[:, now] + by_hidden[:, now] * through_output[:, now]
-            by_gates[:, now] *= np.concatenate([by_cell, by_cell, by_hidden[:, now], by_cell], axis=2)
+            by_gates[:, now] *= np.concatenate([by_cell, by_cell, by_hidden[:, now], by_cell], 2)
             if now.start:
                 by_cells[:, before] = by_cell * keep[:, now]
                 by_hidden[:, before] += by_gates[:, now] @ self.from_hidden.mT
@@ -108,19 +108,19 @@ class SequenceLabeller:
         features: SparseRows,
         offsets: np.ndarray,
         labels: np.ndarray,
-        steps: int = 400,
-        batch_size: int = 16,
-        penalty: float = 1e-4,
+        steps: int = 300,
+        batch_size: int = 48,
+        decay: float = 1e-3,
     ) -> None:
         """Train on random batches of sequences, of which none may be empty."""
-        optimiser, random = Adam(self.parameters, 0.02, steps), np.random.default_rng(SEED)
+        optimiser, random = Adam(self.parameters, 0.03, steps), np.random.default_rng(SEED)
         lengths = np.diff(offsets)
         for _ in range(steps):
             picked = random.integers(len(lengths), size=batch_size)
             rows = ranges(offsets[picked], lengths[picked])
-            gradients = self.gradients(features.take(rows), offsets_of(lengths[picked]), labels[rows])
-            gradients[0] += penalty * self.embedding
-            optimiser.step(gradients)
+            batch = features.take(rows), offsets_of(lengths[picked]), labels[rows]
+            optimiser.step(self.gradients(*batch))
+            self.embedding *= 1 - decay
 
 
 def _step_order(offsets: np.ndarray) -> tuple[np.ndarray, list[int]]:
@@ -129,7 +129,8 @@ def _step_order(offsets: np.ndarray) -> tuple[np.ndarray, list[int]]:
     rows = ranges(starts, ends - starts)
     step_of = rows - starts.repeat(ends - starts)
     both_ways = np.array([rows, ends.repeat(ends - starts) - 1 - step_of])
-    return both_ways[:, np.argsort(step_of, kind="stable")], offsets_of(np.bincount(step_of)).tolist()
+    order = both_ways[:, np.argsort(step_of, kind="stable")]
+    return order, offsets_of(np.bincount(step_of)).tolist()
 
 
 def _step_slices(steps: list[int]) -> list[tuple[slice, slice]]:

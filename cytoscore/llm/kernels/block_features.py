@@ -16,8 +16,10 @@ from cytoscore.llm.kernels.learning import SparseRows
 from cytoscore.llm.kernels.words import Words
 
 PATH_FEATURES = 2**13
-WORD_FEATURES = 2**11
+WORD_FEATURES = 2**13
 N_FEATURES = PATH_FEATURES + WORD_FEATURES
+# Added to a block's word count, so that the only word of a short block does not outweigh its path.
+SMOOTHING_WORDS = 5
 
 
 def block_features(blocks: Sequence[Block]) -> SparseRows:
@@ -37,7 +39,7 @@ def block_features(blocks: Sequence[Block]) -> SparseRows:
     columns[ranges(offsets[:-1], n_marks)] = list(chain.from_iterable(marks))
     word_entries = ranges(offsets[:-1] + n_marks, n_words)
     columns[word_entries] = PATH_FEATURES + word_hashes[distinct.indices.to_numpy()] % WORD_FEATURES
-    values[word_entries] = 1 / n_words.repeat(n_words)
+    values[word_entries] = 1 / (n_words + SMOOTHING_WORDS).repeat(n_words)
     return SparseRows(offsets, columns, values)
 
 

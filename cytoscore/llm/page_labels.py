@@ -35,7 +35,11 @@ FURNITURE = {
         0.0,
     ),
     "header": Region(
-        "header", "header masthead banner logo brand", "Welcome|Sign in|Log in or register", 0.4, 0.3
+        "header",
+        "header masthead banner logo brand",
+        "Welcome|Sign in|Log in or register",
+        0.4,
+        0.3,
     ),
     "footer": Region(
         "footer",
@@ -80,6 +84,9 @@ FURNITURE = {
         0.8,
     ),
 }
+BEFORE_ARTICLE = ("header", "menu", "notice", "advert", "sidebar")
+AFTER_ARTICLE = ("comments", "sidebar", "form", "advert", "notice")
+LISTS = ("menu", "sidebar", "comments")
 ARTICLE_NAMES = "article main content post entry story text body".split()
 NEUTRAL_NAMES = "wrapper container page row col inner box block item list content text body".split()
 ARTICLE_BLOCKS = ("p",) * 12 + (
@@ -99,6 +106,7 @@ ARTICLE_BLOCKS = ("p",) * 12 + (
 )
 FURNITURE_BLOCKS = ("", "", "div", "div p", "p", "p", "ul li", "ol li p", "h3", "article p")
 
+EDGE_BLOCKS = 16
 LANDMARKS = frozenset({"article", "main", ".main"})
 FURNITURE_MARKS = frozenset(
     mark
@@ -108,7 +116,12 @@ FURNITURE_MARKS = frozenset(
 
 
 def labelled_by_landmarks(blocks: Sequence[Block]) -> LabelledBlocks:
-    """Main text is what lies in a landmark and in no furniture. Empty if the page has none."""
+    """Main text is what lies in a landmark and in no furniture. Empty if the page has none.
+
+    The middle of a long page is left out of this training example, as it teaches nothing new.
+    """
+    if len(blocks) > 2 * EDGE_BLOCKS:
+        blocks = [*blocks[:EDGE_BLOCKS], *blocks[-EDGE_BLOCKS:]]
     labels = [bool(block.path & LANDMARKS) and not block.path & FURNITURE_MARKS for block in blocks]
     return list(zip(blocks, labels, strict=True)) if any(labels) else []
 
@@ -125,14 +138,15 @@ class LayoutMixer:
         frame = random.choice([(), (), ("div",), ("div", "main"), ("table", "tbody", "tr", "td")])
         path = frozenset([*random.choice([(), *[("html", "body")] * 5]), *frame, *self._filler()])
         is_plain = random.random() < 0.25
-        before = self._regions(path, is_plain, 0.5, "header", "menu", "notice", "advert", "sidebar")
-        after = self._regions(path, is_plain, 0.4, "comments", "sidebar", "form", "advert", "notice")
+        before = self._regions(path, is_plain, 0.5, *BEFORE_ARTICLE)
+        after = self._regions(path, is_plain, 0.4, *AFTER_ARTICLE)
         article = self._article(path, is_plain) if random.random() < 0.95 else []
         return before + article + after + self._regions(path, is_plain, 0.8, "footer")
 
     def _article(self, outer: frozenset[str], is_plain: bool) -> LabelledBlocks:
         random = self._random
-        named = ["div", *(f".{name}" for name in random.sample(ARTICLE_NAMES, random.randint(1, 2)))]
+        names = random.sample(ARTICLE_NAMES, random.randint(1, 2))
+        named = ["div", *(f".{name}" for name in names)]
         marks = random.choice([["article"], ["main"], ["article", *named], named, ["div"], []])
         path = outer.union(["div"] if is_plain else marks, self._filler())
         blocks = []
@@ -147,8 +161,9 @@ class LayoutMixer:
             if not is_plain and random.random() < 0.08:
                 text = random.choice(random.choice([*FURNITURE.values()]).phrases.split("|"))
             blocks.append((_block(text, path, tags, random.choice([0, 0, 0, 0, 0, 0.3])), True))
-            if not is_plain:
-                blocks += self._regions(path, False, 0.02, *sorted(FURNITURE.keys() - {"header"}))
+            if not is_plain and random.random() < 0.4:
+                kind = random.choice(sorted(FURNITURE.keys() - {"header"}))
+                blocks += [(block, False) for block in self._region(kind, path, False, most=1)]
         return blocks + ([] if is_plain else self._regions(path, False, 0.1, "comments", "footer"))
 
     def _regions(
@@ -156,9 +171,13 @@ class LayoutMixer:
     ) -> LabelledBlocks:
         chosen = [kind for kind in kinds if self._random.random() < chance]
         self._random.shuffle(chosen)
-        return [(block, False) for kind in chosen for block in self._region(kind, outer, is_plain)]
+        return [
+            (block, False)
+            for kind in chosen
+            for block in self._region(kind, outer, is_plain, 6 if kind in LISTS else 2)
+        ]
 
-    def _region(self, kind: str, outer: frozenset[str], is_plain: bool) -> list[Block]:
+    def _region(self, kind: str, outer: frozenset[str], is_plain: bool, most: int) -> list[Block]:
         random, region = self._random, FURNITURE[kind]
         name = f".{random.choice(region.names.split())}"
         choices = [["div", name], ["div", name], ["section", name], ["p", name]]
@@ -166,7 +185,7 @@ class LayoutMixer:
         tag, *names = ["div"] if is_plain else random.choice(choices)
         path, inner = outer.union(names, self._filler()), random.choice(FURNITURE_BLOCKS)
         blocks = []
-        for _ in range(random.randint(1, 7 if kind in ("menu", "sidebar", "comments") else 2)):
+        for _ in range(random.randint(1, most)):
             if is_link := random.random() < region.link_chance:
                 text = self._words(1, 2 if kind == "menu" else 8)
             elif not is_plain and random.random() < region.prose_chance:
@@ -189,7 +208,7 @@ class LayoutMixer:
         return " ".join(f"{self._random.getrandbits(20):x}" for _ in range(length)) + "."
 
     def _words(self, fewest: int, most: int) -> str:
-        words = self._paragraph().split()[: self._random.randint(fewest, most)]
+        words = self._paragraph().split(maxsplit=most)[: self._random.randint(fewest, most)]
         return " ".join(words) + "." * (bool(words) and self._random.random() < 0.25)
 
 
