@@ -16,7 +16,7 @@ from cytoscore.llm.kernels.words import Words
 UNKNOWN = "unknown"
 MAX_ORDER = 3
 HELD_OUT_SHARE = 0.2
-# A line that ends in a letter, a digit or a comma is taken to be wrapped, and its paragraph goes on.
+# A line that ends in a letter, a digit or a comma is taken to be wrapped: its paragraph goes on.
 PARAGRAPH = re.compile(r"[^\r\n]++(?:(?<=[\w,])\r?\n[^\r\n]++)*+")
 LETTERS = re.compile(r"[a-z]+")
 
@@ -41,7 +41,7 @@ class Templates:
 
 
 class NgramSpace:
-    """A feature for each run of up to three words in the given texts, and one that is always set."""
+    """A feature for each run of up to three words in the given texts, and one always set."""
 
     def __init__(self, texts: Sequence[str]) -> None:
         words = Words.of(pa.array(texts, pa.large_string()))

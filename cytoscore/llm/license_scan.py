@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from random import Random
@@ -23,7 +24,7 @@ from cytoscore.llm.license_notices import GRANTS, LEAD_INS, LOOKALIKES, TEMPLATE
 SAMPLE_ROWS = 500
 MAX_SAMPLE_BYTES = 2**15
 EXAMPLES_PER_FAMILY = 300
-# A sampled paragraph at least this similar to a wording may be a notice, so it is no example of none.
+# A sampled paragraph this similar to a wording may be a notice, and is no example of 'unknown'.
 SUSPECT_SIMILARITY = 0.5
 SCANNED = (
     "n_paragraphs int, notices array<struct<family: string, start: long, end: long, "
@@ -66,16 +67,16 @@ def scan_licenses(
 ) -> DataFrame:
     """Classify every paragraph, and compare the likely notices with their family's templates.
 
-    Adds ``n_paragraphs``, ``notices`` and ``licenses``, in place of columns of those names. A notice
+    Adds ``n_paragraphs``, ``notices`` and ``licenses``, replacing columns of those names. A notice
     has a family of at least ``min_probability``, its paragraph's span (code points, end exclusive)
     and its ``similarity``, the share of a template's word pairs that it holds. It is ``confirmed``
     from ``min_similarity`` on, and ``licenses`` lists the confirmed families in order, once each.
 
     A null or empty text has no paragraphs. Every row is judged alone and kept, without a shuffle.
     """
-    kernel = partial(classifier.scan, min_probability=min_probability, min_similarity=min_similarity)
+    limits = {"min_probability": min_probability, "min_similarity": min_similarity}
     families = F.filter("notices", lambda notice: notice["confirmed"])["family"]
-    scanned = annotate(docs, kernel, SCANNED, text_of(text_column))
+    scanned = annotate(docs, partial(classifier.scan, **limits), SCANNED, text_of(text_column))
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct(families)))
 
 
@@ -93,9 +94,10 @@ def _examples(
     for family, texts in templates.items():
         for _ in range(EXAMPLES_PER_FAMILY):
             words = random.choice(texts).replace(GRANTS[0], random.choice(GRANTS)).split()
-            if len(words) > 4 and random.random() < 0.3:
+            if len(words) > 8 and random.random() < 0.3:
                 del words[random.randrange(len(words))]
-            yield in_context(" ".join(words)), family
+            notice = re.sub(r"\b[1-4]\b", random.choice("1234"), " ".join(words))
+            yield in_context(notice), family
     for _ in range(4 * EXAMPLES_PER_FAMILY):
         yield in_context(random.choice([*LOOKALIKES, "", ""])), UNKNOWN
     yield from ((paragraph, UNKNOWN) for paragraph in prose)
