@@ -34,7 +34,8 @@ def train_language_model(
     rows = labelled.select(
         column(label_column).cast("string").alias("label"), text_of(text_column).alias("text")
     ).dropna()
-    counts = rows.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect()
+    n_texts = F.greatest(F.approx_count_distinct("text"), F.lit(1))
+    counts = rows.groupBy("label").agg(n_texts).limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"{label_column} holds more than {MAX_LANGUAGES} different languages")
     if not counts:
@@ -78,4 +79,5 @@ def _passages(sample: DataFrame) -> DataFrame:
         start = F.pmod(F.xxhash64("seed", F.lit(width)), choices).cast("int") + 1
         passage = F.array_join(F.slice("words", start, width), " ")
         passages.append(F.substring(passage, 1, MAX_PASSAGE_CHARS))
-    return split.select("label", F.explode(F.array(*passages)).alias("passage")).where("passage > ''")
+    labelled = split.select("label", F.explode(F.array(*passages)).alias("passage"))
+    return labelled.where(F.col("passage") != "")
