@@ -39,11 +39,12 @@ def find_segments(
     data: np.ndarray, offsets: np.ndarray, length: int, gram: int
 ) -> Iterator[Segments]:
     """The segments of all texts, a few texts at a time. They depend on their own text alone."""
-    hashing = PolynomialHash(WINDOWS_AT_ONCE + length)
+    block_size = WINDOWS_AT_ONCE + length - 1
+    hashing = PolynomialHash(block_size)
     for part in slices(np.diff(offsets), SLICE_SIZE):
         start, stop = offsets[part.start], offsets[part.stop]
         blocks = [
-            _runs(data[at : min(at + WINDOWS_AT_ONCE + length - 1, stop)], at, length, gram, hashing)
+            _runs(data[at : min(at + block_size, stop)], at, length, gram, hashing)
             for at in range(start, stop - length + 1, WINDOWS_AT_ONCE)
         ]
         if not blocks:

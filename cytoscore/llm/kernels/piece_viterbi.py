@@ -137,7 +137,7 @@ class MergeRule:
                 at_right += 1
 
     def _history(self, piece: str) -> list[tuple[str, str, float]]:
-        """First part, last part and next priority at each step; empty if merging never gets there."""
+        """First part, last part and next priority at each step; empty if merges stop short."""
         parts, steps = list(piece), []
         while len(parts) > 1:
             priorities = [self._priorities.get(one + two, -inf) for one, two in pairwise(parts)]

@@ -131,7 +131,8 @@ def _is_unique(segments: pa.RecordBatch, length: int) -> np.ndarray:
     is_unique = np.zeros((len(segments), lead.max() + 1), bool)
     for before in range(lead.max() + 1):
         rows = np.flatnonzero((lead >= before) & (trail >= length - before))
-        same_end, same_start = _stretches(*forwards, length - before), _stretches(*backwards, before)
+        same_end = _stretches(*forwards, length - before)
+        same_start = _stretches(*backwards, before)
         _, content = np.unique(same_end[rows] << HALF | same_start[rows], return_inverse=True)
         is_unique[rows, lead[rows] - before] = np.bincount(content, copies[rows])[content] == 1
     return is_unique

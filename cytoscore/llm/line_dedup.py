@@ -49,14 +49,14 @@ def remove_repeated_chunks(
     judged = _with_chunks(texts.join(firsts, "key", "left"), window, radius).withColumn(
         "removed", F.expr("array_except(multi_line, coalesce(firsts, array()))")
     )
-    kept_text = f"array_join(transform(array_except({ALL_CHUNKS}, removed), no -> {CHUNK_TEXT}), '\\n')"
+    kept = f"transform(array_except({ALL_CHUNKS}, removed), no -> {CHUNK_TEXT})"
     result = f"""struct(
         size(lines) AS n_lines,
         size(cuts) - 1 AS n_chunks,
         aggregate(removed, 0, (total, no) -> total + cuts[no + 1] - cuts[no]) AS n_removed_lines,
         transform(removed, no -> struct(cuts[no] AS first_line, cuts[no + 1] AS end_line))
             AS removed_chunks,
-        if(size(removed) = 0, text, {kept_text}) AS clean_text)"""
+        if(size(removed) = 0, text, array_join({kept}, '\\n')) AS clean_text)"""
     return unpacked(with_fields(judged, F.expr(result), RESULTS), docs, text_column, RESULTS)
 
 

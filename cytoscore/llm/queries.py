@@ -70,7 +70,8 @@ windows AS (
     SELECT is_item, id, place, width, array_to_string(run[:width], ' ') AS phrase
     FROM ahead JOIN widths ON width <= len(run) AND (NOT is_item OR width = least(13, n))),
 hit_words AS (
-    SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.place, doc.place + doc.width)) AS hit
+    SELECT doc.id, item.id::VARCHAR AS item_id,
+           unnest(range(doc.place, doc.place + doc.width)) AS hit
     FROM windows doc JOIN windows item USING (phrase) WHERE item.is_item AND NOT doc.is_item),
 hits AS (
     SELECT id, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id))) AS items
@@ -118,7 +119,8 @@ covered AS (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS removed
     FROM judged),
 runs AS (
-    SELECT *, removed AND NOT lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens
+    SELECT *, removed AND NOT lag(removed, 1, false) OVER (
+        PARTITION BY doc_id ORDER BY place) AS opens
     FROM covered)
 SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (removed) AS n_removed,
        count(*) FILTER (opens) AS n_spans,
@@ -192,4 +194,4 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without menus, adverts, comments and the like."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
     extracted = extract_main_text(pages, train_block_labeller(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")

@@ -29,7 +29,7 @@ from cytoscore.sources.workspace import Scratch
 
 MAX_GROUP = 512
 RESULTS = ("n_bytes", "n_removed", "removed_spans", "kept_bytes", "clean_text")
-CUT = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, rest binary"
+CUT = "n_bytes long, n_removed long, removed_spans array<struct<start long, end long>>, rest binary"
 PLACE = ("id", "text_hash", "windows")
 
 
@@ -61,8 +61,8 @@ def remove_repeated_substrings(
     sources = texts.select("key.id", "key.text_hash", as_bytes.alias("bytes"))
     settled = kept.write(_by_document(_lone_anchors(sources, length, grams[0]), "settled"))
     with Scratch(spark, "suffix-sort") as scratch:
-        unsettled = _unsettled(texts.join(settled, "key", "left").withColumn("bytes", as_bytes), length)
-        segments = _grouped_segments(unsettled, length, grams, max_group, scratch)
+        joined = texts.join(settled, "key", "left").withColumn("bytes", as_bytes)
+        segments = _grouped_segments(_unsettled(joined, length), length, grams, max_group, scratch)
         unique = segments.mapInArrow(partial(unique_windows, length=length), _schema(segments))
         sorted_out = kept.write(_by_document(unique, "sorted_out"))
 
@@ -102,7 +102,8 @@ def _grouped_segments(
         segments = scratch.write(_counted(cut, "anchor", "lead", "bytes"))
         if gram == length:
             break
-        crowded = scratch.write(segments.groupBy("anchor").count().where(F.col("count") > max_group))
+        sizes = segments.groupBy("anchor").count()
+        crowded = scratch.write(sizes.where(F.col("count") > max_group))
         if crowded.isEmpty():
             break
         finished.append(segments.join(crowded, "anchor", "left_anti"))

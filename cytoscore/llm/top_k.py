@@ -72,10 +72,10 @@ def top_k(
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(
-        F.col("id").cast("long"), *[F.col(name).cast("array<long>") for name in ("terms", "weights")]
-    )
-    is_whole = "forall(zip_with(terms, weights, (term, weight) -> term ^ weight), x -> isnotnull(x))"
+    lists = [F.col(name).cast("array<long>") for name in ("terms", "weights")]
+    typed = vectors.select(F.col("id").cast("long"), *lists)
+    postings = F.arrays_zip("terms", "weights")
+    is_whole = F.forall(postings, lambda one: one.terms.isNotNull() & one.weights.isNotNull())
     copy_no = F.row_number().over(Window.partitionBy("id").orderBy("terms", "weights"))
     numbered = typed.dropna().where(is_whole).withColumn("copy_no", copy_no)
     return numbered.where("copy_no = 1").drop("copy_no")
