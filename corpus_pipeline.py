@@ -32,7 +32,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines that occur earlier, and drop documents of which nothing is then left."""
+    """Cut out runs of lines that occur earlier, and drop documents of which nothing is left."""
     cleaned = remove_repeated_chunks(_shielded(docs))
     has_content = (F.col("n_removed_lines") == 0) | F.col("clean_text").rlike(r"\S")
     return cleaned.where(has_content).select(*_restored(docs, "clean_text"))
