@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,23 +13,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cytoscore.sources.versions import Version, VersionedFolder
+from cytoscore.sources.workspace import cached
+
+# A reader may go on with what it has opened until so many further versions have been written.
+RETENTION = 16
+# A layer is merged into the newer ones unless it has more than this many times their rows.
+LAYER_RATIO = 2
+LOOKUP_RANGES = 32
+AGE = "_age"
 
 
 class SnapshotTable:
-    """A Parquet table that is replaced as a whole; for results of a small, fixed size."""
+    """A Parquet table that is replaced as a whole; for results of a small, fixed size.
+
+    The writer removes what it has itself written once none of the last ``retention`` versions needs
+    it. What an earlier run left behind stays.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, retention: int = RETENTION) -> None:
         self._spark = spark
         self._versions = VersionedFolder(spark, path)
+        self._recent: deque[Version] = deque(maxlen=max(retention, 1))
 
     def exists(self) -> bool:
         return self._versions.current() is not None
 
     def read(self) -> DataFrame:
-        return self._read(self._current())
+        (rows,) = self._read(self._current())
+        return rows
 
     def replace(self, rows: DataFrame) -> None:
-        self._publish(rows, complete=True)
+        self._publish(rows, size=0, older=[])
 
     def _current(self) -> Version:
         version = self._versions.current()
@@ -35,67 +51,87 @@ class SnapshotTable:
             raise FileNotFoundError(f"no table has been written to {self._versions.root}")
         return version
 
-    def _read(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.note["schema"])
-        return self._spark.read.schema(schema).parquet(version.path)
+    def _read(self, version: Version, n_layers: int | None = None) -> list[DataFrame]:
+        reader = self._spark.read.schema(StructType.fromJson(version.note["schema"]))
+        layers = _layers(version)[:n_layers]
+        return [reader.parquet(self._versions.path_of(number)) for number, _ in layers]
 
     def _publish(self, rows: DataFrame, **note: Any) -> None:
-        self._versions.publish(rows.write.parquet, {**note, "schema": rows.schema.jsonValue()})
+        note["schema"] = rows.schema.jsonValue()
+        self._recent.append(self._versions.publish(rows.write.parquet, note))
+        self._versions.remove_own_except({n for one in self._recent for n, _ in _layers(one)})
 
 
 class KeyedTable(SnapshotTable):
     """A Parquet table with one current row per key, where null is a key value like any other.
 
-    An upsert writes only the changed rows, so its cost does not grow with the table, and
-    repeating it changes nothing. Reading lays the changes over the last complete snapshot. After
-    ``max_changes`` upserts the next one writes a new complete snapshot.
+    It consists of layers, each over twice the size of the next newer one. An upsert adds its rows
+    as a layer and takes in only those that this rule requires. So a row is rewritten a logarithmic
+    number of times, and the whole table only once about as many rows have changed as it holds.
+
+    The newest row of a key holds, unless ``merge`` says how to fold a key's rows into one. It gets
+    them with the column ``AGE``, which is higher for older ones.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        retention: int = RETENTION,
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, retention)
         self._key = list(key)
-        self._max_changes = max_changes
+        self._merge = merge or self._newest
 
     def read(self) -> DataFrame:
-        layers = self._layers() or [self._current()]
-        return self._overlay([self._read(version) for version in layers])
+        return self._merged(self._read(self._current()))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows for the non-null keys in ``wanted``, whose first column is numeric.
+
+        Layers are sorted by key, so the ranges in which the wanted keys lie let the scans skip.
+        """
+        first = F.col(self._key[0])
+        low, high = wanted.select(F.min(first), F.max(first)).first()
+        cell = F.width_bucket(first, F.lit(low), F.lit(high), LOOKUP_RANGES)
+        ranges = wanted.groupBy(cell).agg(F.min(first), F.max(first)).collect()
+        is_near = reduce(or_, [first.between(*bounds) for _, *bounds in ranges], F.lit(False))
+        layers = self._read(self._current())
+        near = _aged([layer.where(is_near) for layer in layers])
+        return self._merge(near.join(wanted, self._key, "left_semi"))
 
     def progress(self) -> dict[str, Any]:
         """What the last upsert recorded together with its rows."""
         version = self._versions.current()
-        return {} if version is None else version.note.get("progress", {})
+        return {} if version is None else version.note["progress"]
 
     def upsert(self, rows: DataFrame, progress: dict[str, Any] | None = None) -> None:
-        """Insert or replace rows, which must have distinct keys, and record ``progress``."""
-        layers = self._layers()
-        complete = not layers or len(layers) > self._max_changes
-        if complete:
-            rows = self._overlay([rows, *map(self._read, layers)])
-        self._publish(rows, complete=complete, progress=progress or {})
-
-    def _layers(self) -> list[Version]:
-        """The changes since the last complete snapshot, newest first, and then that snapshot."""
-        layers = []
-        for version in self._versions.newest_first():
-            layers.append(version)
-            if version.note["complete"]:
-                break
-        return layers
-
-    def _overlay(self, newest_first: Sequence[DataFrame]) -> DataFrame:
-        *changes, snapshot = newest_first
-        if not changes:
-            return snapshot
-        aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes)]
-        by_age = Window.partitionBy(*self._key).orderBy("_age")
-        changed = (
-            reduce(DataFrame.unionByName, aged)
-            .withColumn("_place", F.row_number().over(by_age))
-            .where(F.col("_place") == 1)
-            .drop("_age", "_place")
-        )
-        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self._key]
-        unchanged = snapshot.alias("old").join(changed.alias("new"), same_key, "left_anti")
-        return changed.unionByName(unchanged)
+        """Merge in rows, which must have distinct keys, and record ``progress`` with them."""
+        current = self._versions.current()
+        older, n_taken = _layers(current) if current else [], 0
+        with cached(rows):
+            size = max(rows.count(), 1)
+            while older and older[0][1] <= LAYER_RATIO * size:
+                size, n_taken = size + older.pop(0)[1], n_taken + 1
+            layer = self._merged([rows, *(self._read(current, n_taken) if n_taken else [])])
+            in_order = layer.orderBy(*self._key)
+            self._publish(in_order, size=size, older=older, progress=progress or {})
+
+    def _merged(self, newest_first: Sequence[DataFrame]) -> DataFrame:
+        return newest_first[0] if len(newest_first) == 1 else self._merge(_aged(newest_first))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*self._key).orderBy(AGE))
+        return rows.withColumn("_place", place).where("_place = 1").drop(AGE, "_place")
+
+
+def _layers(version: Version) -> list[Sequence[int]]:
+    """The number of each layer of a version, newest first, and the rows that went into it."""
+    return [(version.number, version.note["size"]), *version.note["older"]]
+
+
+def _aged(newest_first: Sequence[DataFrame]) -> DataFrame:
+    aged = [rows.withColumn(AGE, F.lit(age)) for age, rows in enumerate(newest_first)]
+    return reduce(DataFrame.unionByName, aged)

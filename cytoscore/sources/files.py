@@ -69,14 +69,15 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
 
 
 class OwnFolder:
-    """A newly made folder with a random name: the only kind of path that the library removes.
+    """A folder that this run is about to make: the only kind of path that the library removes."""
 
-    If ``remove`` is never called, the folder goes when the session's JVM ends.
-    """
-
-    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
-        self.path = join_path(parent, f"{purpose}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
+        self.path = join_path(parent, name)
         self._file_system, self._resolved = _resolve(spark, self.path)
+        if self._file_system.exists(self._resolved):
+            raise FileExistsError(f"{self.path} was made by someone else")
+
+    def remove_with_session(self) -> None:
         self._file_system.mkdirs(self._resolved)
         self._file_system.deleteOnExit(self._resolved)
 

@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 
 from cytoscore.functions.features import require_columns
 from cytoscore.sources import files
-from cytoscore.sources.schemas import TableSchema
+from cytoscore.sources.schemas import BIOPSIES, TableSchema
 from cytoscore.sources.workspace import side_by_side
+from cytoscore.spec import BIOPSY_SPEC, TableSpec
 
 # By default a stream skips files that are a week older than the newest one it has seen.
 MAX_FILE_AGE = "36500d"
@@ -27,10 +28,22 @@ def table_path(data_dir: str, schema: TableSchema) -> str:
     return files.join_path(data_dir, f"{schema.name}.parquet")
 
 
-def read_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: TableSchema, more_paths: Sequence[str] = ()
+) -> DataFrame:
     """Read Parquet under a declared schema."""
     _check_stored_columns(spark, path, schema)
-    return spark.read.schema(schema.ddl).parquet(str(path))
+    return spark.read.schema(schema.ddl).parquet(str(path), *more_paths)
+
+
+def read_labeled(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Read the biopsies under their declared schema, and any other labelled table as stored."""
+    if spec == BIOPSY_SPEC:
+        return read_table(spark, path, BIOPSIES)
+    rows = read_as_stored(spark, path, "labelled")
+    needed = [spec.id_column, spec.label_column, *spec.features]
+    require_columns(rows, needed, f"the labelled table at {path}")
+    return rows
 
 
 def read_as_stored(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Any
 
@@ -24,44 +24,47 @@ class Version:
 class VersionedFolder:
     """Numbered subfolders with one writer. A subfolder counts once its note has been written.
 
-    Nothing is overwritten or removed, so a stop at any point leaves the earlier version usable
-    and readers are never disturbed.
+    Nothing is overwritten, so a stop at any point leaves the earlier version usable.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root)
-        self._seen: list[int] = []
+        self._own: dict[int, files.OwnFolder] = {}
 
     def publish(self, write: Callable[[str], object], note: dict[str, Any]) -> Version:
         """Let ``write`` fill a new subfolder, then make it the current version."""
-        number = max(self._numbers(), default=0) + 1
-        path = self._path(number)
-        write(path)
-        files.write_note(self.spark, files.join_path(path, NOTE_FILE), note)
-        return Version(number, path, note)
+        number = self._highest_begun() + 1
+        folder = self._own[number] = files.OwnFolder(self.spark, self.root, _name(number))
+        write(folder.path)
+        files.write_note(self.spark, files.join_path(folder.path, NOTE_FILE), note)
+        return Version(number, folder.path, note)
 
     def get(self, number: int) -> Version | None:
         """The version of that number, if it is complete."""
-        path = self._path(number)
+        path = self.path_of(number)
         note = files.read_note(self.spark, files.join_path(path, NOTE_FILE))
         return None if note is None else Version(number, path, note)
 
-    def newest_first(self) -> Iterator[Version]:
-        """The complete versions. Notes are read only as far as the caller iterates."""
-        return filter(None, map(self.get, reversed(self._numbers())))
-
     def current(self) -> Version | None:
-        return next(self.newest_first(), None)
-
-    def _numbers(self) -> list[int]:
-        """All begun versions, ascending. Listed once, so a long history slows no later call."""
-        if not self._seen:
-            names = files.list_names(self.spark, self.root)
-            self._seen = sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d+", name))
-        while self._seen and files.exists(self.spark, self._path(self._seen[-1] + 1)):
-            self._seen.append(self._seen[-1] + 1)
-        return self._seen
-
-    def _path(self, number: int) -> str:
-        return files.join_path(self.root, f"v{number:06d}")
+        """The newest complete version."""
+        return next(filter(None, map(self.get, range(self._highest_begun(), 0, -1))), None)
+
+    def path_of(self, number: int) -> str:
+        return files.join_path(self.root, _name(number))
+
+    def remove_own_except(self, needed: Collection[int]) -> None:
+        """Remove the versions that this very object has published, but for the needed ones."""
+        for number in self._own.keys() - needed:
+            self._own.pop(number).remove()
+
+    def _highest_begun(self) -> int:
+        """The writer knows it. A reader lists the folder, which the writer may have changed."""
+        if self._own:
+            return max(self._own)
+        names = files.list_names(self.spark, self.root)
+        return max((int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)), default=0)
+
+
+def _name(number: int) -> str:
+    return f"v{number:06d}"

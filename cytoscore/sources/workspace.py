@@ -54,7 +54,8 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark = spark
-        self._folder = files.OwnFolder(spark, shared_folder(spark), purpose)
+        self._folder = files.OwnFolder(spark, shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+        self._folder.remove_with_session()
         self._numbers = count()
 
     def __enter__(self) -> Scratch:
@@ -66,15 +67,30 @@ class Scratch:
     def write(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now, free the shuffle files that led to them, and read them back."""
         path = files.join_path(self._folder.path, f"table-{next(self._numbers)}")
-        earlier = self._spark.conf.get(SHUFFLE_CLEANUP)
-        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
-        try:
+        with session_setting(self._spark, SHUFFLE_CLEANUP, "true"):
             rows.write.parquet(path)
-        finally:
-            self._spark.conf.set(SHUFFLE_CLEANUP, earlier)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, for a result that grows with its input. It goes with the session."""
+    return Scratch(rows.sparkSession, "result").write(rows)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a setting of the session for the length of the block."""
+    earlier = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block that reads them repeatedly. Lost partitions are recomputed.

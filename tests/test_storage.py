@@ -1,8 +1,10 @@
 """Bundles, continuously updated tables and the shared folder."""
 
 from dataclasses import replace
+from pathlib import Path
 from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 
 from cytoscore.models.bundles import Bundle, load_bundle, load_or_train, save_bundle
@@ -69,7 +71,7 @@ def test_a_linear_model_table_must_hold_the_wanted_features(spark, tmp_path):
 
 
 def test_upserts_keep_one_row_per_key_across_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path, ["lab", "day"], max_changes=2), {}
+    table, expected = KeyedTable(spark, tmp_path, ["lab", "day"]), {}
     for step in range(5):
         changes = {(None, 1): step, (step, None): step, (step % 2, 2): step}
         rows = [(*key, n) for key, n in changes.items()]
@@ -79,6 +81,36 @@ def test_upserts_keep_one_row_per_key_across_snapshots(spark, tmp_path):
     assert table.progress() == {"step": 4}
 
 
+def test_a_small_upsert_neither_rewrites_nor_scans_a_large_table(spark, tmp_path, final_plan):
+    table = KeyedTable(spark, tmp_path, ["id"], retention=2)
+    table.upsert(spark.range(5000).selectExpr("id", "0 AS n"))
+    for step in range(1, 9):
+        table.upsert(literal_table(spark, [(step % 3, step)], "id long, n int"))
+        versions = sorted(tmp_path.iterdir())
+        assert len(pd.read_parquet(versions[-1])) <= 3
+        assert len(versions) <= 5
+    found = table.lookup(literal_table(spark, [(2,), (4000,), (7000,)], "id long"))
+    assert_same_rows(found, [(2, 8), (4000, 0)])
+    assert "PushedFilters: [Or(" in final_plan(found)
+    assert table.lookup(spark.range(0)).isEmpty()
+    assert table.read().count() == 5000
+
+
+def test_a_writer_removes_only_what_it_has_written_itself(spark, tmp_path):
+    SnapshotTable(spark, tmp_path).replace(spark.range(1))
+    later = SnapshotTable(spark, tmp_path, retention=1)
+    for size in (2, 3):
+        later.replace(spark.range(size))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["v000001", "v000003"]
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    with workspace.Scratch(spark, "trial") as scratch:
+        path = Path(scratch.write(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+        assert path.exists()
+    assert not path.parent.parent.exists() and path.parent.parent.parent.exists()
+
+
 def test_a_snapshot_stays_readable_when_its_replacement_stops(spark, tmp_path):
     table = SnapshotTable(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
