@@ -48,9 +48,12 @@ class ForestLookup:
             for part in (table == number for number in range(table[-1] + 1))
         ]
 
+    def total_share(self, records: np.ndarray) -> np.ndarray:
+        """Per record, the summed shares of the leaves it reaches."""
+        return sum(table.total_share(records) for table in self._tables)
+
     def mean_share(self, records: np.ndarray) -> np.ndarray:
-        """Per record, the mean share of the leaves it reaches."""
-        return sum(table.total_share(records) for table in self._tables) / self._n_trees
+        return self.total_share(records) / self._n_trees
 
     def greedy_flip(
         self, records: np.ndarray, start: np.ndarray, typical: Sequence[float]

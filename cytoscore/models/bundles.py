@@ -9,21 +9,34 @@ from pyspark.sql import SparkSession
 
 from cytoscore.models.card import FeatureRange, ModelCard
 from cytoscore.models.linear import LinearModel
+from cytoscore.models.node_forest import NodeForest
 from cytoscore.models.pipeline import PipelineClassifier
 from cytoscore.sources.files import join_path
 from cytoscore.sources.versions import Version, VersionedFolder
+from cytoscore.spec import TableSpec
+
+SavableModel = LinearModel | NodeForest | PipelineClassifier
 
 MODEL_FOLDER = "model"
-MODEL_TYPES = {"linear": LinearModel, "pipeline": PipelineClassifier}
+MODEL_TYPES = {"linear": LinearModel, "nodes": NodeForest, "pipeline": PipelineClassifier}
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """A model, which knows its feature order and class names, and optionally its card."""
+    """A model, which knows its feature order and class names, and optionally its card.
+
+    ``critical_label`` is the class that is flagged for follow-up.
+    """
 
-    model: LinearModel | PipelineClassifier
+    model: SavableModel
     card: ModelCard | None = None
     version: int | None = None
+    critical_label: int = 0
+
+    def spec(self, id_column: str, label_column: str) -> TableSpec:
+        """A table with these two columns, as the model sees it."""
+        names = self.model.features, self.model.class_names
+        return TableSpec(id_column, label_column, *names, self.critical_label)
 
 
 def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> Bundle:
@@ -33,6 +46,7 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> Bundle:
         "model_type": next(name for name, kind in MODEL_TYPES.items() if isinstance(model, kind)),
         "feature_names": model.features,
         "class_names": model.class_names,
+        "critical_label": bundle.critical_label,
         "card": bundle.card and asdict(bundle.card),
     }
     saved = VersionedFolder(spark, path).publish(
@@ -55,12 +69,16 @@ def load_bundle(spark: SparkSession, path: str, version: int | None = None) -> B
         tuple(saved.note["feature_names"]),
         tuple(saved.note["class_names"]),
     )
-    return Bundle(model, _card(saved.note), saved.number)
+    return Bundle(model, _card(saved.note), saved.number, saved.note.get("critical_label", 0))
 
 
-def load_card(spark: SparkSession, path: str) -> ModelCard | None:
-    """Read the current bundle's card without restoring its model."""
-    return _card(_saved_version(spark, path, None).note)
+def load_card(spark: SparkSession, path: str) -> ModelCard:
+    """Read the current bundle's card, with its ranges in model order, but not its model."""
+    note = _saved_version(spark, path, None).note
+    card, features = _card(note), note["feature_names"]
+    if card is None or not card.ranges.keys() & card.importances.keys() >= set(features):
+        raise ValueError(f"the bundle at {path} has no card with the figures of all its features")
+    return replace(card, ranges={name: card.ranges[name] for name in features})
 
 
 def load_or_train(

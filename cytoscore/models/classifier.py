@@ -20,7 +20,8 @@ class Classifier(Protocol):
 
         Adds ``p_<class>`` for every class, the likeliest class as the code ``prediction`` and
         the name ``predicted``, and its probability as ``confidence``. Ties go to the lower code.
-        Other columns pass through; a missing feature column is an error.
+        Other columns pass through; a missing feature column is an error. A record with a null or
+        non-finite value stops nothing, but its scores mean nothing either.
         """
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoscore.functions.features import quoted, require_columns
@@ -16,39 +17,47 @@ from cytoscore.kernels.trees import ForestLookup, Leaves
 from cytoscore.models.classifier import with_scores
 from cytoscore.sources.schemas import SAVED_FOREST
 from cytoscore.sources.tables import read_table
+from cytoscore.sources.workspace import stored
 
-# Every task gets all the leaves and builds up to 1 kB of lookup tables per node from them.
-MAX_NODES = 250_000
+# A task gets the leaves of one group of trees, and builds up to 1 kB of lookup tables per node.
+NODES_PER_GROUP = 250_000
 
 
 @dataclass(frozen=True)
 class NodeForest:
-    """The probability of class 0 is the mean share of the leaves reached, one per tree."""
+    """The probability of class 0 is the mean share of the leaves reached, one per tree.
+
+    Each of the ``groups`` fetches the leaves of some whole trees, of a bounded size together.
+    """
 
     features: tuple[str, ...]
     class_names: tuple[str, ...]
-    leaves: Leaves
+    nodes: DataFrame
+    n_trees: int
+    groups: Sequence[Callable[[], Leaves]]
+
+    @property
+    def leaves(self) -> Leaves:
+        """Those of all groups at once, for a search that needs the whole forest in each task."""
+        return Leaves(*map(np.concatenate, zip(*(fetch() for fetch in self.groups), strict=True)))
 
     def score(self, records: DataFrame) -> DataFrame:
         """See ``Classifier.score``.
 
-        Thousands of nested CASE branches would be too much for code generation, and a join per
-        tree level would multiply the rows by the trees, so this works on Arrow batches instead.
+        Shares add up over trees, so a forest of any size is scored a group at a time, with the sums
+        so far stored in between. A stream cannot be stored, so its tasks hold all the groups.
         """
         require_columns(records, self.features, "the table to score")
-        leaves = self.leaves
-
-        @F.arrow_udf("double")
-        def mean_leaf_share(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            forest = ForestLookup(leaves)
-            for batch in batches:
-                yield pa.array(forest.mean_share(to_matrix(batch.flatten())))
+        for number, fetch in enumerate(self.groups):
+            if number and not records.isStreaming:
+                records = stored(records)
+            part = self._total_share(fetch())
+            records = records.withColumn("_share", part + F.col("_share") if number else part)
+        mean = F.col("_share") / self.n_trees
+        return with_scores(records, self.class_names, [mean, 1 - mean]).drop("_share")
 
-        # The mark keeps Spark from copying the call into a later filter and so running it twice.
-        share = mean_leaf_share.asNondeterministic()(F.struct(*map(quoted, self.features)))
-        probabilities = [F.col("_share"), 1 - F.col("_share")]
-        scored = with_scores(records.withColumn("_share", share), self.class_names, probabilities)
-        return scored.drop("_share")
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.nodes.write.parquet(path)
 
     @classmethod
     def from_table(
@@ -57,18 +66,27 @@ class NodeForest:
         """Read and check a table in the layout of ``SAVED_FOREST``.
 
         A record goes left if its value is at most the threshold. A negative ``feature_no`` marks
-        a leaf.
+        a leaf. A forest of several groups is read, and so checked, only as it is used.
         """
-        table = nodes.limit(MAX_NODES + 1).toArrow().sort_by("node_id")
-        if not 0 < table.num_rows <= MAX_NODES:
-            raise ValueError(f"a saved forest must have between 1 and {MAX_NODES} nodes")
-        column = {name: table[name].to_numpy() for name in SAVED_FOREST.required}
-        if column["feature_no"].max() >= len(features):
-            raise ValueError(f"the saved forest uses more than the {len(features)} given features")
-        trees_of_roots = np.sort(column["tree_no"][column["node_depth"] == 0])
-        if not np.array_equal(trees_of_roots, np.unique(column["tree_no"])):
-            raise ValueError("every tree of a saved forest must have exactly one root")
-        return cls(tuple(features), tuple(class_names), _leaves(column, len(features)))
+        names = tuple(features), tuple(class_names)
+        head = nodes.limit(NODES_PER_GROUP + 1).toArrow()
+        if head.num_rows <= NODES_PER_GROUP:
+            leaves = _checked_leaves(head, len(features))
+            return cls(*names, nodes, len(np.unique(leaves.tree)), [lambda: leaves])
+
+        sizes = sorted(nodes.groupBy("tree_no").count().collect())
+        bounds, filled = [], NODES_PER_GROUP
+        for tree, size in sizes:
+            if filled + size > NODES_PER_GROUP:
+                bounds.append([tree, tree])
+                filled = 0
+            bounds[-1][1], filled = tree, filled + size
+
+        def fetch(first: int, last: int) -> Leaves:
+            trees = nodes.where(F.col("tree_no").between(first, last))
+            return _checked_leaves(trees.toArrow(), len(features))
+
+        return cls(*names, nodes, len(sizes), [partial(fetch, *pair) for pair in bounds])
 
     @classmethod
     def load(
@@ -76,6 +94,35 @@ class NodeForest:
     ) -> NodeForest:
         return cls.from_table(read_table(spark, path, SAVED_FOREST), features, class_names)
 
+    def _total_share(self, leaves: Leaves) -> Column:
+        """The summed shares of the leaves that a record reaches in one group.
+
+        Thousands of nested CASE branches would be too much for code generation, and a join per
+        tree level would multiply the rows by the trees, so this works on Arrow batches instead.
+        """
+
+        @F.arrow_udf("double")
+        def total_leaf_share(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            forest = ForestLookup(leaves)
+            for batch in batches:
+                yield pa.array(forest.total_share(to_matrix(batch.flatten())))
+
+        # The mark keeps Spark from copying the call into a later filter and so running it twice.
+        return total_leaf_share.asNondeterministic()(F.struct(*map(quoted, self.features)))
+
+
+def _checked_leaves(nodes: pa.Table, n_features: int) -> Leaves:
+    if not nodes.num_rows:
+        raise ValueError("a saved forest must have at least one node")
+    in_order = nodes.sort_by("node_id")
+    column = {name: in_order[name].to_numpy() for name in SAVED_FOREST.required}
+    if column["feature_no"].max() >= n_features:
+        raise ValueError(f"the saved forest uses more than the {n_features} given features")
+    trees_of_roots = np.sort(column["tree_no"][column["node_depth"] == 0])
+    if not np.array_equal(trees_of_roots, np.unique(column["tree_no"])):
+        raise ValueError("every tree of a saved forest must have exactly one root")
+    return _leaves(column, n_features)
+
 
 def _leaves(column: Mapping[str, np.ndarray], n_features: int) -> Leaves:
     """Follow all paths a level at a time, narrowing each one's box by the tests it passes."""

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoscore.functions.features import feature_array, require_columns
+from cytoscore.functions.features import quoted, require_columns
 from cytoscore.models.classifier import with_scores
 
 # The pipeline reads the first of these columns and writes the second.
@@ -19,8 +19,9 @@ PROBABILITY_VECTOR = "_probabilities"
 
 
 def with_feature_vector(records: DataFrame, features: Sequence[str]) -> DataFrame:
-    vector = array_to_vector(feature_array(features).cast("array<double>"))
-    return records.withColumn(FEATURE_VECTOR, vector)
+    """A vector cannot hold null, so NaN stands in for it."""
+    values = ", ".join(f"coalesce(double({quoted(name)}), double('nan'))" for name in features)
+    return records.withColumn(FEATURE_VECTOR, array_to_vector(F.expr(f"array({values})")))
 
 
 @dataclass(frozen=True)

@@ -66,7 +66,7 @@ def test_the_threshold_goes_left_and_a_tie_is_malignant(spark):
 @pytest.mark.parametrize(
     "nodes, message",
     [
-        ([], "between 1 and"),
+        ([], "at least one node"),
         (STUMPS[1:], "exactly one root"),
         (STUMPS[:-1], "right_id that names no deeper node"),
         ([(1, 0, 0, 0, 1.0, 1, 1, 0.5)], "left_id that names no deeper node"),
@@ -78,10 +78,17 @@ def test_a_damaged_forest_is_refused(spark, nodes, message):
         forest_of(spark, nodes)
 
 
-def test_a_forest_is_not_shipped_beyond_its_size_limit(spark, monkeypatch):
-    monkeypatch.setattr(node_forest, "MAX_NODES", len(STUMPS) - 1)
-    with pytest.raises(ValueError, match="between 1 and 5 nodes"):
-        forest_of(spark, STUMPS)
+def test_a_large_forest_is_scored_in_groups_of_whole_trees(spark, monkeypatch):
+    monkeypatch.setattr(node_forest, "NODES_PER_GROUP", 40)
+    random = np.random.default_rng(8)
+    nodes = full_trees([3, 3, 0, 6, 4, 1], random)
+    forest, records = forest_of(spark, nodes), random.integers(-2, 42, (100, 2)) / 4
+    assert [len(set(fetch().tree)) for fetch in forest.groups] == [3, 1, 2]
+    walked = brute_force.WalkedForest(pd.DataFrame(nodes, columns=list(SAVED_FOREST.required)))
+    expected = [walked.p_malignant(record) for record in records]
+    scores = forest.score(toy_table(spark, [(0, *record) for record in records]))
+    assert_same_rows(scores.select("id", "p_malignant"), enumerate(expected))
+    assert trees.ForestLookup(forest.leaves).mean_share(records) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
