@@ -84,12 +84,15 @@ def _designs(
     problems: Mapping[int, Problem], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each block's design matrix and labels, for every problem still present that uses it."""
+    users = defaultdict(list)
+    for number, problem in problems.items():
+        for part in problem.parts:
+            users[part].append(number)
     for batch in batches:
         for part, n_rows, block in zip(*batch.columns, strict=True):
-            key = part.as_py()
             columns = np.frombuffer(block.as_buffer()).reshape(-1, n_rows.as_py())
-            for number, problem in list(problems.items()):
-                if key in problem.parts:
+            for number in users[part.as_py()]:
+                if problem := problems.get(number):
                     values = columns[problem.columns].T
                     design = design_matrix(values, problem.centers, problem.spreads)
                     yield number, design, columns[-1]

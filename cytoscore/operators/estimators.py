@@ -3,33 +3,70 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
 
+from cytoscore.functions.features import quoted
 from cytoscore.models.pipeline import (
     FEATURE_VECTOR,
     PROBABILITY_VECTOR,
     PipelineClassifier,
     with_feature_vector,
 )
-from cytoscore.operators.splitting import Split
-from cytoscore.sources.workspace import cached
+from cytoscore.operators.labeled import labeled_table
+from cytoscore.operators.splitting import Split, held_out, with_draws
+from cytoscore.sources.workspace import cached, session_setting
+from cytoscore.spec import DEFAULT_SETTINGS, Settings, TableSpec
 
 ROWS_PER_PARTITION = 250_000
-
-# The number of partitions is a multiple of this, whatever the size of the cluster.
-PARTITION_STEP = 8
-
-# Every partition sends statistics for every tree node, so beyond this they grow larger instead.
-MAX_PARTITIONS = 32_768
+FEWEST_PARTITIONS = 8
 
 MAX_ITERATIONS = 5000
 TOLERANCE = 1e-10
 
 
+@contextmanager
+def held_out_for_trees(
+    raw: DataFrame,
+    spec: TableSpec,
+    settings: Settings = DEFAULT_SETTINGS,
+    features: Sequence[str] | None = None,
+) -> Iterator[Split]:
+    """``held_out`` for a raw table's samples, optionally narrowed to some ``features``.
+
+    The shuffle that drops the copies gets as many partitions as ``in_fixed_layout`` will ask for,
+    going by the raw rows. The cache then has that layout, and Spark shuffles and sorts no more.
+    """
+    narrow = spec.with_features(features or spec.features)
+    columns = spec.id_column, spec.label_column, *map(quoted, narrow.features)
+    samples = labeled_table(raw, spec).select(*columns)
+    n_partitions = partitions_for(raw.count() * (1 - settings.test_fraction))
+    with ExitStack() as block:
+        with session_setting(raw.sparkSession, "spark.sql.shuffle.partitions", n_partitions):
+            block.enter_context(cached(with_draws(samples, spec, settings)))
+        yield block.enter_context(held_out(samples, narrow, settings))
+
+
+def partitions_for(n_rows: float) -> int:
+    """A power of two that bounds the rows per task at any size, whatever the cluster's."""
+    return 2 ** math.ceil(math.log2(max(n_rows / ROWS_PER_PARTITION, FEWEST_PARTITIONS)))
+
+
+def in_fixed_layout(split: Split) -> DataFrame:
+    """The training rows, laid out in a way that depends on those rows alone.
+
+    Spark seeds its sampling per partition, so a seed gives the same trees only if the same rows
+    lie in the same partitions in the same order, also when a lost partition is rebuilt.
+    """
+    key = split.spec.id_column
+    return split.train.repartition(partitions_for(split.n_train), key).sortWithinPartitions(key)
+
+
 def fit_forest(split: Split) -> PipelineClassifier:
     """A random forest on the unscaled training rows: Gini splits on bootstrap samples."""
     settings = split.settings
@@ -43,7 +80,7 @@ def fit_forest(split: Split) -> PipelineClassifier:
         cacheNodeIds=True,
         seed=settings.seed,
     )
-    return _fit(split, _in_fixed_layout(split), [forest])
+    return _fit(split, in_fixed_layout(split), [forest])
 
 
 def fit_boosted_trees(split: Split) -> PipelineClassifier:
@@ -60,7 +97,7 @@ def fit_boosted_trees(split: Split) -> PipelineClassifier:
     # Its constructor does not take the names of the output columns.
     for name, column in _columns(split).items():
         boosting.set(boosting.getParam(name), column)
-    return _fit(split, _in_fixed_layout(split), [boosting])
+    return _fit(split, in_fixed_layout(split), [boosting])
 
 
 def scaled_pipeline(split: Split) -> PipelineClassifier:
@@ -80,7 +117,7 @@ def scaled_pipeline(split: Split) -> PipelineClassifier:
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    return _fit(split, split.train.coalesce(_partitions(split)), [scaler, logistic])
+    return _fit(split, split.train.coalesce(partitions_for(n)), [scaler, logistic])
 
 
 def _columns(split: Split, features: str = FEATURE_VECTOR) -> dict[str, str]:
@@ -93,29 +130,13 @@ def _columns(split: Split, features: str = FEATURE_VECTOR) -> dict[str, str]:
     }
 
 
-def _partitions(split: Split) -> int:
-    steps = math.ceil(split.n_train / (PARTITION_STEP * ROWS_PER_PARTITION))
-    return min(max(steps, 1) * PARTITION_STEP, MAX_PARTITIONS)
-
-
-def _in_fixed_layout(split: Split) -> DataFrame:
-    """The training rows, laid out in a way that depends on those rows alone.
-
-    Spark seeds its sampling per partition, so a seed gives the same trees only if the same rows
-    lie in the same partitions in the same order, also when a lost partition is rebuilt.
-    """
-    key = split.spec.id_column
-    return split.train.repartition(_partitions(split), key).sortWithinPartitions(key)
-
-
 def _fit(split: Split, train: DataFrame, stages: list[Estimator]) -> PipelineClassifier:
     spec = split.spec
     split.require_training_rows(1)
     # Stating the classes saves Spark ML a pass to count them.
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(spec.class_names)}}
     rows = with_feature_vector(train, spec.features).select(spec.label_column, FEATURE_VECTOR)
-    with cached(rows.withMetadata(spec.label_column, classes)) as vectors:
-        fitted = Pipeline(stages=stages).fit(vectors)
+    fitted = Pipeline(stages=stages).fit(rows.withMetadata(spec.label_column, classes))
     # A forest's training summary holds the session, which cannot always be sent to the tasks
     # that score. A copy has no summary.
     return PipelineClassifier(spec.features, spec.class_names, fitted.copy())

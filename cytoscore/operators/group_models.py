@@ -6,7 +6,8 @@ cluster and share distributed Newton passes. Both ways reach the same minimum.
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Sequence
+import math
+from collections.abc import Hashable, Mapping
 from functools import reduce
 from itertools import batched
 
@@ -24,10 +25,10 @@ from cytoscore.kernels.arrays import to_matrix
 from cytoscore.kernels.newton import design_matrix, minimise
 from cytoscore.models.linear import PARAMETER_DDL, in_raw_units, score_with_own_model
 from cytoscore.operators.keys import BYTES_PER_ID, join_on_hot_key
-from cytoscore.operators.logistic import Candidate, fit_candidates
+from cytoscore.operators.logistic import ROWS_PER_TASK, Candidate, fit_candidates
 from cytoscore.operators.splitting import Split
 from cytoscore.sources.tables import literal_table
-from cytoscore.sources.workspace import checkpointed
+from cytoscore.sources.workspace import cached, checkpointed
 
 # About 5 MB at thirty features.
 MAX_ROWS_IN_ONE_TASK = 20_000
@@ -59,9 +60,9 @@ def group_models(
     )
     is_small = F.col("n_train") <= max_rows_in_one_task
     small = groups.where(F.col("trainable") & is_small).select(group)
-    large = groups.where(F.col("trainable") & ~is_small).select(group)
-    waves = batched((row[group] for row in large.toLocalIterator()), GROUPS_PER_WAVE)
-    fitted = [_fit_large_groups(split, group, keys) for keys in waves]
+    large = groups.where(F.col("trainable") & ~is_small).select(group, "n_train")
+    waves = map(dict, batched(large.toLocalIterator(), GROUPS_PER_WAVE))
+    fitted = [_fit_large_groups(split, group, sizes) for sizes in waves]
     models = checkpointed(reduce(DataFrame.union, fitted, _fit_small_groups(split, group, small)))
 
     model_bytes = 8 * len(spec.features) + 3 * BYTES_PER_ID
@@ -74,6 +75,23 @@ def group_models(
     return groups.drop("trainable").join(models, group, "left").join(accuracies, group, "left")
 
 
+def in_group_pieces(
+    split: Split, group: str, sizes: Mapping[Hashable, int], piece_rows: int = ROWS_PER_TASK // 4
+) -> DataFrame:
+    """The training rows of the groups with these sizes, such that a task holds few groups.
+
+    Each group is salted into as many pieces as its size calls for, and whole pieces are dealt out.
+    Sorting keeps a group's rows together, so that they pack into few large blocks.
+    """
+    pieces = {key: math.ceil(size / piece_rows) for key, size in sizes.items()}
+    n_pieces = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))[F.col(group)]
+    salt = F.pmod(F.xxhash64(split.spec.id_column), n_pieces)
+    cores = split.rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(sum(sizes.values()) / piece_rows), min(cores, len(sizes)))
+    members = split.train.where(F.col(group).isin(list(sizes)))
+    return members.repartition(n_tasks, F.col(group), salt).sortWithinPartitions(group)
+
+
 def _model_ddl(split: Split, group: str) -> str:
     key_type = split.rows.schema[group].dataType.simpleString()
     return f"{quoted(group)} {key_type}, objective double, {PARAMETER_DDL}"
@@ -101,13 +119,12 @@ def _fit_small_groups(split: Split, group: str, keys: DataFrame) -> DataFrame:
     return numbers.groupBy(numbers.columns[0]).applyInArrow(fit, schema)
 
 
-def _fit_large_groups(split: Split, group: str, keys: Sequence[Hashable]) -> DataFrame:
+def _fit_large_groups(split: Split, group: str, sizes: Mapping[Hashable, int]) -> DataFrame:
     spec, inverse_penalty = split.spec, split.settings.inverse_penalty
-    # Sorting keeps each group's rows together, so that they pack into few large blocks.
-    members = split.train.where(F.col(group).isin(list(keys))).sortWithinPartitions(group)
-    candidates = [Candidate(spec.features, inverse_penalty, [key]) for key in keys]
-    fits = fit_candidates(members, spec, candidates, group)
+    candidates = [Candidate(spec.features, inverse_penalty, [key]) for key in sizes]
+    with cached(in_group_pieces(split, group, sizes)) as members:
+        fits = fit_candidates(members, spec, candidates, group)
     rows = [
-        (key, fit.objective, *fit.model.parameters) for key, fit in zip(keys, fits, strict=True)
+        (key, fit.objective, *fit.model.parameters) for key, fit in zip(sizes, fits, strict=True)
     ]
     return checkpointed(literal_table(split.rows.sparkSession, rows, _model_ddl(split, group)))

@@ -90,9 +90,21 @@ def lookup_rows(raw: DataFrame, spec: TableSpec, ids: DataFrame) -> DataFrame:
     )
 
 
-def rows_at(samples: DataFrame, spec: TableSpec, positions: Sequence[int]) -> DataFrame:
-    """The samples at a few early zero-based positions by ascending id, with their ``row_no``."""
-    first = first_rows(samples, [spec.id_column], max(positions) + 1, "row_no")
+def rows_at(rows: DataFrame, spec: TableSpec, positions: Sequence[int]) -> DataFrame:
+    """The samples at a few early zero-based positions by ascending id, with their ``row_no``.
+
+    The rows may hold copies, and the table is never shuffled. Top-k passes over the ids find the
+    last one wanted, as a rule in one pass, and only the rows up to it are fetched.
+    """
+    key, count, lowest = F.col(spec.id_column), max(positions) + 1, []
+    while len(lowest) < count:
+        later = rows.where(key > lowest[-1] if lowest else key.isNotNull())
+        found = [value for (value,) in later.select(key).orderBy(key).limit(2 * count).collect()]
+        lowest += dict.fromkeys(found)
+        if len(found) < 2 * count:
+            break
+    early = rows.where(key <= lowest[:count][-1]) if lowest else rows.limit(0)
+    first = first_rows(drop_copies(early, spec.id_column), [spec.id_column], count, "row_no")
     numbered = first.withColumn("row_no", F.col("row_no") - 1)
     return numbered.where(F.col("row_no").isin(list(positions)))
 

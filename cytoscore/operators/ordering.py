@@ -2,56 +2,54 @@
 
 A window partitioned by class, feature or lab would send a whole group to one task. Here each
 group is cut into ordered slices. A window runs within every slice, and the totals of the earlier
-slices, which form a small table, are added on.
+slices, which form a small table, are added on. The rows are shuffled once and never stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from cytoscore.sources.workspace import checkpointed
+SLICES_PER_PARTITION = 2
+SAMPLED_ROWS_PER_SLICE = 16
+SAMPLE_SEED = 0
 
 
 def running_totals(
     rows: DataFrame,
     groups: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     amounts: Sequence[str],
     slices: Column | None = None,
 ) -> DataFrame:
     """Add ``running_<amount>``, which includes the row itself, and the group's ``total_<amount>``.
 
-    ``order`` must leave no ties within a group. Null is a group value like any other. ``slices``
-    is an evenly spread expression that never falls along the order, if the caller knows one.
-    Otherwise a range partitioning finds the slices, and a checkpoint fixes them: its bounds come
-    from a sample and could differ between the two uses.
+    The ``order`` columns ascend and must leave no ties within a group. Null is a value like any
+    other. ``slices`` is an evenly spread expression that never falls along the order. Without one,
+    ``sampled_slices`` are taken from the rows, which computes them twice more.
     """
-    one_slice = False
     if slices is None:
-        ranged = rows.repartitionByRange(*groups, *order)
-        rows = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
-        slices, one_slice = F.col("_slice"), rows.rdd.getNumPartitions() <= 1
-    rows = rows.withColumn("_key", F.struct(*groups, slices.alias("_slice"))).drop("_slice")
+        slices = sampled_slices(thinned(rows), [*groups, *order])
+    is_narrow = set(rows.columns) <= {*groups, *order, *amounts}
+    rows = rows.withColumn("_key", F.struct(*groups, slices.alias("_slice")))
+    if is_narrow:
+        # Window and carry then read the same columns, so Spark gives both the same shuffle files.
+        rows = rows.repartition("_key")
 
     in_slice = Window.partitionBy("_key").orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
-    if one_slice:
-        whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sums |= {f"total_{name}": F.sum(name).over(whole) for name in amounts}
-    else:
-        rows = rows.join(_carried(rows, groups, amounts), "_key")
-        sums = {name: F.col(name) + within for name, within in sums.items()}
-    return rows.withColumns(sums).drop("_key")
+    within = {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
+    sums = {name: F.col(name) + total for name, total in within.items()}
+    return rows.join(_carried(rows, groups, order, amounts), "_key").withColumns(sums).drop("_key")
 
 
 def row_numbers(
     rows: DataFrame,
     groups: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     name: str,
     slices: Column | None = None,
 ) -> DataFrame:
@@ -61,6 +59,33 @@ def row_numbers(
     return numbered.withColumnRenamed("running__one", name).drop("_one", "total__one")
 
 
+def thinned(rows: DataFrame) -> DataFrame:
+    """A random sample that is large enough for ``sampled_slices``, however many the rows are."""
+    wanted = SAMPLED_ROWS_PER_SLICE * _n_slices(rows.sparkSession)
+    return rows.sample(min(1.0, wanted / max(rows.count(), 1)), SAMPLE_SEED)
+
+
+def sampled_slices(sample: DataFrame, columns: Sequence[str]) -> Column:
+    """A row's slice: its place among bounds that cut the sample evenly, in the columns' order.
+
+    The bounds are constants, so a rebuilt partition finds the same slices. The sample decides only
+    how even they are, never a result. It can so be drawn before a costly step, such as scoring.
+    """
+    keys = sample.select(F.struct(*columns).alias("key"))
+    n_slices = _n_slices(sample.sparkSession)
+    some = keys.orderBy(F.xxhash64("key")).limit(SAMPLED_ROWS_PER_SLICE * n_slices)
+    in_order = [text for (text,) in some.orderBy("key").select(F.to_json("key")).collect()]
+    chosen = in_order[:: max(1, len(in_order) // n_slices)]
+    bounds = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(keys.schema["key"].dataType))
+    steps = [2**power for power in range(len(chosen).bit_length(), -1, -1)]
+
+    def bisect(passed: Column, step: Column) -> Column:
+        is_passed = F.get(bounds, passed + step - 1) <= F.struct(*columns)
+        return F.when(is_passed, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit(steps), F.lit(0), bisect)
+
+
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1. No task passes on more than that many."""
     return rows.orderBy(*order).limit(count).withColumn(name, place_by(*order))
@@ -71,11 +96,20 @@ def place_by(*order: Column | str) -> Column:
     return F.row_number().over(Window.orderBy(*order))
 
 
-def _carried(sliced: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+def _n_slices(spark: SparkSession) -> int:
+    return SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _carried(
+    sliced: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
     """Per slice, the running totals at its start and its group's totals."""
     group = Window.partitionBy(*[F.col("_key")[name] for name in groups])
-    earlier = group.orderBy("_key._slice").rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = sliced.groupBy("_key").agg(*[F.sum(name).alias(name) for name in amounts])
+    earlier = group.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = sliced.groupBy("_key").agg(
+        F.min(F.struct(*groups, *order, *amounts)).alias("_first"),
+        *[F.sum(name).alias(name) for name in amounts],
+    )
     return per_slice.select(
         "_key",
         *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in amounts],

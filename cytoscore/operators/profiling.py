@@ -148,15 +148,19 @@ def observed_ranges(samples: DataFrame, spec: TableSpec) -> dict[str, FeatureRan
 
 def input_domains(samples: DataFrame, spec: TableSpec) -> DataFrame:
     """Label, bounds, default and step of a form input for each feature."""
+    return feature_ranges(samples, spec).select("feature", *domain_columns(spec.features))
+
+
+def domain_columns(features: Sequence[str]) -> list[Column | str]:
+    """The figures of ``input_domains``, from the columns of ``feature_ranges``."""
     step = (F.col("highest") - F.col("lowest")) / INPUT_STEPS
-    return feature_ranges(samples, spec).select(
-        "feature",
-        display_name(spec.features),
+    return [
+        display_name(features),
         "lowest",
         "highest",
         F.col("average").alias("default_value"),
         F.when(step == 0, FALLBACK_STEP).otherwise(step).alias("step"),
-    )
+    ]
 
 
 def mean_record(samples: DataFrame, spec: TableSpec) -> DataFrame:
@@ -189,9 +193,9 @@ def feature_quality(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return for_every_feature(counts, spec.features).select("feature", *conditions).fillna(0)
 
 
-def preview_rows(samples: DataFrame, spec: TableSpec, previews: Sequence[Preview]) -> DataFrame:
-    """The first samples by id, one row per preview and cell. All previews share one top-k pass."""
-    first = rows_at(samples, spec, range(max(preview.n_rows for preview in previews)))
+def preview_rows(rows: DataFrame, spec: TableSpec, previews: Sequence[Preview]) -> DataFrame:
+    """The first samples by id, one row per preview and cell. Copies among the rows do no harm."""
+    first = rows_at(rows, spec, range(max(preview.n_rows for preview in previews)))
     features = spec.features[: max(preview.n_features for preview in previews)]
     cells = first.select(
         "row_no", spec.id_column, actual_name(spec).alias("class_name"), unpivoted(features)

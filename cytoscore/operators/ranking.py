@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytoscore.functions.classes import is_critical, probability
 from cytoscore.functions.metrics import ratio_or_zero
-from cytoscore.operators.ordering import running_totals
+from cytoscore.operators.ordering import running_totals, sampled_slices, thinned
 from cytoscore.sources.tables import literal_table
 from cytoscore.spec import TableSpec
 
+HISTOGRAM_BUCKETS = 4096
 
-def rank_statistics(rows: DataFrame, group: str) -> DataFrame:
+
+def rank_statistics(rows: DataFrame, group: str, sample: DataFrame | None = None) -> DataFrame:
     """Exact ``auc`` and ``average_precision`` per group of rows with a ``score`` and ``positive``.
 
     No pairs are formed: rows are counted per distinct score, and running counts from the top tell
-    how many negatives each positive beats. Both measures are null if a class is absent.
+    how many negatives each positive beats. Both measures are null if a class is absent. A
+    ``sample`` of the rows saves drawing one to spread that work by.
     """
-    counts = rows.groupBy(group, "score").agg(
+    from_top = (-F.col("score")).alias("from_top")
+    slices = sampled_slices((sample or thinned(rows)).select(group, from_top), [group, "from_top"])
+    counts = rows.groupBy(group, from_top).agg(
         F.count_if("positive").alias("pos"), F.count_if(~F.col("positive")).alias("neg")
     )
-    ranked = running_totals(counts, [group], [F.desc("score")], ["pos", "neg"])
-    score, pos, neg = F.col("score"), F.col("pos"), F.col("neg")
+    ranked = running_totals(counts, [group], ["from_top"], ["pos", "neg"], slices)
+    score, pos, neg = -F.col("from_top"), F.col("pos"), F.col("neg")
     beaten = F.col("total_neg") - F.col("running_neg") + neg / 2
     precision = F.col("running_pos") / (F.col("running_pos") + F.col("running_neg"))
     pairs = F.sum(pos).cast("double") * F.sum(neg)
@@ -40,14 +47,18 @@ def rank_statistics(rows: DataFrame, group: str) -> DataFrame:
     )
 
 
-def ranking_quality(scored: DataFrame, spec: TableSpec, scores: Mapping[str, Column]) -> DataFrame:
+def ranking_quality(
+    scored: DataFrame,
+    spec: TableSpec,
+    scores: Mapping[str, Column],
+    sample: DataFrame | None = None,
+) -> DataFrame:
     """``rank_statistics`` for several named scores, each higher for the critical class."""
     named = F.create_map(*[part for kind, score in scores.items() for part in (F.lit(kind), score)])
-    rows = scored.select(
-        is_critical(spec).alias("positive"), F.explode(named).alias("model_kind", "score")
-    )
+    columns = is_critical(spec).alias("positive"), F.explode(named).alias("model_kind", "score")
     kinds = literal_table(scored.sparkSession, zip(scores), "model_kind string")
-    per_kind = rank_statistics(rows, "model_kind")
+    sampled = sample and sample.select(*columns)
+    per_kind = rank_statistics(scored.select(*columns), "model_kind", sampled)
     return kinds.join(F.broadcast(per_kind), "model_kind", "left").select(
         "model_kind",
         F.zeroifnull("n_positive").alias(f"n_{spec.critical_name}"),
@@ -93,14 +104,31 @@ def threshold_sweep(scored: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def recall_thresholds(scored: DataFrame, spec: TableSpec, targets: Sequence[int]) -> DataFrame:
-    """Per ``target_pct``, the highest ``threshold`` that flags that share of the critical rows."""
-    scores = scored.where(is_critical(spec)).select(probability(spec.critical_name).alias("p"))
-    ranked = running_totals(scores.groupBy("p").count(), [], [F.desc("p")], ["count"])
+    """Per ``target_pct``, the highest ``threshold`` that flags that share of the critical rows.
+
+    A histogram finds the bucket of each threshold, and only the scores in those are ranked.
+    """
+    from_top = -probability(spec.critical_name)
+    scores = scored.where(is_critical(spec)).select(
+        F.floor(from_top * HISTOGRAM_BUCKETS).alias("bucket"), from_top.alias("from_top")
+    )
+    histogram = sorted(scores.groupBy("bucket").count().collect())
+    above = list(accumulate((size for _, size in histogram), initial=0))
+    needs = {target: (above[-1] * target + 99) // 100 for target in targets}
+    places = {target: bisect_left(above, need) - 1 for target, need in needs.items() if need}
+    wanted = literal_table(
+        scored.sparkSession,
+        [(target, needs[target], histogram[at].bucket, above[at]) for target, at in places.items()],
+        "target_pct int, n_needed bigint, bucket bigint, n_above bigint",
+    )
+    near = scores.where(F.col("bucket").isin([histogram[at].bucket for at in places.values()]))
+    slices = sampled_slices(near, near.columns)
+    counts = near.groupBy(*near.columns).count()
     return (
-        ranked.withColumn("target_pct", F.explode(F.lit(list(targets))))
-        .withColumn("n_needed", F.expr("(total_count * target_pct + 99) DIV 100"))
-        .where("running_count - count < n_needed AND n_needed <= running_count")
-        .select("target_pct", "n_needed", F.col("p").alias("threshold"))
+        running_totals(counts, ["bucket"], ["from_top"], ["count"], slices)
+        .join(F.broadcast(wanted), "bucket")  # one row per target
+        .where("n_needed - n_above BETWEEN running_count - count + 1 AND running_count")
+        .select("target_pct", "n_needed", (-F.col("from_top")).alias("threshold"))
     )
 
 

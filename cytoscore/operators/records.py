@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytoscore.functions.features import (
@@ -63,11 +63,13 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame, id_column: str, features: Sequence[str]) -> DataFrame:
     """The other records: their id, their fault as ``status``, and the ``bad_features``, if any."""
-    return checked.where("fault IS NOT NULL").select(
-        id_column,
-        F.col("fault").alias("status"),
-        F.when(F.col("fault") == "bad_value", names_not_finite(features)).alias("bad_features"),
-    )
+    status = F.col("fault").alias("status")
+    return checked.where("fault IS NOT NULL").select(id_column, status, bad_features(features))
+
+
+def bad_features(features: Sequence[str]) -> Column:
+    """The features to blame for the fault 'bad_value'; null for any other record."""
+    return F.when(F.col("fault") == "bad_value", names_not_finite(features)).alias("bad_features")
 
 
 def align_features(records: DataFrame, id_column: str, features: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytoscore.functions.classes import (
@@ -18,7 +18,8 @@ from cytoscore.kernels.trees import SCORE_DECIMALS
 from cytoscore.models.classifier import Classifier
 from cytoscore.operators.keys import drop_copies, rows_with_ids
 from cytoscore.operators.labeled import usable_rows
-from cytoscore.operators.ordering import first_rows, row_numbers
+from cytoscore.operators.ordering import first_rows, row_numbers, sampled_slices
+from cytoscore.operators.records import bad_features
 from cytoscore.spec import TableSpec
 
 
@@ -31,6 +32,25 @@ def score_records(records: DataFrame, model: Classifier, id_column: str) -> Data
     return drop_copies(model.score(records), id_column)
 
 
+def score_or_reject(
+    checked: DataFrame, model: Classifier, id_column: str, columns: Sequence[Column | str]
+) -> DataFrame:
+    """Each id of a checked feed once, with its ``fault`` and the given columns of its score.
+
+    All records pass through the model, so the feed is read once, and only these few columns reach
+    the shuffle or a stream's state. ``scores_and_rejects`` parts the result.
+    """
+    scored = model.score(checked).select(id_column, "fault", bad_features(model.features), *columns)
+    return drop_copies(scored, id_column)
+
+
+def scores_and_rejects(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound records' scores, and the id, ``status`` and ``bad_features`` of the others."""
+    reasons = judged.columns[0], F.col("fault").alias("status"), "bad_features"
+    scores = judged.where("fault IS NULL").drop("fault", "bad_features")
+    return scores, judged.where("fault IS NOT NULL").select(*reasons)
+
+
 def score_side_by_side(records: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
     """In one pass, add a struct column of scores per model, under the model's name."""
     for name, model in models.items():
@@ -75,18 +95,28 @@ def audit_predictions(
 
 
 def flag_for_review(
-    scored: DataFrame, spec: TableSpec, queue: str, tie_breakers: Sequence[str]
+    scored: DataFrame,
+    spec: TableSpec,
+    queue: str,
+    tie_breakers: Sequence[str],
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """The records predicted as critical, with their ``queue_place``, most likely first.
 
-    The last of the ``tie_breakers`` columns must be unique. A long queue is numbered by many tasks.
+    The last of the ``tie_breakers`` columns must be unique. A long queue is numbered by many tasks,
+    even where its scores are all equal. A scored ``sample`` saves drawing one to cut it by.
     """
     p = probability(spec.critical_name)
-    flagged = scored.where(needs_review(spec.critical_label)).select(
-        queue, *tie_breakers, p, F.rint(p * 10**SCORE_DECIMALS).alias("_urgency")
-    )
-    order = [F.desc("_urgency"), *tie_breakers]
-    return row_numbers(flagged, [queue], order, "queue_place").drop("_urgency")
+    order = ["_calm", *tie_breakers, "_p"]
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        calm = (-F.rint(p * 10**SCORE_DECIMALS)).alias("_calm")
+        critical = rows.where(needs_review(spec.critical_label))
+        return critical.select(queue, *tie_breakers, p.alias("_p"), calm)
+
+    slices = sample and sampled_slices(flagged(sample), [queue, *order])
+    queues = row_numbers(flagged(scored), [queue], order, "queue_place", slices)
+    return queues.drop("_calm").withColumnRenamed("_p", probability_name(spec.critical_name))
 
 
 def uncertain_cases(scored: DataFrame, id_column: str, count: int = 100) -> DataFrame:

@@ -13,7 +13,8 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import reduce
-from operator import or_
+from itertools import accumulate, pairwise
+from operator import or_, sub
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +37,18 @@ ROWS_PER_SLICE = 1_000_000
 
 @dataclass(frozen=True)
 class Split:
-    """Samples marked with ``is_test``, and the size of either side per label code."""
+    """Samples marked with ``is_test``; per label code, either side's size and the hash between."""
 
     rows: DataFrame
     spec: TableSpec
     settings: Settings
     train_sizes: tuple[int, ...]
     test_sizes: tuple[int, ...]
+    cutoffs: tuple[str, ...]
+
+    def is_test(self) -> Column:
+        """The side of any row with one of the samples' ids and labels, without a join."""
+        return _is_below(_draw(self.spec, self.settings), self.cutoffs, self.spec)
 
     @property
     def train(self) -> DataFrame:
@@ -64,6 +70,16 @@ class Split:
         """The same samples on the same sides, seen through fewer features."""
         return replace(self, spec=self.spec.with_features(features))
 
+    def holding_out(self, fold: int) -> Split:
+        """The training rows of a split with folds, of which one now serves as the test set."""
+        # Rows were dealt in turn, class after class.
+        turns = pairwise(accumulate(self.train_sizes, initial=0))
+        folds = self.settings.folds
+        held = tuple(len(range(start + (fold - start) % folds, end, folds)) for start, end in turns)
+        rows = self.train.withColumn("is_test", F.col("fold") == fold)
+        rest = tuple(map(sub, self.train_sizes, held))
+        return replace(self, rows=rows, train_sizes=rest, test_sizes=held, cutoffs=())
+
     def require_training_rows(self, per_class: int) -> None:
         for name, size in zip(self.spec.class_names, self.train_sizes, strict=True):
             if size < per_class:
@@ -78,17 +94,22 @@ def stratified_split(
     """Split samples so that the test set has its exact size and keeps the class proportions.
 
     Nothing is sorted or shuffled. A few counting passes find the hash at which each class's test
-    rows end, and ``is_test`` compares with it. The samples are read once per pass, so cache them.
+    rows end, and ``is_test`` compares with it. The samples are read once per pass.
     """
-    draw, label = _draw(spec, settings), F.col(spec.label_column)
-    draws = samples.select(label.alias("label"), draw.alias("draw"))
+    drawn = with_draws(samples, spec, settings)
+    draws = drawn.select(F.col(spec.label_column).alias("label"), F.col("_draw").alias("draw"))
     buckets = _count_buckets(draws, dict.fromkeys(spec.labels, ""), DIGITS_PER_PASS)
     sizes = [sum(buckets[code].values()) for code in spec.labels]
     quotas = class_quotas(sizes, settings.test_fraction)
-    cutoffs = _find_cutoffs(draws, buckets, dict(enumerate(quotas)))
-    is_test = draw < F.get(string_array(cutoffs[code] for code in spec.labels), label)
-    train_sizes = tuple(size - quota for size, quota in zip(sizes, quotas, strict=True))
-    return Split(samples.withColumn("is_test", is_test), spec, settings, train_sizes, quotas)
+    found = _find_cutoffs(draws, buckets, dict(enumerate(quotas)))
+    cutoffs = tuple(found[code] for code in spec.labels)
+    rows = drawn.withColumn("is_test", _is_below(F.col("_draw"), cutoffs, spec)).drop("_draw")
+    return Split(rows, spec, settings, tuple(map(sub, sizes, quotas)), quotas, cutoffs)
+
+
+def with_draws(samples: DataFrame, spec: TableSpec, settings: Settings) -> DataFrame:
+    """The samples with their hashes. A cache of these spares every later read the hashing."""
+    return samples.withColumn("_draw", _draw(spec, settings))
 
 
 def stratified_folds(split: Split) -> Split:
@@ -125,7 +146,7 @@ def held_out(
     samples: DataFrame, spec: TableSpec, settings: Settings = DEFAULT_SETTINGS
 ) -> Iterator[Split]:
     """A ``stratified_split`` that is cached for the length of the block."""
-    with cached(samples):
+    with cached(with_draws(samples, spec, settings)):
         yield stratified_split(samples, spec, settings)
 
 
@@ -191,6 +212,10 @@ def _draw(spec: TableSpec, settings: Settings) -> Column:
     return F.md5(F.concat(F.lit(f"{settings.seed}:"), F.col(spec.id_column).cast("string")))
 
 
+def _is_below(draw: Column, cutoffs: Sequence[str], spec: TableSpec) -> Column:
+    return draw < F.get(string_array(cutoffs), F.col(spec.label_column))
+
+
 def _count_buckets(
     draws: DataFrame, within: Mapping[int, str], digits: int
 ) -> dict[int, dict[str, int]]:

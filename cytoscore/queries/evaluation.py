@@ -128,7 +128,8 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "forest": round_half_even(F.col("forest.p_malignant"), SCORE_DECIMALS),
     }
     scored = score_side_by_side(inputs.samples(), models)
-    return ranking.ranking_quality(scored, BIOPSY_SPEC, scores)
+    sample = score_side_by_side(inputs.few_samples(), models)
+    return ranking.ranking_quality(scored, BIOPSY_SPEC, scores, sample)
 
 
 RANKING_QUALITY_SQL = f"""

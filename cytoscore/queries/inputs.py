@@ -7,12 +7,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cytoscore.models.bundles import Bundle, save_bundle
 from cytoscore.models.linear import LinearModel
 from cytoscore.models.node_forest import NodeForest
 from cytoscore.operators import records
 from cytoscore.operators.keys import drop_copies
 from cytoscore.operators.labeled import labeled_table, usable_rows
+from cytoscore.operators.logistic import fit_logistic
+from cytoscore.operators.ordering import thinned
 from cytoscore.operators.scoring import score_records
+from cytoscore.operators.splitting import held_out
 from cytoscore.sources import schemas
 from cytoscore.sources.tables import read_table, table_path
 from cytoscore.spec import BIOPSY_SPEC, DIAGNOSES, MEAN_MEASUREMENTS, MEASUREMENTS
@@ -39,6 +43,10 @@ class Inputs:
         """The usable biopsies, each once."""
         return labeled_table(self.biopsies, BIOPSY_SPEC, keep)
 
+    def few_samples(self) -> DataFrame:
+        """A small random part of the usable biopsies, drawn without a shuffle."""
+        return usable_rows(thinned(self.biopsies), BIOPSY_SPEC)
+
     def scored_samples(self, *keep: str) -> DataFrame:
         """The usable biopsies, each once, scored by the saved linear model."""
         rows = usable_rows(self.biopsies, BIOPSY_SPEC, keep)
@@ -63,6 +71,16 @@ class Inputs:
         """The valid form entries, each once."""
         return drop_copies(records.accepted(self.checked_entries()), "entry_id")
 
+    def few_entries(self) -> DataFrame:
+        """A small random part of the valid form entries, drawn without a shuffle."""
+        return records.accepted(thinned(self.checked_entries()))
+
+    def save_logistic_bundle(self, model_dir: str) -> Bundle:
+        """Fit the logistic model on the training samples, and make it the bundle in that folder."""
+        with held_out(self.samples(), BIOPSY_SPEC) as split:
+            model = fit_logistic(split.train, BIOPSY_SPEC).model
+        return save_bundle(self.spark, Bundle(model), model_dir)
+
     @cached_property
     def linear_model(self) -> LinearModel:
         path = self.path(schemas.SAVED_LINEAR)

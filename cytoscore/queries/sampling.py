@@ -8,7 +8,7 @@ from cytoscore.operators import splitting
 from cytoscore.operators.scaling import standardize
 from cytoscore.queries import common_sql as sql
 from cytoscore.queries.inputs import Inputs
-from cytoscore.sources.workspace import checkpointed
+from cytoscore.sources.workspace import checkpointed, stored
 from cytoscore.spec import BIOPSY_SPEC
 
 
@@ -78,4 +78,4 @@ PATIENT_OVERLAP_SQL = f"""
 def _split_ids(inputs: Inputs, *keep: str) -> splitting.Split:
     """The split without the measurements, from a single scan of the table."""
     ids = inputs.samples(*keep).select("sample_id", "diagnosis", *keep)
-    return splitting.stratified_split(checkpointed(ids), BIOPSY_SPEC)
+    return splitting.stratified_split(stored(ids), BIOPSY_SPEC)

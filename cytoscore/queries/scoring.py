@@ -56,10 +56,12 @@ NAMED_RECORD_SCORES_SQL = f"""
     FROM aligned LEFT JOIN linear USING (record_id)"""
 
 
-def score_form_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_form_entries(
+    spark: SparkSession, data_dir: str, rejects_dir: str | None = None
+) -> DataFrame:
     """The saved forest's answer to each valid form entry. The others go to a table of rejects."""
     inputs = Inputs(spark, data_dir)
-    forest, rejects = inputs.forest, fresh_folder(spark, "rejected-entries")
+    forest, rejects = inputs.forest, rejects_dir or fresh_folder(spark, "rejected-entries")
     entries = score.admit_records(inputs.checked_entries(), "entry_id", forest.features, rejects)
     confidence = percent(F.col("confidence")).alias("confidence_pct")
     scored = forest.score(entries)
@@ -136,8 +138,9 @@ PRESET_SCORES_SQL = f"""
 def flag_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lab's follow-up queue of form entries predicted malignant, most likely first."""
     inputs = Inputs(spark, data_dir)
-    scored = inputs.forest.score(inputs.entries())
-    queues = scoring.flag_for_review(scored, BIOPSY_SPEC, "lab_id", ["submitted_at", "entry_id"])
+    scored, sample = map(inputs.forest.score, (inputs.entries(), inputs.few_entries()))
+    tie_breakers = ["submitted_at", "entry_id"]
+    queues = scoring.flag_for_review(scored, BIOPSY_SPEC, "lab_id", tie_breakers, sample)
     return queues.select("entry_id", "lab_id", "p_malignant", "queue_place")
 
 

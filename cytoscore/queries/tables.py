@@ -36,10 +36,10 @@ SAMPLE_STATUS_SQL = f"""
     FROM counted"""
 
 
-def records_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_table(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
     """Well-formed requests under the model's column names. The others go to a table of rejects."""
     checked = Inputs(spark, data_dir).checked_requests()
-    rejects = fresh_folder(spark, "rejected-requests")
+    rejects = rejects_dir or fresh_folder(spark, "rejected-requests")
     admitted = admit_records(checked, "request_id", MEASUREMENTS, rejects)
     return admitted.select("request_id", *MEASUREMENTS)
 
@@ -100,7 +100,8 @@ LOOKUP_ROWS_SQL = f"""
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first samples by id, cell by cell: a short rounded preview and a longer exact one."""
     previews = [profiling.SHORT_PREVIEW, profiling.LONG_PREVIEW]
-    return profiling.preview_rows(Inputs(spark, data_dir).samples(), BIOPSY_SPEC, previews)
+    rows = labeled.usable_rows(Inputs(spark, data_dir).biopsies, BIOPSY_SPEC)
+    return profiling.preview_rows(rows, BIOPSY_SPEC, previews)
 
 
 PREVIEW_ROWS_SQL = f"""

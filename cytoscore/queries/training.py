@@ -24,7 +24,7 @@ from cytoscore.operators.splitting import Split, held_out, held_out_with_folds
 from cytoscore.plans.compact import compact_split
 from cytoscore.queries.inputs import Inputs
 from cytoscore.sources.schemas import BIOPSIES, STAIN_ASSAYS
-from cytoscore.sources.workspace import checkpointed, side_by_side
+from cytoscore.sources.workspace import checkpointed, side_by_side, stored
 from cytoscore.spec import (
     ASSAY_SPEC,
     BIOPSY_SPEC,
@@ -109,7 +109,7 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     with held_out_with_folds(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as folded:
         scored = model_selection.out_of_fold_scores(folded)
         columns = ["sample_id", "fold", "diagnosis", "p_malignant", "confidence"]
-        return checkpointed(scored.select(*columns, outcome(BIOPSY_SPEC).alias("outcome")))
+        return stored(scored.select(*columns, outcome(BIOPSY_SPEC).alias("outcome")))
 
 
 def tune_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ def ranked_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model and the forest on one split, each with its overfitting check."""
-    with held_out(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as split:
+    with estimators.held_out_for_trees(Inputs(spark, data_dir).biopsies, BIOPSY_SPEC) as split:
         linear, forest = side_by_side(
             spark, lambda: _logistic_model(split), lambda: estimators.fit_forest(split)
         )
@@ -186,6 +186,6 @@ def _logistic_model(split: Split) -> LinearModel:
 
 
 def _test_scores(inputs: Inputs, fit: Callable[[Split], Classifier], *columns: str) -> DataFrame:
-    with held_out(inputs.samples(), BIOPSY_SPEC) as split:
+    with estimators.held_out_for_trees(inputs.biopsies, BIOPSY_SPEC) as split:
         unseen = fit(split).score(split.test)
-        return checkpointed(unseen.selectExpr("sample_id", "diagnosis", *columns))
+        return stored(unseen.selectExpr("sample_id", "diagnosis", *columns))

@@ -10,9 +10,17 @@ from cytoscore.operators.keys import (
     join_on_hot_key,
     rows_with_ids,
 )
-from cytoscore.operators.ordering import first_rows, row_numbers, running_totals
+from cytoscore.operators.labeled import rows_at
+from cytoscore.operators.ordering import (
+    first_rows,
+    row_numbers,
+    running_totals,
+    sampled_slices,
+    thinned,
+)
 from cytoscore.sources.tables import literal_table
 from tests.compare import assert_same_rows
+from tests.tables import TOY_SPEC
 
 BROADCAST_OR_NOT = pytest.mark.parametrize("max_bytes", [MAX_BROADCAST_BYTES, 0])
 
@@ -48,14 +56,14 @@ def test_a_hot_key_joins_every_row_once(spark, max_bytes):
 def test_running_totals_carry_across_slices(spark, many_tasks):
     amounts = np.random.default_rng(1).integers(0, 9, 600).tolist()
     groups = {"hot": amounts[:400], None: amounts[400:599], "single": amounts[599:]}
-    rows = [(name, -at, n) for name, values in groups.items() for at, n in enumerate(values)]
+    rows = [(name, at, n) for name, values in groups.items() for at, n in enumerate(values)]
     table = literal_table(spark, rows, "name string, position int, n int").repartition(5)
     expected = [
-        (name, -at, n, running, sum(values))
+        (name, at, n, running, sum(values))
         for name, values in groups.items()
         for at, (n, running) in enumerate(zip(values, accumulate(values), strict=True))
     ]
-    totals = running_totals(table, ["name"], [F.desc("position")], ["n"])
+    totals = running_totals(table, ["name"], ["position"], ["n"])
     assert_same_rows(totals.select(*table.columns, "running_n", "total_n"), expected)
 
 
@@ -68,3 +76,24 @@ def test_row_numbers_have_no_gaps(spark, many_tasks, known_slices):
 
 def test_a_short_table_gives_the_first_rows_it_has(spark):
     assert_same_rows(first_rows(spark.range(2), [F.desc("id")], 5, "place"), [(1, 1), (0, 2)])
+
+
+def test_one_group_of_equal_scores_is_sliced_by_its_tie_breaker(spark):
+    rows = spark.range(20_000).selectExpr(
+        "int(null) AS lab", "0.5D AS p", "TIMESTAMP_NTZ '2025-01-01' AS at", "id"
+    )
+    slices = sampled_slices(thinned(rows), rows.columns)
+    assert max(size for _, size in rows.groupBy(slices).count().collect()) < 3000
+
+
+def test_the_sample_decides_no_result(spark, many_tasks):
+    rows = spark.range(300).selectExpr("id % 2 AS lab", "id")
+    for sample in (rows.limit(0), rows.where("id > 290")):
+        numbered = row_numbers(rows, ["lab"], ["id"], "n", sampled_slices(sample, rows.columns))
+        assert_same_rows(numbered, [(at % 2, at, at // 2 + 1) for at in range(300)])
+
+
+def test_early_rows_are_found_behind_any_number_of_copies(spark):
+    rows = literal_table(spark, zip([3] * 50 + [None, 9, 5, 5, 7]), "id int")
+    assert_same_rows(rows_at(rows, TOY_SPEC, [0, 2, 4]), [(3, 0), (7, 2)])
+    assert rows_at(rows.limit(0), TOY_SPEC, [0]).isEmpty()

@@ -3,26 +3,24 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cytoscore.operators.distributions import feature_correlations
+from cytoscore.operators.estimators import (
+    ROWS_PER_PARTITION,
+    held_out_for_trees,
+    in_fixed_layout,
+    partitions_for,
+)
+from cytoscore.operators.group_models import in_group_pieces
 from cytoscore.operators.labeled import labeled_table
+from cytoscore.operators.splitting import held_out
 from cytoscore.queries import evaluation, profile, scoring, tables
 from cytoscore.queries.inputs import Inputs
-from cytoscore.sources.workspace import checkpointed
+from cytoscore.sources.workspace import checkpointed, session_setting
 from cytoscore.spec import BIOPSY_SPEC
 
 
-@pytest.fixture
-def final_plan(capsys):
-    def run(rows):
-        rows.collect()
-        capsys.readouterr()
-        rows.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
-
-    return run
-
-
 def test_copies_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(
     spark, small_dir, final_plan
 ):
@@ -64,3 +62,44 @@ def test_a_condition_on_all_features_does_not_swamp_the_optimizer(spark, small_d
     flagged = inputs.linear_model.score(inputs.samples()).where("margin <= 0")
     correlations = feature_correlations(labeled_table(flagged, BIOPSY_SPEC), BIOPSY_SPEC)
     assert correlations.first().n == checkpointed(flagged).count()
+
+
+def test_the_preview_fetches_only_the_first_ids(spark, rough_dir, final_plan):
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", 5000):
+        with session_setting(spark, "spark.sql.debug.maxToStringFields", 500):
+            plan = final_plan(tables.preview_rows(spark, rough_dir))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(sample_id,", plan)
+
+
+@pytest.mark.parametrize(
+    "query", [profile.feature_separation, evaluation.ranking_quality, scoring.flag_for_review]
+)
+def test_running_totals_take_one_shuffle_one_scan_and_no_checkpoint(
+    spark, rough_dir, final_plan, query
+):
+    plan = final_plan(query(spark, rough_dir))
+    assert len(re.findall(r"- Exchange hashpartitioning\(_key", plan)) == 1
+    assert plan.count("FileScan") == 1
+    assert "rangepartitioning" not in plan and "ExistingRDD" not in plan
+
+
+def test_trees_train_on_the_layout_of_the_one_shuffle_by_id(spark, small_dir, final_plan):
+    with session_setting(spark, "spark.sql.shuffle.partitions", 5):
+        with held_out_for_trees(Inputs(spark, small_dir).biopsies, BIOPSY_SPEC) as split:
+            above_cache, _ = final_plan(in_fixed_layout(split)).split("InMemoryRelation", 1)
+    assert not re.search("Exchange|Sort |md5", above_cache)
+
+
+@pytest.mark.parametrize("n_rows", [0, 10**6, 3 * 10**7, 10**10, 10**12])
+def test_training_rows_per_task_are_bounded_at_any_size(n_rows):
+    assert n_rows / partitions_for(n_rows) <= ROWS_PER_PARTITION
+
+
+def test_a_task_sees_few_labs_and_a_large_lab_many_tasks(spark, medium_dir):
+    lab = F.expr("if(sample_id % 3 = 0, 0, 1 + sample_id % 40)")
+    with held_out(Inputs(spark, medium_dir).samples().withColumn("lab", lab), BIOPSY_SPEC) as split:
+        sizes = dict(split.train.groupBy("lab").count().collect())
+        dealt = in_group_pieces(split, "lab", sizes, piece_rows=200)
+        seen = dealt.select("lab", F.spark_partition_id().alias("task")).distinct().toPandas()
+    assert seen.groupby("task").size().max() <= 6
+    assert len(seen.query("lab == 0")) >= 5
