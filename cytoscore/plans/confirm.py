@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from cytoscore.functions.classes import actual_name, outcome
 from cytoscore.operators import records
 from cytoscore.operators.monitoring import case_events, merge_cases, predicted_cases
-from cytoscore.plans.score import load_scoring_model
-from cytoscore.sources.current_tables import KeyedTable
+from cytoscore.plans.score import load_scoring_bundle
+from cytoscore.sources.current_tables import AGE, KeyedTable
+from cytoscore.sources.deliveries import FileLedger
+from cytoscore.sources.files import join_path
 from cytoscore.sources.schemas import CONFIRMATIONS, SCORE_REQUESTS
-from cytoscore.sources.tables import read_table
 from cytoscore.sources.workspace import cached
-from cytoscore.spec import BIOPSY_SPEC, MEASUREMENTS
+from cytoscore.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -31,66 +32,62 @@ def merge_confirmed_diagnoses(
     out_dir: str,
     period: str = "quarter",
 ) -> DataFrame:
-    """Apply both feeds to the table in ``out_dir``, one batch per calendar period of receipt.
+    """Apply both feeds' new files to the table in ``out_dir``, a batch per period of receipt.
 
-    The table records which batches it holds and how large they were. A restart so skips the
-    finished ones, but applies a period again if it has gained rows. Returns ``case_outcomes``.
+    Files are entered in a ledger once all their batches are in, and are then never read again. A
+    restart on the same new files skips the finished batches. Applying a batch twice changes
+    nothing, and a stored prediction stands even if a newer model scores a copy of its request.
+    Returns ``case_outcomes``.
     """
     if period not in PERIODS:
         raise ValueError(f"period must be one of {PERIODS}, not {period!r}")
-    delivered = read_table(spark, requests, SCORE_REQUESTS)
-    accepted = records.accepted(records.from_lists(delivered, "measurements", MEASUREMENTS))
-    events = case_events(
-        load_scoring_model(spark, model_path).score(accepted),
-        read_table(spark, confirmations, CONFIRMATIONS),
-        BIOPSY_SPEC,
-        keep=["received_at"],
-    )
-    start = F.trunc(F.col("received_at").cast("date"), period).cast("string")
-    events = events.withColumn("batch", F.coalesce(start, F.lit("undated"))).drop("received_at")
-
-    table = case_table(spark, out_dir)
-    applied = table.progress()
-    with cached(events):
-        for batch, size in sorted(events.groupBy("batch").count().collect()):
-            if applied.get(batch) != size:
-                applied[batch] = size
-                apply_batch(table, events.where(F.col("batch") == batch), applied)
-                log.info("Applied the %d events of batch %s", size, batch)
-        if not table.exists():
-            apply_batch(table, events)
-    return case_outcomes(table)
+    bundle = load_scoring_bundle(spark, model_path)
+    model, spec = bundle.model, bundle.spec("request_id", "diagnosis")
+    table, ledger = case_table(spark, out_dir), FileLedger(spark, join_path(out_dir, "_files"))
+    new_requests = ledger.new_files(requests, SCORE_REQUESTS)
+    new_confirmations = ledger.new_files(confirmations, CONFIRMATIONS)
+    delivery = new_requests + new_confirmations
+    if delivery or not table.exists():
+        lists = ledger.read(new_requests, SCORE_REQUESTS)
+        accepted = records.accepted(records.from_lists(lists, "measurements", model.features))
+        diagnoses = ledger.read(new_confirmations, CONFIRMATIONS)
+        events = case_events(model.score(accepted), diagnoses, spec, keep=["received_at"])
+        _apply_by_period(table, events, period, hashlib.sha256(repr(delivery).encode()).hexdigest())
+        ledger.record(delivery)
+    return case_outcomes(table, spec)
 
 
 def case_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["request_id"])
+    """Each request's first prediction and latest truth. A batch is added without reading them."""
+    return KeyedTable(spark, path, ["request_id"], _first_prediction_and_latest_truth)
 
 
-def apply_batch(
-    table: KeyedTable, events: DataFrame, progress: dict[str, Any] | None = None
-) -> None:
-    """Merge ``case_events`` into the stored rows they concern. A repeat changes nothing.
-
-    A stored prediction stands, even if a copy of its request has been scored by a newer model.
-    """
-    changes = merge_cases(events)
-    if table.exists():
-        concerned = table.read().join(changes, "request_id", "left_semi")
-        both = changes.alias("new").join(concerned.alias("old"), "request_id", "left")
-        changes = both.select(
-            "request_id",
-            F.coalesce("old.prediction", "new.prediction").alias("prediction"),
-            F.greatest("old.truth", "new.truth").alias("truth"),
-        )
-    table.upsert(changes, progress)
-
-
-def case_outcomes(table: KeyedTable) -> DataFrame:
+def case_outcomes(table: KeyedTable, spec: TableSpec) -> DataFrame:
     """Every request with its prediction, its current truth and 'CORRECT', 'WRONG' or 'PENDING'."""
-    return predicted_cases(table.read(), BIOPSY_SPEC).select(
+    return predicted_cases(table.read(), spec).select(
         "request_id",
         "predicted",
         "confirmation_id",
-        actual_name(BIOPSY_SPEC).alias("actual"),
-        F.coalesce(outcome(BIOPSY_SPEC), F.lit("PENDING")).alias("outcome"),
+        actual_name(spec).alias("actual"),
+        F.coalesce(outcome(spec), F.lit("PENDING")).alias("outcome"),
     )
+
+
+def _apply_by_period(table: KeyedTable, events: DataFrame, period: str, delivery: str) -> None:
+    """The table's progress names, for each batch, the last delivery whose share of it is in."""
+    start = F.trunc(F.col("received_at").cast("date"), period).cast("string")
+    events = events.withColumn("batch", F.coalesce(start, F.lit("undated"))).drop("received_at")
+    applied, stamp = table.progress(), f"{period} {delivery}"
+    with cached(events):
+        for (batch,) in sorted(events.select("batch").distinct().collect()):
+            if applied.get(batch) != stamp:
+                applied[batch] = stamp
+                table.upsert(merge_cases(events.where(F.col("batch") == batch)), applied)
+                log.info("Applied batch %s", batch)
+        if not table.exists():
+            table.upsert(merge_cases(events))
+
+
+def _first_prediction_and_latest_truth(cases: DataFrame) -> DataFrame:
+    first = F.max_by("prediction", F.when(F.col("prediction").isNotNull(), F.col(AGE)))
+    return cases.groupBy("request_id").agg(first.alias("prediction"), F.max("truth").alias("truth"))

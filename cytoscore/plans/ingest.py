@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from cytoscore.operators.keys import drop_copies
 from cytoscore.operators.labeled import is_usable, with_status
 from cytoscore.sources.files import join_path, lies_within
-from cytoscore.sources.schemas import BIOPSIES
-from cytoscore.sources.tables import read_table, write_tables
-from cytoscore.spec import BIOPSY_SPEC
+from cytoscore.sources.tables import read_labeled, write_tables
+from cytoscore.spec import BIOPSY_SPEC, TableSpec
 
 
-def load_labeled_table(spark: SparkSession, table: str, out_dir: str) -> dict[str, DataFrame]:
+def load_labeled_table(
+    spark: SparkSession, table: str, out_dir: str, spec: TableSpec = BIOPSY_SPEC
+) -> dict[str, DataFrame]:
     """Write each sample once, unchanged, to ``labeled`` or with its status to ``quarantine``.
 
     A rerun replaces both tables. Returns them by name, as read back.
     """
-    raw, usable = read_table(spark, table, BIOPSIES), is_usable(BIOPSY_SPEC)
+    raw, usable = read_labeled(spark, table, spec), is_usable(spec)
     sides = {"labeled": raw.where(usable), "quarantine": raw.where(~usable)}
     if any(lies_within(spark, table, join_path(out_dir, name)) for name in sides):
         raise ValueError(f"{table} would be replaced while it is read; use another output folder")
     tables = {
-        name: with_status(drop_copies(rows, BIOPSY_SPEC.id_column), BIOPSY_SPEC)
-        for name, rows in sides.items()
+        name: with_status(drop_copies(rows, spec.id_column), spec) for name, rows in sides.items()
     }
     return write_tables(tables, out_dir)

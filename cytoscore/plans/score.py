@@ -1,22 +1,30 @@
-"""Batch scoring jobs. A malformed record never stops one: it is set aside with its reason."""
+"""Batch scoring jobs. A malformed record never stops one: it is set aside with its reason.
+
+None of them trains anything. The saved model alone decides which features are needed, in which
+order lists hold them, and what the classes are called. Each job writes every record once, to
+``scores`` or to ``quarantine``, and returns both by name, as read back. A rerun replaces them.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cytoscore.functions.classes import probability
-from cytoscore.models.bundles import has_bundle, load_bundle
-from cytoscore.models.classifier import Classifier
+from cytoscore.functions.classes import needs_review, probability
+from cytoscore.functions.features import require_columns
+from cytoscore.models.bundles import Bundle, has_bundle, load_bundle
 from cytoscore.models.linear import LinearModel
 from cytoscore.models.node_forest import NodeForest
 from cytoscore.operators import records
 from cytoscore.operators.keys import drop_copies
-from cytoscore.operators.scoring import score_records
-from cytoscore.sources.schemas import SCORE_REQUESTS
+from cytoscore.operators.scenarios import any_out_of_range
+from cytoscore.operators.scoring import score_or_reject, scores_and_rejects
+from cytoscore.sources.schemas import NAMED_RECORDS, SCORE_REQUESTS
 from cytoscore.sources.tables import read_as_stored, read_table, write_table, write_tables
+from cytoscore.sources.workspace import cached
 from cytoscore.spec import DIAGNOSES, MEAN_MEASUREMENTS, MEASUREMENTS
 
 log = logging.getLogger(__name__)
@@ -25,30 +33,76 @@ SCORES = "scores"
 QUARANTINE = "quarantine"
 
 
-def load_scoring_model(spark: SparkSession, path: str) -> Classifier:
-    """The model at ``path``: a bundle, a forest's table of nodes or a linear model's table."""
+def load_scoring_bundle(spark: SparkSession, path: str) -> Bundle:
+    """The bundle at ``path``, or one without a version around a biopsy model's plain table."""
     if has_bundle(spark, path):
-        return load_bundle(spark, path).model
-    if "node_id" in read_as_stored(spark, path, "model").columns:
-        return NodeForest.load(spark, path, MEAN_MEASUREMENTS, DIAGNOSES)
-    return LinearModel.load(spark, path, MEASUREMENTS, DIAGNOSES)
+        return load_bundle(spark, path)
+    if "node_id" in read_as_stored(spark, path, "completely saved model bundle or model").columns:
+        return Bundle(NodeForest.load(spark, path, MEAN_MEASUREMENTS, DIAGNOSES))
+    return Bundle(LinearModel.load(spark, path, MEASUREMENTS, DIAGNOSES))
 
 
 def score_requests_to_table(
     spark: SparkSession, requests: str, model_path: str, out_dir: str
 ) -> dict[str, DataFrame]:
-    """Write each request once, to ``scores`` or with its status to ``quarantine``.
+    """Score a table of requests, whose lists must hold the model's features in its order."""
+    return score_lists_to_table(read_table(spark, requests, SCORE_REQUESTS), model_path, out_dir)
+
+
+def score_lists_to_table(lists: DataFrame, model_path: str, out_dir: str) -> dict[str, DataFrame]:
+    """Score rows of ``request_id`` and ``measurements``. No list is ever padded or cut."""
+    bundle = load_scoring_bundle(lists.sparkSession, model_path)
+    checked = records.from_lists(lists, "measurements", bundle.model.features)
+    judged = score_or_reject(checked, bundle.model, "request_id", _all_probabilities(bundle))
+    return write_judged(judged, out_dir)
+
+
+def score_named_records_to_table(
+    spark: SparkSession, named_records: str, model_path: str, out_dir: str
+) -> dict[str, DataFrame]:
+    """Score records of name and value pairs, and set aside those that lack one of the features."""
+    bundle = load_scoring_bundle(spark, model_path)
+    features, delivered = bundle.model.features, read_table(spark, named_records, NAMED_RECORDS)
+    checked = records.from_fields(records.from_pairs(delivered, "readings", features), features)
+    judged = score_or_reject(checked, bundle.model, "record_id", _all_probabilities(bundle))
+    return write_judged(judged, out_dir)
+
+
+def score_form_entries_to_table(
+    spark: SparkSession, entries: str, model_dir: str, out_dir: str
+) -> dict[str, DataFrame]:
+    """Score form entries, check them against the bundle's ranges and flag them for follow-up."""
+    bundle = load_bundle(spark, model_dir)
+    features, columns = bundle.model.features, [range_status(bundle), *verdicts(bundle)]
+    delivered = read_as_stored(spark, entries, "form_entries")
+    require_columns(delivered, ["entry_id", *features], f"the form_entries table at {entries}")
+    checked = records.from_fields(delivered, features)
+    return write_judged(score_or_reject(checked, bundle.model, "entry_id", columns), out_dir)
+
+
+def verdicts(bundle: Bundle) -> list[Column | str]:
+    """A score's class and confidence, the critical class's probability and the follow-up flag."""
+    return [
+        "predicted",
+        "confidence",
+        probability(bundle.model.class_names[bundle.critical_label]),
+        needs_review(bundle.critical_label).alias("needs_review"),
+    ]
+
 
-    A rerun replaces both tables. Returns them by name, as read back.
-    """
-    model = load_scoring_model(spark, model_path)
-    delivered = read_table(spark, requests, SCORE_REQUESTS)
-    checked = records.from_lists(delivered, "measurements", MEASUREMENTS)
-    scores = score_records(records.accepted(checked), model, "request_id").select(
-        "request_id", "predicted", "confidence", *map(probability, model.class_names)
-    )
-    quarantine = drop_copies(records.rejected(checked, "request_id", MEASUREMENTS), "request_id")
-    return write_tables({SCORES: scores, QUARANTINE: quarantine}, out_dir)
+def range_status(bundle: Bundle) -> Column:
+    """'out_of_range' if a value lies beyond the ranges in the bundle's card, else 'ok'."""
+    if bundle.card is None:
+        raise ValueError("the bundle has no card to take the form's ranges from")
+    is_outside = any_out_of_range(bundle.card.ranges, bundle.model.features)
+    return F.when(is_outside, "out_of_range").otherwise("ok").alias("status")
+
+
+def write_judged(judged: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write both tables from the narrow result of ``score_or_reject``, which is computed once."""
+    with cached(judged):
+        scores, rejects = scores_and_rejects(judged)
+        return write_tables({SCORES: scores, QUARANTINE: rejects}, out_dir)
 
 
 def admit_records(
@@ -59,3 +113,7 @@ def admit_records(
     write_table(drop_copies(rejects, id_column), out_dir, QUARANTINE)
     log.info("Rejected records and their reasons are in %s/%s", out_dir, QUARANTINE)
     return drop_copies(records.accepted(checked), id_column)
+
+
+def _all_probabilities(bundle: Bundle) -> list[Column | str]:
+    return ["predicted", "confidence", *map(probability, bundle.model.class_names)]

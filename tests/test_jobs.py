@@ -1,13 +1,16 @@
 """What the batch jobs write, and how they behave when rerun or stopped."""
 
 from dataclasses import replace
+from datetime import datetime
 from unittest.mock import Mock
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from cytoscore.models.bundles import Bundle, load_bundle, save_bundle
+from cytoscore.models.linear import LinearModel
 from cytoscore.plans import confirm, explore, ingest, predict, score, stages
 from cytoscore.queries import lifecycle, monitoring
 from cytoscore.queries.inputs import Inputs
@@ -132,6 +135,50 @@ def test_confirmations_wait_for_their_requests_and_a_grown_batch_is_applied_agai
     assert_matches_sql(outcomes, monitoring.CASE_OUTCOMES_SQL, rough_dir)
 
 
+def test_deliveries_of_equal_size_are_all_applied_and_none_twice(
+    spark, rough_dir, tmp_path, monkeypatch
+):
+    folders = tmp_path / "requests", tmp_path / "confirmations"
+    moment = datetime(2025, 2, 1)
+
+    def merged():
+        paths = *folders, f"{rough_dir}/saved_linear.parquet", tmp_path / "cases"
+        return confirm.merge_confirmed_diagnoses(spark, *paths).toPandas()
+
+    def confirm_all(diagnosis):
+        truth = {"diagnosis": diagnosis, "confirmed_at": moment, "received_at": moment}
+        ids = {"confirmation_id": range(200 * diagnosis, 200 * diagnosis + 151)}
+        rows = pd.DataFrame({**ids, "request_id": range(151), **truth})
+        deliver(pa.table(_in_microseconds(rows.astype({"diagnosis": "int32"}))), folders[1], 0)
+
+    folders[1].mkdir()
+    for number, ids in enumerate([range(50), range(50, 100), range(100, 151)]):
+        lists = {"request_id": ids, "measurements": [[1.0] * 30] * len(ids), "received_at": moment}
+        deliver(pa.table(_in_microseconds(pd.DataFrame(lists))), folders[0], number)
+        assert len(merged()) == ids.stop
+    confirm_all(0)
+    assert list(merged()["actual"]) == ["malignant"] * 151
+    # The corrections take the place of the very file that they correct.
+    confirm_all(1)
+    assert list(merged()["actual"]) == ["benign"] * 151
+    monkeypatch.setattr(LinearModel, "score", Mock(side_effect=AssertionError("scored again")))
+    assert len(merged()) == 151
+
+
+def _in_microseconds(rows):
+    return rows.astype({name: "datetime64[us]" for name in rows if name.endswith("_at")})
+
+
+def test_a_stored_prediction_stands_when_a_newer_model_scores_its_copy(spark, rough_dir, tmp_path):
+    model = Inputs(spark, rough_dir).linear_model
+    paths = [tmp_path / "requests", f"{rough_dir}/confirmations.parquet", tmp_path / "model"]
+    for number, version in enumerate([model, replace(model, intercept=1000.0)]):
+        save_bundle(spark, Bundle(version), paths[2])
+        deliver(pq.read_table(f"{rough_dir}/score_requests.parquet"), paths[0], number)
+        outcomes = confirm.merge_confirmed_diagnoses(spark, *paths, tmp_path / "cases", "year")
+    assert_matches_sql(outcomes, monitoring.CASE_OUTCOMES_SQL, rough_dir)
+
+
 def test_stages_finish_over_two_runs(spark, rough_dir, samples):
     rows = lifecycle.run_all_stages(spark, rough_dir).orderBy("stage_no").collect()
     train, test = samples.query("not is_test"), samples.query("is_test")
@@ -161,6 +208,7 @@ def test_a_restart_redoes_only_the_unfinished_stage(spark, biopsies, tmp_path, m
         "folds": 5,
         "confusion_matrix": 4,
         "class_report": 5,
+        "class_weights": 60,
         "influential_features": 10,
         "summary": 1,
     }
