@@ -22,9 +22,10 @@ from cytoscore.plans import (
     score,
     stages,
     train,
+    workflow,
 )
 from cytoscore.queries.catalog import all_queries
-from cytoscore.spec import Settings
+from cytoscore.spec import BIOPSY_SPEC, Settings, TableSpec
 from cytoscore.streaming import monitors, serving
 from cytoscore.streaming.runner import Pace
 
@@ -36,8 +37,12 @@ JOBS: dict[str, Callable] = {
     "train": train.train_evaluate_save,
     "predict": predict.predict_with_saved_bundle,
     "train-compact": compact.train_compact_forest,
+    "show-card": compact.show_saved_card,
     "run-all": stages.run_all_stages,
+    "workflow": workflow.run_workflow,
     "score": score.score_requests_to_table,
+    "score-records": score.score_named_records_to_table,
+    "score-form": score.score_form_entries_to_table,
     "confirm": confirm.merge_confirmed_diagnoses,
     "retrain": retrain.retrain_with_confirmations,
     "serve-requests": serving.score_request_stream,
@@ -50,9 +55,11 @@ JOBS: dict[str, Callable] = {
 
 # A job's parameters of these names are its positional arguments.
 PATHS = {
-    "table": "the labelled biopsies (Parquet)",
+    "table": "the labelled table (Parquet)",
     "source": "the folder in which Parquet files arrive",
     "requests": "the score requests (Parquet)",
+    "named_records": "the records of name and value pairs (Parquet)",
+    "entries": "the form entries (Parquet)",
     "confirmations": "the confirmed diagnoses (Parquet)",
     "model_dir": "the folder of the model bundle",
     "model_path": "a model bundle, or the table of a linear model or a forest",
@@ -91,6 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     command.add_argument("data_dir", help="the folder with one <table>.parquet per input table")
     command.add_argument("--out", help="write the whole result to this new Parquet table")
+    command.add_argument("--rejects", help="the folder for the records that the query rejects")
     return parser
 
 
@@ -102,9 +110,30 @@ def _add_arguments(command: argparse.ArgumentParser, parameter: str) -> None:
                 command.add_argument(
                     option, type=type(default), default=default, help="default: %(default)s"
                 )
+        case "spec":
+            described = command.add_argument_group("another table than the biopsies")
+            described.add_argument("--id-column", default=BIOPSY_SPEC.id_column)
+            described.add_argument("--label-column", default=BIOPSY_SPEC.label_column)
+            for option, default, meaning in (
+                ("--features", BIOPSY_SPEC.features, "the numeric columns to learn from"),
+                ("--class-names", BIOPSY_SPEC.class_names, "the names of the labels 0, 1, ..."),
+            ):
+                described.add_argument(
+                    option, type=_names, default=default, metavar="A,B,...", help=meaning
+                )
+            described.add_argument(
+                "--critical-label", type=int, default=0, help="the label that must not be missed"
+            )
+        case "adopt_newest":
+            command.add_argument(
+                "--adopt-newest", action="store_true", help="change to the newest saved model"
+            )
         case "pace":
             command.add_argument("--interval", help="keep running at this pace, e.g. '1 minute'")
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+            command.add_argument(
+                "--retention", type=int, default=Pace.retention, help="versions to keep readable"
+            )
         case "overrides":
             command.add_argument(
                 "--set",
@@ -125,7 +154,7 @@ def _add_arguments(command: argparse.ArgumentParser, parameter: str) -> None:
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> object:
     job, given = JOBS[arguments.command], vars(arguments)
-    grouped = {"settings": Settings, "pace": Pace}
+    grouped = {"settings": Settings, "pace": Pace, "spec": TableSpec}
     values = {}
     for name in list(inspect.signature(job).parameters)[1:]:
         if name in grouped:
@@ -136,7 +165,12 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> object:
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    result = all_queries()[arguments.name](spark, arguments.data_dir)
+    query, options = all_queries()[arguments.name], {}
+    if arguments.rejects is not None:
+        if "rejects_dir" not in inspect.signature(query).parameters:
+            raise ValueError(f"{arguments.name} writes no table of rejects")
+        options["rejects_dir"] = arguments.rejects
+    result = query(spark, arguments.data_dir, **options)
     if arguments.out is None:
         return result
     result.write.parquet(arguments.out)
@@ -157,6 +191,10 @@ def _show(spark: SparkSession, result: object) -> None:
             result.show(ROWS_SHOWN, truncate=40)
 
 
+def _names(text: str) -> tuple[str, ...]:
+    return tuple(text.split(","))
+
+
 def _override(text: str) -> tuple[str, float]:
     feature, _, value = text.partition("=")
     return feature, float(value)

@@ -28,7 +28,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = map(Inputs(spark, data_dir).path, (SCORE_REQUESTS, SAVED_LINEAR))
     out_dir = fresh_folder(spark, "request-stream")
     serving.score_request_stream(spark, *paths, out_dir).awaitTermination()
-    return read_appended(spark, out_dir, SCORES)
+    return read_appended(spark, out_dir, SCORES).drop("model_version")
 
 
 FLAGGED_REQUEST_SCORES_SQL = f"""

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cytoscore.functions.classes import actual_name, needs_review
 from cytoscore.functions.features import all_finite
 from cytoscore.operators import records
-from cytoscore.operators.evaluation import confusion_matrix
 from cytoscore.operators.keys import drop_copies
 from cytoscore.operators.labeled import labeled_table
 from cytoscore.operators.monitoring import case_events, merge_cases, predicted_cases
 from cytoscore.operators.profiling import feature_summary
-from cytoscore.plans.score import load_scoring_model
-from cytoscore.sources.current_tables import KeyedTable, SnapshotTable
+from cytoscore.sources.current_tables import RETENTION, KeyedTable, SnapshotTable
 from cytoscore.sources.files import join_path
 from cytoscore.sources.schemas import BIOPSIES, CONFIRMATIONS, FORM_ENTRIES, SCORE_REQUESTS
-from cytoscore.sources.tables import stream_table
-from cytoscore.spec import BIOPSY_SPEC, MEAN_MEASUREMENTS, MEASUREMENTS
+from cytoscore.sources.tables import literal_table, stream_table
+from cytoscore.sources.workspace import cached
+from cytoscore.spec import BIOPSY_SPEC, TableSpec
+from cytoscore.streaming.pins import pinned_bundle
 from cytoscore.streaming.runner import UNTIL_CAUGHT_UP, Pace, start_stream
 
 
@@ -32,40 +35,46 @@ def track_feature_profile(
     profile = feature_summary(samples, spec.features, [spec.label_column]).select(
         actual_name(spec).alias("class_name"), "feature", "n", "lowest", "highest", "average", "std"
     )
-    output = profile_table(spark, out_dir)
+    output = profile_table(spark, out_dir, pace.retention)
     return start_stream(profile, lambda rows, _: output.replace(rows), out_dir, "complete", pace)
 
 
-def profile_table(spark: SparkSession, out_dir: str) -> SnapshotTable:
+def profile_table(spark: SparkSession, out_dir: str, retention: int = RETENTION) -> SnapshotTable:
     """Count, extremes, mean and sample deviation per class and feature."""
-    return SnapshotTable(spark, join_path(out_dir, "profile"))
+    return SnapshotTable(spark, join_path(out_dir, "profile"), retention)
 
 
 def track_daily_flags(
     spark: SparkSession, source: str, model_path: str, out_dir: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep ``daily_flags_table`` current. A late entry updates the day it was submitted on."""
-    model = load_scoring_model(spark, model_path)
     arriving = stream_table(spark, source, FORM_ENTRIES, pace.files_per_batch)
-    entries = drop_copies(arriving, "entry_id").withColumn("valid", all_finite(MEAN_MEASUREMENTS))
-    valid = F.col("valid")
-    # Invalid entries pass through the model with stand-in values, and their scores are ignored.
+    bundle = pinned_bundle(spark, model_path, out_dir)
+    is_valid = all_finite(bundle.model.features)
+    entries = bundle.model.score(arriving).select(
+        "entry_id",
+        "lab_id",
+        F.col("submitted_at").cast("date").alias("entry_date"),
+        (~is_valid).alias("invalid"),
+        (is_valid & needs_review(bundle.critical_label)).alias("flagged"),
+    )
     days = (
-        model.score(entries.fillna(0.0, MEAN_MEASUREMENTS))
-        .groupBy("lab_id", F.col("submitted_at").cast("date").alias("entry_date"))
+        drop_copies(entries, "entry_id")
+        .groupBy("lab_id", "entry_date")
         .agg(
             F.count("*").alias("n_entries"),
-            F.count_if(~valid).alias("n_invalid"),
-            F.count_if(valid & needs_review(BIOPSY_SPEC.critical_label)).alias("n_flagged"),
+            F.count_if("invalid").alias("n_invalid"),
+            F.count_if("flagged").alias("n_flagged"),
         )
     )
-    output = daily_flags_table(spark, out_dir)
+    output = daily_flags_table(spark, out_dir, pace.retention)
     return start_stream(days, lambda rows, _: output.upsert(rows), out_dir, "update", pace)
 
 
-def daily_flags_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+def daily_flags_table(spark: SparkSession, out_dir: str, retention: int = RETENTION) -> KeyedTable:
     """Entries, invalid entries and entries flagged for follow-up, per lab and day."""
-    return KeyedTable(spark, join_path(out_dir, "daily_flags"), ["lab_id", "entry_date"])
+    path = join_path(out_dir, "daily_flags")
+    return KeyedTable(spark, path, ["lab_id", "entry_date"], retention=retention)
 
 
 def track_confusion_matrix(
@@ -79,26 +88,51 @@ def track_confusion_matrix(
     """Keep ``matrix_table`` current as requests and their confirmations arrive in any order.
 
     A stream-stream join cannot take back a match when a diagnosis is corrected. So both streams
-    are folded into one state row per request, changed rows go to a table of confirmed cases, and
-    the matrix is counted from that narrow table.
+    are folded into one state row per request, and each batch moves only its changed cases between
+    the cells. All predictions come from the model version that the output began with.
     """
-    spec, model = BIOPSY_SPEC, load_scoring_model(spark, model_path)
     arriving = stream_table(spark, requests, SCORE_REQUESTS, pace.files_per_batch)
-    accepted = records.accepted(records.from_lists(arriving, "measurements", MEASUREMENTS))
     diagnoses = stream_table(spark, confirmations, CONFIRMATIONS, pace.files_per_batch)
-    cases = merge_cases(case_events(model.score(accepted), diagnoses, spec))
-    confirmed = predicted_cases(cases, spec).where(F.col(spec.label_column).isNotNull())
+    bundle = pinned_bundle(spark, model_path, out_dir)
+    model, spec = bundle.model, bundle.spec("request_id", "diagnosis")
+    accepted = records.accepted(records.from_lists(arriving, "measurements", model.features))
+    cases = predicted_cases(merge_cases(case_events(model.score(accepted), diagnoses, spec)), spec)
+    confirmed = cases.select("request_id", _cell(spec).alias("cell")).dropna()
 
-    stored_cases = KeyedTable(spark, join_path(out_dir, "confirmed_cases"), ["request_id"])
-    matrix = matrix_table(spark, out_dir)
+    path = join_path(out_dir, "confirmed_cases")
+    cells = KeyedTable(spark, path, ["request_id"], retention=pace.retention)
+    matrix = matrix_table(spark, out_dir, pace.retention)
 
     def write_batch(changed: DataFrame, _: int) -> None:
-        stored_cases.upsert(changed)
-        matrix.replace(confusion_matrix(stored_cases.read(), spec))
+        counts = _move_cases(cells, changed)
+        names = product(spec.class_names, repeat=2)
+        rows = [(*pair, counts[cell]) for cell, pair in enumerate(names)]
+        ddl = "actual string, predicted string, n bigint"
+        matrix.replace(literal_table(spark, rows, ddl).coalesce(1))
 
     return start_stream(confirmed, write_batch, out_dir, "update", pace)
 
 
-def matrix_table(spark: SparkSession, out_dir: str) -> SnapshotTable:
+def matrix_table(spark: SparkSession, out_dir: str, retention: int = RETENTION) -> SnapshotTable:
     """Confirmed requests counted by actual and predicted class."""
-    return SnapshotTable(spark, join_path(out_dir, "confusion_matrix"))
+    return SnapshotTable(spark, join_path(out_dir, "confusion_matrix"), retention)
+
+
+def _cell(spec: TableSpec) -> Column:
+    """A case's cell in the matrix, counted row by row."""
+    return F.col(spec.label_column) * len(spec.class_names) + F.col("prediction")
+
+
+def _move_cases(cells: KeyedTable, changed: DataFrame) -> Counter[int]:
+    """Take the changed cases out of their stored cells and put them into their new ones.
+
+    Counts and cases are committed together, so a repeated batch finds nothing left to move.
+    """
+    counts = Counter(dict(cells.progress().get("counts", [])))
+    with cached(changed):
+        moves = changed.withColumn("step", F.lit(1))
+        if cells.exists():
+            moves = moves.unionByName(cells.lookup(changed).withColumn("step", F.lit(-1)))
+        counts.update(dict(moves.groupBy("cell").sum("step").collect()))
+        cells.upsert(changed, {"counts": list(counts.items())})
+    return counts

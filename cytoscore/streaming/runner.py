@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cytoscore.sources.files import join_path
+from cytoscore.sources.current_tables import RETENTION
+from cytoscore.sources.files import exists, join_path
 from cytoscore.sources.tables import write_table
+from cytoscore.sources.workspace import session_setting
 
 CHECKPOINT_FOLDER = "_checkpoint"
+MOST_PARTITIONS = 2**31 - 1
 
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,10 +30,12 @@ class Pace:
     """With no ``interval``, such as '1 minute', a query handles what has arrived and then ends.
 
     A backlog is worked off ``files_per_batch`` files at a time, which bounds what a stop repeats.
+    A table that is kept current stays readable as it was for ``retention`` batches.
     """
 
     interval: str | None = None
     files_per_batch: int = 1000
+    retention: int = RETENTION
 
 
 UNTIL_CAUGHT_UP = Pace()
@@ -48,13 +53,23 @@ def start_stream(
     After a stop Spark repeats the unfinished batch, so ``write_batch`` must bear being repeated.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+
+    def write_unordered(batch: DataFrame, batch_id: int) -> None:
+        # A batch may claim an order on columns that it no longer has, and Spark then fails to read
+        # it from a cache. Coalescing to no fewer partitions drops that claim and moves no row.
+        write_batch(batch.coalesce(MOST_PARTITIONS), batch_id)
+
     writer = (
-        rows.writeStream.foreachBatch(write_batch)
+        rows.writeStream.foreachBatch(write_unordered)
         .outputMode(output_mode)
         .option("checkpointLocation", join_path(out_dir, CHECKPOINT_FOLDER))
         .trigger(**trigger)
     )
-    with _session_defaults(rows.sparkSession, STATE_STORE_DEFAULTS):
+    # Settings that the user has left open are filled in. A query copies them when it starts.
+    with ExitStack() as block:
+        for key, value in STATE_STORE_DEFAULTS.items():
+            if rows.sparkSession.conf.get(key, None) is None:
+                block.enter_context(session_setting(rows.sparkSession, key, value))
         return writer.start()
 
 
@@ -63,19 +78,11 @@ def append_batch(rows: DataFrame, out_dir: str, name: str, batch_id: int) -> Non
     write_table(rows, join_path(out_dir, name), f"batch_id={batch_id}")
 
 
+def has_batch(spark: SparkSession, out_dir: str, name: str, batch_id: int) -> bool:
+    """Whether ``append_batch`` has finished that batch's partition."""
+    return exists(spark, join_path(out_dir, name, f"batch_id={batch_id}", "_SUCCESS"))
+
+
 def read_appended(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """All that ``append_batch`` has added to a table."""
-    return spark.read.parquet(join_path(out_dir, name)).drop("batch_id")
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the user has left open. A query copies them when it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    """All that ``append_batch`` has added to a table, whose columns may differ between models."""
+    return spark.read.parquet(join_path(out_dir, name), mergeSchema=True).drop("batch_id")

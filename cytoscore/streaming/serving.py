@@ -1,46 +1,49 @@
-"""Score requests, form entries and scenarios as they arrive, with a model that is loaded once."""
+"""Score requests, form entries and scenarios as they arrive, with a model that is loaded once.
 
-from __future__ import annotations
+Every job keeps to its pinned model version (see ``pins``), takes feature order and class names from
+it, and writes it beside each score as ``model_version``.
+"""
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cytoscore.functions.classes import needs_review, probability
-from cytoscore.models.bundles import Bundle, load_bundle
-from cytoscore.models.card import FeatureRange
+from cytoscore.models.bundles import Bundle
 from cytoscore.operators import records
-from cytoscore.operators.keys import drop_copies
-from cytoscore.operators.labeled import labeled_table
-from cytoscore.operators.profiling import observed_ranges
-from cytoscore.operators.scenarios import any_out_of_range, latest_overrides, what_if
+from cytoscore.operators.scenarios import latest_overrides, what_if
+from cytoscore.operators.scoring import score_or_reject, scores_and_rejects
 from cytoscore.plans.compact import load_or_train_compact_forest
-from cytoscore.plans.score import QUARANTINE, SCORES, load_scoring_model
-from cytoscore.sources import files
-from cytoscore.sources.current_tables import KeyedTable
-from cytoscore.sources.schemas import BIOPSIES, FORM_ENTRIES, SCENARIO_EDITS, SCORE_REQUESTS
-from cytoscore.sources.tables import read_table, stream_table
+from cytoscore.plans.score import QUARANTINE, SCORES, range_status, verdicts
+from cytoscore.sources.current_tables import RETENTION, KeyedTable
+from cytoscore.sources.files import join_path
+from cytoscore.sources.schemas import FORM_ENTRIES, SCENARIO_EDITS, SCORE_REQUESTS
+from cytoscore.sources.tables import stream_table
 from cytoscore.sources.workspace import cached
-from cytoscore.spec import BIOPSY_SPEC, DEFAULT_SETTINGS, MEASUREMENTS, Settings
-from cytoscore.streaming.runner import UNTIL_CAUGHT_UP, Pace, append_batch, start_stream
+from cytoscore.spec import BIOPSY_SPEC, DEFAULT_SETTINGS, Settings
+from cytoscore.streaming.pins import has_pinned_bundle, pinned_bundle, pinned_ranges
+from cytoscore.streaming.runner import UNTIL_CAUGHT_UP, Pace, append_batch, has_batch, start_stream
 
 
 def score_request_stream(
-    spark: SparkSession, source: str, model_path: str, out_dir: str, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    source: str,
+    model_path: str,
+    out_dir: str,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    adopt_newest: bool = False,
 ) -> StreamingQuery:
-    """Append each request once to ``scores``, or to ``quarantine`` if its list is malformed."""
-    model = load_scoring_model(spark, model_path)
-    arriving = stream_table(spark, source, SCORE_REQUESTS, pace.files_per_batch)
-    checked = records.from_lists(arriving, "measurements", MEASUREMENTS)
-    new_requests = drop_copies(checked.select("request_id", "fault", *MEASUREMENTS), "request_id")
-
-    def score(requests: DataFrame) -> DataFrame:
-        return _verdicts(model.score(requests), "request_id")
+    """Append each request once to ``scores``, or to ``quarantine`` if its list is malformed.
 
-    return _serve(new_requests, "request_id", MEASUREMENTS, score, out_dir, pace)
+    A restart keeps the model version in use until ``adopt_newest`` is set. Even then, a request
+    that comes again keeps its first score.
+    """
+    arriving = stream_table(spark, source, SCORE_REQUESTS, pace.files_per_batch)
+    bundle = pinned_bundle(spark, model_path, out_dir, adopt_newest)
+    checked = records.from_lists(arriving, "measurements", bundle.model.features)
+    columns = [*verdicts(bundle), _version(bundle)]
+    return _serve(score_or_reject(checked, bundle.model, "request_id", columns), out_dir, pace)
 
 
 def serve_form_entries(
@@ -51,6 +54,7 @@ def serve_form_entries(
     out_dir: str,
     settings: Settings = DEFAULT_SETTINGS,
     pace: Pace = UNTIL_CAUGHT_UP,
+    adopt_newest: bool = False,
 ) -> StreamingQuery:
     """Append each form entry once to ``scores``, or to ``quarantine`` if a value is not finite.
 
@@ -58,18 +62,13 @@ def serve_form_entries(
     there. An entry's ``status`` is 'out_of_range' if a value lies beyond the ranges in the model's
     card, else 'ok'. Such entries are still scored, unclamped.
     """
-    bundle = _pinned_bundle(spark, table, model_dir, out_dir, settings)
-    features = bundle.model.features
     arriving = stream_table(spark, source, FORM_ENTRIES, pace.files_per_batch)
-    new_entries = drop_copies(arriving.select("entry_id", *features), "entry_id")
-    status = F.when(any_out_of_range(bundle.card.ranges, features), "out_of_range").otherwise("ok")
-
-    def score(entries: DataFrame) -> DataFrame:
-        scored = bundle.model.score(entries.withColumn("status", status))
-        return _verdicts(scored, "entry_id", "status")
-
-    checked = records.from_fields(new_entries, features)
-    return _serve(checked, "entry_id", features, score, out_dir, pace)
+    if not has_pinned_bundle(spark, out_dir):
+        load_or_train_compact_forest(spark, table, model_dir, settings)
+    bundle = pinned_bundle(spark, model_dir, out_dir, adopt_newest)
+    checked = records.from_fields(arriving, bundle.model.features)
+    columns = [range_status(bundle), *verdicts(bundle), _version(bundle)]
+    return _serve(score_or_reject(checked, bundle.model, "entry_id", columns), out_dir, pace)
 
 
 def score_scenario_stream(
@@ -82,77 +81,39 @@ def score_scenario_stream(
 ) -> StreamingQuery:
     """Keep ``scenario_table`` current as edits arrive in any order.
 
-    Scenarios start from the average sample of ``table``. That baseline is noted at the first
-    start, so that all rows of the output rest on the same one.
+    Scenarios start from the average sample of ``table``. That baseline is pinned like the model,
+    so that all rows of the output rest on the same one.
     """
-    model = load_scoring_model(spark, model_path)
-    ranges = _pinned_ranges(spark, table, out_dir)
     edits = stream_table(spark, source, SCENARIO_EDITS, pace.files_per_batch)
-    scenarios = what_if(latest_overrides(edits, model.features), ranges, model).select(
-        "scenario_id",
-        "n_overrides",
-        "in_range",
-        "predicted",
-        "confidence",
-        probability(BIOPSY_SPEC.critical_name),
+    bundle = pinned_bundle(spark, model_path, out_dir)
+    ranges = pinned_ranges(spark, table, BIOPSY_SPEC, out_dir)
+    overrides = latest_overrides(edits, bundle.model.features)
+    scenarios = what_if(overrides, ranges, bundle.model).select(
+        "scenario_id", "n_overrides", "in_range", *verdicts(bundle), _version(bundle)
     )
-    output = scenario_table(spark, out_dir)
+    output = scenario_table(spark, out_dir, pace.retention)
     return start_stream(scenarios, lambda rows, _: output.upsert(rows), out_dir, "update", pace)
 
 
-def scenario_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+def scenario_table(spark: SparkSession, out_dir: str, retention: int = RETENTION) -> KeyedTable:
     """The current prediction of every scenario."""
-    return KeyedTable(spark, files.join_path(out_dir, "scenarios"), ["scenario_id"])
+    return KeyedTable(spark, join_path(out_dir, "scenarios"), ["scenario_id"], retention=retention)
 
 
-def _serve(
-    checked: DataFrame,
-    id_column: str,
-    features: Sequence[str],
-    score: Callable[[DataFrame], DataFrame],
-    out_dir: str,
-    pace: Pace,
-) -> StreamingQuery:
+def _serve(judged: DataFrame, out_dir: str, pace: Pace) -> StreamingQuery:
     def write_batch(rows: DataFrame, batch_id: int) -> None:
+        # The scores go last and settle the batch, so that a repeat under another model leaves both
+        # tables alone. Its rows must still be run through, for the state to learn their ids.
+        if has_batch(rows.sparkSession, out_dir, SCORES, batch_id):
+            rows.write.format("noop").mode("append").save()
+            return
         with cached(rows):
-            append_batch(score(records.accepted(rows)), out_dir, SCORES, batch_id)
-            append_batch(records.rejected(rows, id_column, features), out_dir, QUARANTINE, batch_id)
-
-    return start_stream(checked, write_batch, out_dir, "append", pace)
+            scores, rejects = scores_and_rejects(rows)
+            append_batch(rejects, out_dir, QUARANTINE, batch_id)
+            append_batch(scores, out_dir, SCORES, batch_id)
 
-
-def _verdicts(scored: DataFrame, *keep: str) -> DataFrame:
-    return scored.select(
-        *keep,
-        "predicted",
-        "confidence",
-        probability(BIOPSY_SPEC.critical_name),
-        needs_review(BIOPSY_SPEC.critical_label).alias("needs_review"),
-    )
+    return start_stream(judged, write_batch, out_dir, "append", pace)
 
 
-def _pinned_bundle(
-    spark: SparkSession, table: str, model_dir: str, out_dir: str, settings: Settings
-) -> Bundle:
-    """The bundle version that this output began with, even if a newer one has been saved since."""
-    pin_path = files.join_path(out_dir, "_bundle.json")
-    pin = files.read_note(spark, pin_path)
-    if pin is not None:
-        return load_bundle(spark, model_dir, pin["version"])
-    bundle, _ = load_or_train_compact_forest(spark, table, model_dir, settings)
-    if bundle.card is None:
-        raise ValueError(f"the bundle at {model_dir} has no card to take the form's ranges from")
-    files.write_note(spark, pin_path, {"version": bundle.version})
-    return bundle
-
-
-def _pinned_ranges(spark: SparkSession, table: str, out_dir: str) -> dict[str, FeatureRange]:
-    """The feature ranges that this output began with, even if the table has grown since."""
-    pin_path = files.join_path(out_dir, "_ranges.json")
-    pin = files.read_note(spark, pin_path)
-    if pin is not None:
-        return {name: FeatureRange(**seen) for name, seen in pin.items()}
-    samples = labeled_table(read_table(spark, table, BIOPSIES), BIOPSY_SPEC)
-    ranges = observed_ranges(samples, BIOPSY_SPEC)
-    files.write_note(spark, pin_path, {name: asdict(seen) for name, seen in ranges.items()})
-    return ranges
+def _version(bundle: Bundle) -> Column:
+    return F.lit(bundle.version).alias("model_version")

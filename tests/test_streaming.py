@@ -1,6 +1,7 @@
 """Streams reach the batch result through shuffled deliveries, a crash and restarts."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from cytoscore.plans.compact import train_compact_forest
 from cytoscore.plans.score import QUARANTINE, SCORES
 from cytoscore.queries import streams
 from cytoscore.queries.inputs import Inputs
+from cytoscore.sources.workspace import session_setting
 from cytoscore.streaming import monitors, runner, serving
 from cytoscore.streaming.runner import Pace, read_appended
 from tests import brute_force
@@ -63,7 +65,7 @@ def test_each_request_is_scored_or_quarantined_once(spark, rough_dir, replay, ta
         return serving.score_request_stream(spark, source, table("saved_linear"), out)
 
     replay(["score_requests"], start, between_scores_and_quarantine())
-    scores = read_appended(spark, out, SCORES)
+    scores = read_appended(spark, out, SCORES).where("model_version = 1").drop("model_version")
     assert_matches_sql(scores, streams.FLAGGED_REQUEST_SCORES_SQL, rough_dir)
     assert served_ids(spark, out) == list(brute_force.read(rough_dir, "score_requests").request_id)
 
@@ -90,7 +92,8 @@ def test_an_old_edit_never_undoes_a_newer_one(spark, rough_dir, replay, table, o
         return serving.score_scenario_stream(spark, source, baseline, model, out)
 
     replay(["scenario_edits"], start, stopping_before_note())
-    current = serving.scenario_table(spark, out).read().drop("in_range", "confidence")
+    columns = ["scenario_id", "n_overrides", "predicted", "p_malignant"]
+    current = serving.scenario_table(spark, out).read().select(columns)
     assert_matches_sql(current, streams.CURRENT_SCENARIOS_SQL, rough_dir)
 
 
@@ -130,6 +133,80 @@ def test_corrections_move_requests_between_cells(spark, rough_dir, replay, table
     assert_matches_sql(matrix, streams.LIVE_CONFUSION_MATRIX_SQL, rough_dir)
 
 
+def test_forty_batches_and_a_crash_give_the_batch_matrix_and_leave_few_versions(
+    spark, rough_dir, table, out, tmp_path
+):
+    feeds = ["score_requests", "confirmations"]
+    for name in feeds:
+        for number, part in enumerate(cut(pq.read_table(table(name)), 40)):
+            deliver(part, tmp_path / name, number)
+
+    def run():
+        paths = [*(str(tmp_path / name) for name in feeds), table("saved_linear"), out]
+        with session_setting(spark, "spark.sql.shuffle.partitions", 1):
+            query = monitors.track_confusion_matrix(spark, *paths, Pace(None, 1, retention=2))
+        query.awaitTermination()
+        return query
+
+    # After the cases of a batch have been stored, but before its matrix.
+    with stopping_before_note(call_no=44):
+        run()
+    assert run().lastProgress.batchId == 39
+    matrix = monitors.matrix_table(spark, out).read()
+    assert_matches_sql(matrix, streams.LIVE_CONFUSION_MATRIX_SQL, rough_dir)
+    assert len(list(Path(out, "confusion_matrix").iterdir())) <= 5
+    assert len(list(Path(out, "confirmed_cases").iterdir())) <= 12
+
+
+def test_copies_after_a_retrain_leave_the_matrix_unchanged(spark, rough_dir, table, out, tmp_path):
+    model = Inputs(spark, rough_dir).linear_model
+    paths = [str(tmp_path / "requests"), table("confirmations"), tmp_path / "model", out]
+    for number, version in enumerate([model, replace(model, intercept=1000.0)]):
+        save_bundle(spark, Bundle(version), tmp_path / "model")
+        deliver(pq.read_table(table("score_requests")), tmp_path / "requests", number)
+        monitors.track_confusion_matrix(spark, *paths).awaitTermination()
+    matrix = monitors.matrix_table(spark, out).read()
+    assert_matches_sql(matrix, streams.LIVE_CONFUSION_MATRIX_SQL, rough_dir)
+
+
+def test_a_newer_model_waits_to_be_adopted_and_never_changes_a_score(
+    spark, rough_dir, table, out, tmp_path
+):
+    source, models = tmp_path / "incoming", tmp_path / "model"
+    first = replace(Inputs(spark, rough_dir).linear_model, class_names=("urgent", "routine"))
+    parts = cut(pq.read_table(table("score_requests")), 3)
+
+    def serve(number, **options):
+        deliver(parts[number], source, number)
+        serving.score_request_stream(spark, str(source), models, out, **options).awaitTermination()
+        return read_appended(spark, out, SCORES).toPandas().set_index("request_id").sort_index()
+
+    save_bundle(spark, Bundle(first), models)
+    serve(0)
+    save_bundle(spark, Bundle(replace(first, intercept=1e6), critical_label=1), models)
+    before = serve(1)
+    assert set(before["model_version"]) == {1}
+    assert list(before["needs_review"]) == list(before["predicted"] == "urgent")
+
+    # As if the stop had come after the last batch was written, but before Spark noted that.
+    for name in ("1", ".1.crc"):
+        Path(out, runner.CHECKPOINT_FOLDER, "commits", name).unlink(missing_ok=True)
+    after = serve(2, adopt_newest=True)
+    assert after.loc[before.index, before.columns].equals(before)
+    later = after.drop(before.index)[["model_version", "predicted", "p_routine", "needs_review"]]
+    assert set(later.itertuples(index=False)) == {(2, "routine", 1.0, True)}
+    assert served_ids(spark, out) == list(brute_force.read(rough_dir, "score_requests").request_id)
+
+
+def test_no_feature_reaches_python_or_the_state_of_the_request_stream(spark, table, out, capsys):
+    query = serving.score_request_stream(spark, table("score_requests"), table("saved_linear"), out)
+    query.awaitTermination()
+    query.explain()
+    later_steps, python_input = capsys.readouterr().out.split("MapInArrow")
+    assert "StreamingDeduplicate" in later_steps
+    assert "mean_radius" not in later_steps + python_input.splitlines()[0]
+
+
 def test_a_paced_query_keeps_running_and_leaves_the_session_as_it_was(spark, table, out):
     pace = Pace(interval="100 milliseconds", files_per_batch=2)
     settings_before = spark.conf.getAll
