@@ -19,7 +19,8 @@ def test_the_python_example_runs(spark, tmp_path, capsys):
 
 
 def test_the_shown_commands_parse_and_every_job_is_listed():
-    for arguments in re.findall(r"^python -m cytoscore (.*)$", README, re.MULTILINE):
+    unwrapped = README.replace("\\\n", "")
+    for arguments in re.findall(r"^python -m cytoscore (.*)$", unwrapped, re.MULTILINE):
         cli.build_parser().parse_args(shlex.split(arguments))
     assert all(f"`{command}`" in README for command in cli.JOBS)
 
