@@ -7,7 +7,9 @@ An empty table passes through every stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import argparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoscore.llm.decontamination import find_contamination
@@ -72,6 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="the new Parquet table for the result")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, arguments.data_dir).write.parquet(arguments.out)
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """Rename all columns but id and text, so that no result of an operator replaces one."""
     return docs.toDF(*[_shield(name, at) for at, name in enumerate(docs.columns)])
@@ -81,7 +92,7 @@ def _shield(name: str, at: int) -> str:
     return name if name in ("doc_id", "text", "n_chars") else f"column_{at}"
 
 
-def _restored(docs: DataFrame, new_text: str = "text") -> list:
+def _restored(docs: DataFrame, new_text: str = "text") -> list[Column]:
     """The columns of ``docs`` under their own names again, with the text from ``new_text``."""
     values = {name: column(_shield(name, at)) for at, name in enumerate(docs.columns)}
     values["text"] = F.col(new_text)
@@ -89,3 +100,7 @@ def _restored(docs: DataFrame, new_text: str = "text") -> list:
         is_unchanged = F.col(new_text).eqNullSafe(F.col("text"))
         values["n_chars"] = F.when(is_unchanged, F.col("n_chars")).otherwise(F.length(new_text))
     return [value.alias(name) for name, value in values.items()]
+
+
+if __name__ == "__main__":
+    main()
