@@ -11,12 +11,12 @@ from cytoscore.sources.workspace import Scratch
 def lowest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For links (node, parent) with parent below node: every node with its component's ``root``.
 
-    The root is the lowest node and has no row of its own. In each round a node adopts its lowest
+    The root is the lowest node and has no row of its own. In each pass a node adopts its lowest
     neighbour as parent, that link jumps on to the grandparent, and every other link moves to the
     parents of its ends. This is Liu and Tarjan's connect, shortcut and alter scheme: links never
-    grow in number, and a chain of n takes about log n rounds.
+    grow in number, and a chain of n takes about log n passes.
 
-    Every round is written, which cuts the lineage. It also puts plain tables on both sides of the
+    Every pass is written, which cuts the lineage. It also puts plain tables on both sides of the
     joins, so that adaptive execution can split the links of a much-linked node.
     """
     links = scratch.write(links.distinct())

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from cytoscore.llm.kernels.batches import SLICE_SIZE, offsets_of, ranges, run_offsets, slices
+from cytoscore.llm.kernels.batches import SLICE_SIZE, ranges, run_offsets, slices
 from cytoscore.llm.kernels.polynomial import PolynomialHash, top_bits
 from cytoscore.llm.kernels.words import binary_array, text_bytes
 

@@ -17,6 +17,7 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
+import zstandard
 
 Span = tuple[int, int]
 
@@ -46,19 +47,32 @@ RULES = (
 UNSCANNED = "unscanned"
 
 BASE64_DIGIT = "[A-Za-z0-9+/_-]"
-BASE64 = re.compile(rf"{BASE64_DIGIT}{{16,}}={{0,2}}")
+# Fewer digits cannot hold the shortest secret.
+MIN_BASE64_DIGITS = 16
+BASE64 = re.compile(rf"{BASE64_DIGIT}{{{MIN_BASE64_DIGITS},}}={{0,2}}")
 # Mail and key files wrap base64 into lines of 60 or more digits.
 WRAPPED_BASE64 = re.compile(rf"(?:{BASE64_DIGIT}{{60,}}\r?\n)+{BASE64_DIGIT}+={{0,2}}")
 CONTROL_BYTES = bytes([*range(9), *range(14, 32), 127])
 
+
+class _ZstdInflater:
+    """Zstandard behind the interface of the standard library's decompressors."""
+
+    unused_data = b""
+
+    def decompress(self, data: memoryview, max_length: int) -> bytes:
+        return zstandard.ZstdDecompressor().stream_reader(data).read(max_length)
+
+
 # Compressed formats by the bytes that they start with.
 INFLATERS = {
-    "gzip": ((b"\x1f\x8b",), partial(zlib.decompressobj, 31)),
-    "zlib": ((b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"), zlib.decompressobj),
-    "bzip2": ((b"BZh",), bz2.BZ2Decompressor),
-    "xz": ((b"\xfd7zXZ\x00",), partial(lzma.LZMADecompressor, memlimit=2**27)),
+    "gzip": (rb"\x1f\x8b\x08", partial(zlib.decompressobj, 31)),
+    "zlib": (rb"\x78[\x01\x5e\x9c\xda]", zlib.decompressobj),
+    "bzip2": (rb"BZh[1-9]", bz2.BZ2Decompressor),
+    "xz": (rb"\xfd7zXZ\x00", partial(lzma.LZMADecompressor, memlimit=2**27)),
+    "zstd": (rb"\x28\xb5\x2f\xfd", _ZstdInflater),
 }
-MAGIC = tuple(prefix for prefixes, _ in INFLATERS.values() for prefix in prefixes)
+MAGIC = re.compile(b"|".join(start for start, _ in INFLATERS.values()))
 
 
 def _from_percent(escape: str) -> str:
@@ -158,11 +172,13 @@ def _unwrapped(layer: Layer, budget: int) -> Iterator[Layer]:
                 yield lines
     wrapped_to = 0
     for token in BASE64.finditer(layer.text):
-        yield from _from_base64(layer, token)
-        start = token.start()
+        # The data may follow a prefix such as "v1_", and so start anywhere in a group of four.
+        start, end = token.span()
+        for shift in range(min(4, end - start - MIN_BASE64_DIGITS + 1)):
+            yield from _from_base64(layer, start + shift, end)
         if start >= wrapped_to and (wrapped := WRAPPED_BASE64.match(layer.text, start)):
             wrapped_to = wrapped.end()
-            yield from _from_base64(layer, wrapped)
+            yield from _from_base64(layer, *wrapped.span())
     if layer.parent:
         yield from _inflated(layer, budget)
 
@@ -202,23 +218,27 @@ def _unescaped(layer: Layer, escaping: Escaping, start: int, end: int) -> Layer:
     return Layer("".join(parts) + layer.text[position:end], escaping.name, layer, locate)
 
 
-def _from_base64(layer: Layer, token: re.Match) -> Iterator[Layer]:
-    """The token's content, unless it is noise, as what an ordinary long word decodes to is."""
-    digits = "".join(token[0].split()).rstrip("=")
+def _from_base64(layer: Layer, start: int, end: int) -> Iterator[Layer]:
+    """The span's content, unless it is noise, as what an ordinary long word decodes to is."""
+    token = layer.text[start:end]
+    digits = "".join(token.split()).rstrip("=")
     raw = base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
-    if raw.startswith(MAGIC):
-        yield Layer(raw.decode("latin-1"), "base64", layer, lambda *_: token.span())
-        return
-    text = raw.decode(errors="surrogateescape")
-    if 4 * len(raw.translate(None, CONTROL_BYTES).decode(errors="ignore").encode()) < 3 * len(raw):
+    if MAGIC.search(raw):
+        yield Layer(raw.decode("latin-1"), "base64", layer, lambda *_: (start, end))
+    if 8 * raw[1::2].count(0) > len(raw):
+        charset, errors, raw = "utf-16-le", "surrogatepass", raw[: len(raw) & ~1]
+    elif len(raw.translate(None, CONTROL_BYTES).decode(errors="ignore").encode()) > 0.7 * len(raw):
+        charset, errors = "utf-8", "surrogateescape"
+    else:
         return
-    line_ends = [gap.start() - at for at, gap in enumerate(re.finditer(r"\s", token[0]))]
+    text = raw.decode(charset, errors)
+    line_ends = [gap.start() - at for at, gap in enumerate(re.finditer(r"\s", token))]
 
     def locate(low: int, high: int) -> Span:
-        if not text.isascii():
-            low, high = (len(text[:at].encode(errors="surrogateescape")) for at in (low, high))
+        if len(text) < len(raw):
+            low, high = (len(text[:at].encode(charset, errors)) for at in (low, high))
         first, last = low * 4 // 3, (high * 4 - 1) // 3
-        first, last = (token.start() + at + bisect_right(line_ends, at) for at in (first, last))
+        first, last = (start + at + bisect_right(line_ends, at) for at in (first, last))
         return first, last + 1
 
     yield Layer(text, "base64", layer, locate)
@@ -227,15 +247,15 @@ def _from_base64(layer: Layer, token: re.Match) -> Iterator[Layer]:
 def _inflated(layer: Layer, budget: int) -> Iterator[Layer]:
     """The compressed streams in a layer, read just past the budget. Each maps back as a whole."""
     raw = layer.text.encode("latin-1", "replace")
-    for name, (prefixes, new_inflater) in INFLATERS.items():
-        for magic in re.finditer(b"|".join(map(re.escape, prefixes)), raw):
+    for name, (start, new_inflater) in INFLATERS.items() if MAGIC.search(raw) else ():
+        for magic in re.finditer(start, raw):
             inflater = new_inflater()
             try:
                 content = inflater.decompress(memoryview(raw)[magic.start() :], 4 * budget + 4)
-            except (OSError, zlib.error, lzma.LZMAError):
+            except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
                 continue
             span = magic.start(), len(raw) - len(inflater.unused_data)
-            charset = "latin-1" if content.startswith(MAGIC) else "utf-8"
+            charset = "latin-1" if MAGIC.match(content) else "utf-8"
             if text := content.decode(charset, "replace"):
                 yield Layer(text, name, layer, lambda *_, span=span: span)
 

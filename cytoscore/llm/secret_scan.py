@@ -29,7 +29,7 @@ def scan_secrets(
     """Scan each text, then everything that can be decoded from it, until nothing new turns up.
 
     It unwraps percent and form encoding, backslash escapes, character references, full-width and
-    invisible characters, base64, gzip, zlib, bzip2 and xz, in any order and to any depth.
+    invisible characters, UTF-16, base64, gzip, zlib, bzip2, xz and zstd, nested in any order.
 
     Adds ``secrets`` and ``redacted_text``, in place of columns of those names. A secret has its
     kind, its span in the original text (code points, end exclusive) and the encodings around it,
