@@ -23,16 +23,15 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(column(name).cast("string"))
 
 
-def document_key(id_column: str, text_column: str) -> Column:
+def document_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
     """What tells documents apart even if ids are null or repeated: the id and the text's hash.
 
-    Keys sort by id, with null ids last.
+    Keys sort by id, with null ids last. The cast gives them the nullable fields that they have when
+    read from a table. A join would otherwise add it, and shuffle rows that are already in place.
     """
-    return F.struct(
-        column(id_column).isNull().alias("unnamed"),
-        column(id_column).alias("id"),
-        F.xxhash64(column(text_column)).alias("text_hash"),
-    )
+    key = F.struct(column(id_column).isNull(), column(id_column), F.xxhash64(column(text_column)))
+    id_type = docs.schema[id_column].dataType.simpleString()
+    return key.cast(f"struct<unnamed: boolean, id: {id_type}, text_hash: long>")
 
 
 def packed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -41,7 +40,7 @@ def packed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         column(name).alias(f"c{at}") for at, name in enumerate(docs.columns) if name != text_column
     ]
     return docs.select(
-        document_key(id_column, text_column).alias("key"),
+        document_key(docs, id_column, text_column).alias("key"),
         text_of(text_column).alias("text"),
         F.struct(*others).alias("others"),
     )

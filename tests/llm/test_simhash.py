@@ -12,7 +12,7 @@ from cytoscore.llm.components import lowest_reachable
 from cytoscore.llm.kernels import gray_index
 from cytoscore.llm.simhash import drop_near_duplicates, gray_rank, near_duplicate_groups, near_links
 from cytoscore.sources.tables import literal_table
-from cytoscore.sources.workspace import Scratch
+from cytoscore.sources.workspace import Scratch, session_setting
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, prose, stored_rows, with_ids
 
@@ -93,6 +93,13 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert_same_rows(drop_near_duplicates(docs), [(7, text), (2, " "), (None, other)])
 
 
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, small_dir, final_plan):
+    docs = queries.read_corpus_table(spark, small_dir, "documents")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        above_texts, _ = final_plan(drop_near_duplicates(docs)).split("FileScan", 1)
+    assert above_texts.count("Exchange") == 1
+
+
 def test_the_query_matches_comparing_all_pairs(spark, medium_dir):
     docs = stored_rows(medium_dir, "documents")
     ids = np.array([row["doc_id"] for row in docs])
