@@ -46,7 +46,7 @@ def test_the_automaton_tracks_the_longest_match(sequences, words):
     assert len(automaton.link) <= 2 * sum(map(len, sequences))
 
 
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 @given(
     st.lists(FEW_WORDS, max_size=4),
     st.lists(FEW_WORDS, min_size=1, max_size=4),

@@ -43,7 +43,7 @@ def unigram_vocabulary(random):
     return Vocabulary(ids, {piece: -random.uniform(1, 5) for piece in ids}, str, len(ids) + 1)
 
 
-@settings(deadline=None, max_examples=150)
+@settings(max_examples=150)
 @given(st.lists(TEXTS, min_size=1, max_size=5))
 def test_ids_are_those_of_the_sentencepiece_package(encoder, library, texts):
     assert encoder(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)

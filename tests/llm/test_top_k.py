@@ -33,7 +33,7 @@ def by_scoring_all(wanted, vectors, k, skip_own_id):
         yield from ((query_id, at, key, -loss) for at, (loss, key) in enumerate(ranked[:k], 1))
 
 
-@settings(deadline=None, max_examples=150)
+@settings(max_examples=150)
 @given(VECTORS, st.integers(1, 3), st.booleans())
 def test_pruning_never_changes_a_result_or_a_tie(vectors, k, skip_own_id):
     found = search_shard(as_table(vectors[:5]), as_table(vectors), k, skip_own_id)
