@@ -110,7 +110,6 @@ class SequenceLabeller:
         labels: np.ndarray,
         steps: int = 300,
         batch_size: int = 48,
-        decay: float = 1e-3,
     ) -> None:
         """Train on random batches of sequences, of which none may be empty."""
         optimiser, random = Adam(self.parameters, 0.03, steps), np.random.default_rng(SEED)
@@ -120,7 +119,6 @@ class SequenceLabeller:
             rows = ranges(offsets[picked], lengths[picked])
             batch = features.take(rows), offsets_of(lengths[picked]), labels[rows]
             optimiser.step(self.gradients(*batch))
-            self.embedding *= 1 - decay
 
 
 def _step_order(offsets: np.ndarray) -> tuple[np.ndarray, list[int]]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html import unescape
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noscript script style template textarea title".split())
+LANDMARKS = frozenset({"article", "main"})
+OUTER = "^"
 # The open elements that a start tag ends. Every block element also ends a paragraph.
 ENDED_BY = {
     "body": ("head",),
@@ -34,6 +37,10 @@ MARKUP = re.compile(
 RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes that give an element's state or topic, such as "has-sidebar", and not what it is.
+MODIFIER = re.compile(
+    r"(?<![\w-])(?:(?:has|no|with|without|tag|category)[-_][\w-]*|[\w-]*-(?:open|closed)(?![\w-]))"
+)
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits, and no character has a number of eight.
 OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
@@ -48,6 +55,16 @@ class Block(NamedTuple):
     link_share: float
 
 
+def nested(path: frozenset[str], own: Collection[str]) -> frozenset[str]:
+    """The path inside an element with the marks ``own``.
+
+    What lies above a landmark is marked as outer, so a form around an article is not one within it.
+    """
+    if not LANDMARKS.isdisjoint(own):
+        path = frozenset(OUTER + mark.removeprefix(OUTER) for mark in path)
+    return path if path.issuperset(own) else path.union(own)
+
+
 class _Reader:
     """The open block elements, and the text that has been read since the last block boundary."""
 
@@ -73,10 +90,9 @@ class _Reader:
     def start(self, tag: str, attributes: str) -> None:
         while (innermost := self._open[-1][0]) == "p" or innermost in ENDED_BY.get(tag, ()):
             self.end(innermost)
-        path = self._open[-1][1]
-        # Classes of the whole page, such as "has-sidebar", say nothing about a single block.
+        # Classes of the whole page say nothing about a single block.
         own = {tag, *_names(attributes)} if attributes and tag not in ("html", "body") else {tag}
-        self._open.append((tag, path if own <= path else path | own))
+        self._open.append((tag, nested(self._open[-1][1], own)))
         self._n_open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -114,7 +130,7 @@ def _names(attributes: str) -> list[str]:
     words = []
     for name, value in ATTRIBUTE.findall(attributes):
         if (name := name.lower()) in ("class", "id", "role"):
-            words += NAME_WORD.findall(value)
+            words += NAME_WORD.findall(MODIFIER.sub("", value))
         elif name == "hidden" or name == "style" and INVISIBLE_STYLE.search(value):
             words.append("hidden")
     return [f".{word.lower()}" for word in words]

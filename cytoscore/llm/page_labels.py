@@ -8,10 +8,11 @@ learn from wording, links and what comes before and after a block.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from random import Random
 from typing import NamedTuple
 
-from cytoscore.llm.kernels.html_blocks import Block
+from cytoscore.llm.kernels.html_blocks import LANDMARKS, OUTER, Block, nested
 
 LabelledBlocks = list[tuple[Block, bool]]
 
@@ -70,12 +71,19 @@ FURNITURE = {
         0.7,
     ),
     "form": Region(
-        "form",
+        "form button select",
         "form search login signup subscribe",
         "Search|Your email address|Submit|Subscribe to our newsletter|Password",
         0.0,
         0.3,
     ),
+    "media": Region(
+        "svg video audio canvas object",
+        "icon player",
+        "Your browser does not support this content.|Play|Close",
+        0.0,
+        0.5,
+    ),
     "comments": Region(
         "",
         "comments comment commentlist replies reply responses discussion",
@@ -105,14 +113,23 @@ ARTICLE_BLOCKS = ("p",) * 12 + (
     "figure figcaption",
 )
 FURNITURE_BLOCKS = ("", "", "div", "div p", "p", "p", "ul li", "ol li p", "h3", "article p")
+FRAMES = ("", "", "div", "div main", "table tbody tr td")
+# How often a page has no telling markup, and how often its article has a headline.
+PLAIN_CHANCE = 0.3
+HEADLINE_CHANCE = 0.5
+# Some articles and lists are one long run, or the labeller's state would drift on long pages.
+LONG_CHANCE = 0.04
+LONG_RUN = 48
 
 EDGE_BLOCKS = 16
-LANDMARKS = frozenset({"article", "main", ".main"})
 FURNITURE_MARKS = frozenset(
     mark
     for region in FURNITURE.values()
     for mark in (*region.tags.split(), *(f".{name}" for name in region.names.split()))
 ) - {"header", ".header"}
+# An article within furniture is a teaser or a comment. Only forms wrap whole pages.
+NOT_MAIN = FURNITURE_MARKS | {OUTER + mark for mark in FURNITURE_MARKS - {"form", ".form"}}
+MAIN = LANDMARKS | {".main"}
 
 
 def labelled_by_landmarks(blocks: Sequence[Block]) -> LabelledBlocks:
@@ -122,7 +139,7 @@ def labelled_by_landmarks(blocks: Sequence[Block]) -> LabelledBlocks:
     """
     if len(blocks) > 2 * EDGE_BLOCKS:
         blocks = [*blocks[:EDGE_BLOCKS], *blocks[-EDGE_BLOCKS:]]
-    labels = [bool(block.path & LANDMARKS) and not block.path & FURNITURE_MARKS for block in blocks]
+    labels = [bool(block.path & MAIN) and not block.path & NOT_MAIN for block in blocks]
     return list(zip(blocks, labels, strict=True)) if any(labels) else []
 
 
@@ -135,9 +152,9 @@ class LayoutMixer:
 
     def page(self) -> LabelledBlocks:
         random = self._random
-        frame = random.choice([(), (), ("div",), ("div", "main"), ("table", "tbody", "tr", "td")])
-        path = frozenset([*random.choice([(), *[("html", "body")] * 5]), *frame, *self._filler()])
-        is_plain = random.random() < 0.25
+        root = random.choice(["", "body", *["html body"] * 4])
+        path = _inside(frozenset(), f"{root} {random.choice(FRAMES)}").union(self._filler())
+        is_plain = random.random() < PLAIN_CHANCE
         before = self._regions(path, is_plain, 0.5, *BEFORE_ARTICLE)
         after = self._regions(path, is_plain, 0.4, *AFTER_ARTICLE)
         article = self._article(path, is_plain) if random.random() < 0.95 else []
@@ -148,20 +165,23 @@ class LayoutMixer:
         names = random.sample(ARTICLE_NAMES, random.randint(1, 2))
         named = ["div", *(f".{name}" for name in names)]
         marks = random.choice([["article"], ["main"], ["article", *named], named, ["div"], []])
-        path = outer.union(["div"] if is_plain else marks, self._filler())
+        if not is_plain and LANDMARKS.intersection(marks) and random.random() < 0.15:
+            outer = outer.union(random.choice([["form"], ["form", ".form"]]))
+        path = nested(outer, [*(["div"] if is_plain else marks), *self._filler()])
         blocks = []
-        if random.random() < 0.8:
+        if random.random() < HEADLINE_CHANCE:
             tags = "header h1" if "article" in path and random.random() < 0.3 else "h1"
             blocks.append((_block(self._words(1, 12), path, tags), True))
-        for _ in range(random.choice([1, 1, 2, 3, 5, 8, 12])):
-            tags = random.choice(ARTICLE_BLOCKS)
+        is_long = random.random() < LONG_CHANCE
+        for _ in range(LONG_RUN if is_long else random.choice([1, 1, 2, 3, 5, 8, 12])):
+            tags = "p" if is_long else random.choice(ARTICLE_BLOCKS)
             is_short = random.random() < (0.15 if tags.endswith("p") else 0.6)
             text = self._words(1, 10) if is_short else self._paragraph()
             # Where the markup tells the regions apart, an article may use their phrases too.
             if not is_plain and random.random() < 0.08:
                 text = random.choice(random.choice([*FURNITURE.values()]).phrases.split("|"))
             blocks.append((_block(text, path, tags, random.choice([0, 0, 0, 0, 0, 0.3])), True))
-            if not is_plain and random.random() < 0.4:
+            if not (is_plain or is_long) and random.random() < 0.4:
                 kind = random.choice(sorted(FURNITURE.keys() - {"header"}))
                 blocks += [(block, False) for block in self._region(kind, path, False, most=1)]
         return blocks + ([] if is_plain else self._regions(path, False, 0.1, "comments", "footer"))
@@ -185,7 +205,8 @@ class LayoutMixer:
         tag, *names = ["div"] if is_plain else random.choice(choices)
         path, inner = outer.union(names, self._filler()), random.choice(FURNITURE_BLOCKS)
         blocks = []
-        for _ in range(random.randint(1, most)):
+        is_long = kind in LISTS and most > 1 and random.random() < LONG_CHANCE / 2
+        for _ in range(LONG_RUN if is_long else random.randint(1, most)):
             if is_link := random.random() < region.link_chance:
                 text = self._words(1, 2 if kind == "menu" else 8)
             elif not is_plain and random.random() < region.prose_chance:
@@ -197,9 +218,8 @@ class LayoutMixer:
         return blocks
 
     def _filler(self) -> list[str]:
-        """Class words that mean nothing: common ones, and ones that no other page has."""
-        names = [self._random.choice(NEUTRAL_NAMES), f"x{self._random.getrandbits(32)}"]
-        return [f".{name}" for name in names if self._random.random() < 0.3]
+        """Now and then a common class word that means nothing."""
+        return [f".{self._random.choice(NEUTRAL_NAMES)}"] if self._random.random() < 0.3 else []
 
     def _paragraph(self) -> str:
         if self._prose:
@@ -212,5 +232,9 @@ class LayoutMixer:
         return " ".join(words) + "." * (bool(words) and self._random.random() < 0.25)
 
 
+def _inside(outer: frozenset[str], tags: str) -> frozenset[str]:
+    return reduce(nested, ([tag] for tag in tags.split()), outer)
+
+
 def _block(text: str, outer: frozenset[str], tags: str, link_share: float = 0.0) -> Block:
-    return Block(text, tags.split()[-1], outer.union(tags.split()), float(link_share))
+    return Block(text, tags.split()[-1], _inside(outer, tags), float(link_share))

@@ -33,6 +33,21 @@ LAYOUTS = (
     <div class="k7">&copy; 2024 Example. Privacy policy</div></body>""",
 )
 
+# Layouts whose article, menu and reader comments can be of any length.
+STRETCHED = {
+    "classes": """<body><div id=topMenu><ul>{menu}</ul></div>
+        <div class=post-content>{article}</div><div id=comments>{comments}</div>""",
+    "landmarks": """<body><nav><ul>{menu}</ul></nav><main><article>{article}</article>
+        <section class=comments>{comments}</section></main>""",
+    "state classes": """<body><div class="layout has-sidebar"><nav><ul>{menu}</ul></nav>
+        <article class="post tag-social comments-open">{article}</article>
+        <div class=sidebar>{comments}</div></div>""",
+    "form around all": """<body><form id=pageForm><nav><ul>{menu}</ul></nav>
+        <article>{article}</article><footer>Imprint</footer></form>""",
+    "controls": """<body><article>{article}<button>Load more</button>
+        <select><option>Newest first<option>Oldest first</select><svg><text>Logo</text></svg>""",
+}
+
 
 @pytest.fixture(scope="module")
 def labeller(spark, small_dir):
@@ -68,6 +83,13 @@ def test_a_block_knows_its_path_and_its_links():
     assert last.path == {"p", ".hidden"}
 
 
+def test_a_path_tells_what_surrounds_a_landmark_from_what_it_holds():
+    (around,) = leaf_blocks("<form class='no-ads wide'><main><article class=menu-open>a")
+    (within,) = leaf_blocks("<article><form>a")
+    assert around.path == {"^form", "^.wide", "^main", "article"}
+    assert within.path == {"article", "form"}
+
+
 def test_gradients_match_finite_differences():
     random, model = np.random.default_rng(1), SequenceLabeller(5)
     for name, array in vars(model).items():
@@ -111,6 +133,19 @@ def test_layouts_that_training_never_saw(labeller, layout):
     assert np.mean(exact) >= 0.95
 
 
+@pytest.mark.parametrize("length", [4, 40, 2000])
+@pytest.mark.parametrize("layout", STRETCHED)
+def test_an_article_of_any_length_comes_out_whole_and_alone(labeller, layout, length):
+    random = Random(4)
+    paragraphs = [prose(random, random.choice([3, 8, 20, 60])) + "." for _ in range(length)]
+    page = STRETCHED[layout].format(
+        article="".join(f"<p>{text}</p>" for text in paragraphs),
+        menu="".join(f"<li><a>{prose(random, 2)}</a>" for _ in range(length)),
+        comments="".join(f"<p>{prose(random, 30)}.</p>" for _ in range(length)),
+    )
+    assert main_texts(pa.array([page]), labeller)[0][0].split("\n") == paragraphs
+
+
 def test_a_page_without_an_article_has_no_text(labeller):
     pages = [None, "", "<nav><a href=/>Home</a></nav><article> </article><footer>Imprint</footer>"]
     assert main_texts(pa.array(pages), labeller)[0] == ["", "", ""]
