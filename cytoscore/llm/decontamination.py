@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +50,8 @@ def find_contamination(
     with a null id hits without being listed. Empty tables are fine on either side.
 
     Only about ``shard_bytes`` of item text are ever collected, and a task holds about 70 times
-    that. Items that fit one shard cost a single pass without a shuffle. More take a pass and a
-    join for each further shard, with the same result.
+    that. Items that fit one shard cost a single pass without a shuffle. Each further shard takes
+    another pass that keeps only its hits, and the texts are then shuffled once to meet all of them.
     """
     if window < 1 or not 0 < item_coverage <= 1:
         raise ValueError("window must be positive, and item_coverage above 0 and at most 1")
@@ -57,17 +59,15 @@ def find_contamination(
     item_bytes = items.select(F.sum(F.octet_length("text"))).first()[0] or 1
     n_shards = math.ceil(item_bytes / shard_bytes)
 
-    def matched(rows: DataFrame, shard_no: int) -> DataFrame:
+    def matcher(shard_no: int) -> ItemMatcher:
         shard = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_shards)) == shard_no)
-        return _match(rows, ItemMatcher(shard.collect(), window, item_coverage))
+        return ItemMatcher(shard.collect(), window, item_coverage)
 
     texts = packed(docs, id_column, text_column)
-    rows = matched(texts.withColumn("earlier", F.lit(None).cast(FOUND)), 0)
-    for shard_no in range(1, n_shards):
-        found = F.struct("longest_match", "items", "bounds").alias("earlier")
-        hits = rows.where("n_hit > 0").select("key", found).distinct()
-        earlier = Scratch(docs.sparkSession, "benchmark-hits").write(hits)
-        rows = matched(texts.join(earlier, "key", "left"), shard_no)
+    rows = texts.withColumn("earlier", F.lit(None).cast(FOUND))
+    if n_shards > 1:
+        rows = texts.join(_gathered_hits(rows, map(matcher, range(1, n_shards))), "key", "left")
+    rows = _match(rows, matcher(0))
 
     n_hit = F.col("n_hit")
     results = {
@@ -78,6 +78,23 @@ def find_contamination(
     return unpacked(rows.withColumns(results), docs, text_column, RESULTS)
 
 
+def _gathered_hits(rows: DataFrame, matchers: Iterable[ItemMatcher]) -> DataFrame:
+    """What all these shards find, as (key, earlier). A key gathers one row per shard at most."""
+    spark = rows.sparkSession
+    found = F.struct(
+        F.max("longest_match").alias("longest_match"),
+        *[F.flatten(F.collect_list(name)).alias(name) for name in ("items", "bounds")],
+    )
+    with Scratch(spark, "shard-hits") as scratch:
+        tables = []
+        for matcher in matchers:
+            hits = _match(rows, matcher).where("n_hit > 0")
+            narrow = hits.select("key", "longest_match", "items", "bounds")
+            tables.append(scratch.write(narrow.distinct()))
+        gathered = reduce(DataFrame.union, tables).groupBy("key").agg(found.alias("earlier"))
+        return Scratch(spark, "benchmark-hits").write(gathered)
+
+
 def _match(rows: DataFrame, matcher: ItemMatcher) -> DataFrame:
     """Match one shard of the items, and merge in what earlier shards found."""
     matched = annotate(rows, matcher, MATCHED, F.col("text"), F.col("earlier.bounds"))

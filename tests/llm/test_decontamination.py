@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from cytoscore.llm import queries
 from cytoscore.llm.decontamination import find_contamination
 from cytoscore.llm.kernels.suffix_automaton import ItemMatcher, SuffixAutomaton
+from cytoscore.sources.workspace import Scratch
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, with_ids
 
@@ -86,6 +87,20 @@ def test_one_shard_or_several_give_the_same_hits(spark, shard_bytes):
         assert len(words_of(row.clean_text)) == row.n_words - row.n_hit
 
 
+def test_the_passes_of_further_shards_join_nothing(spark, monkeypatch, final_plan):
+    plans, write = [], Scratch.write
+
+    def watched(scratch, rows):
+        plans.append(final_plan(rows))
+        return write(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "write", watched)
+    items = with_ids(spark, enumerate(["a b c", "b c d", "c d e", "g h i"]), "item_id")
+    found = find_contamination(documents(spark, ["a b c d e f g h i"]), items, shard_bytes=5)
+    assert found.select("hit_spans", "clean_text").collect() == [([(0, 5), (6, 9)], " f ")]
+    assert len(plans) >= 3 and not any("Join" in plan for plan in plans)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     (row,) = find_contamination(documents(spark, ["a b"]), with_ids(spark, [], "item_id")).collect()
     assert (row.n_words, row.n_hit, row.clean_text) == (2, 0, "a b")
