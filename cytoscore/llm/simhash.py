@@ -14,6 +14,7 @@ from cytoscore.sources.workspace import Scratch
 
 HASH_SEED = 42
 MAX_BUCKET = 2048
+SALTS = 4096
 
 
 def with_fingerprints(
@@ -47,8 +48,9 @@ def near_duplicate_groups(
     their own, and a component's id is null only if all its ids are. An empty table gives no rows.
     """
     texts = packed(docs, id_column, text_column)
-    members = _members(texts, shingle_words, max_distance, max_bucket)
-    return members.select(
+    members, groups = _grouped(texts, shingle_words, max_distance, max_bucket)
+    salted = groups.select("fingerprint", F.explode("salts").alias("salt"), "leader")
+    return members.join(salted, ["fingerprint", "salt"]).select(
         F.col("key.id").alias(id_column), "fingerprint", F.col("leader.id").alias("component_id")
     )
 
@@ -63,8 +65,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of ``near_duplicate_groups``, that with the smallest id."""
     texts = packed(docs, id_column, text_column)
-    members = _members(texts, shingle_words, max_distance, max_bucket)
-    leaders = members.where(F.col("key") == F.col("leader")).select("key").distinct()
+    _, groups = _grouped(texts, shingle_words, max_distance, max_bucket)
+    leaders = groups.select(F.col("leader").alias("key")).distinct()
     deliveries = Window.partitionBy("key").orderBy(F.col("others").cast("string"))
     once = texts.withColumn("delivery", F.row_number().over(deliveries)).where("delivery = 1")
     return unpacked(once.join(leaders, "key", "left_semi"), docs, text_column)
@@ -92,21 +94,29 @@ def gray_rank(code: Column) -> Column:
     return rank.bitwiseXOR(-(2**63))
 
 
-def _members(texts: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
-    """Each row's key and fingerprint, and the lowest key of its component as ``leader``."""
+def _grouped(
+    texts: DataFrame, shingle_words: int, max_distance: int, max_bucket: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows as (key, fingerprint, salt), and their fingerprints as (fingerprint, salts, leader).
+
+    The leader is the lowest key of the component. A salt stands for the task that read the row, so
+    a join on it leaves the copies of one text as widely spread as they came.
+    """
     spark = texts.sparkSession
     kept = Scratch(spark, "simhash-groups")
-    members = kept.write(with_fingerprints(texts, shingle_words).select("key", "fingerprint"))
+    salt = (F.spark_partition_id() % SALTS).alias("salt")
+    members = kept.write(with_fingerprints(texts, shingle_words).select("key", "fingerprint", salt))
     with Scratch(spark, "simhash-search") as scratch:
         # Copies shrink to one row here, inside their tasks, however many they are.
-        distinct = scratch.write(members.groupBy("fingerprint").agg(F.min("key").alias("key")))
+        summary = F.min("key").alias("key"), F.collect_set("salt").alias("salts")
+        distinct = scratch.write(members.groupBy("fingerprint").agg(*summary))
         links = near_links(distinct, max_distance, max_bucket, scratch)
         roots = lowest_reachable(links, scratch).toDF("fingerprint", "root")
         rooted = distinct.join(roots, "fingerprint", "left")
         rooted = scratch.write(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
         leaders = scratch.write(rooted.groupBy("root").agg(F.min("key").alias("leader")))
-        led = kept.write(rooted.join(leaders, "root").select("fingerprint", "leader"))
-    return members.join(led, "fingerprint")
+        groups = kept.write(rooted.join(leaders, "root").select("fingerprint", "salts", "leader"))
+    return members, groups
 
 
 def _bucketed(codes: DataFrame, n_blocks: int, max_bucket: int, scratch: Scratch) -> DataFrame:

@@ -93,6 +93,15 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert_same_rows(drop_near_duplicates(docs), [(7, text), (2, " "), (None, other)])
 
 
+def test_the_copies_of_one_text_stay_spread_over_tasks(spark, many_tasks):
+    copies = spark.range(0, 1600, numPartitions=16).selectExpr("id AS doc_id", "'a b c' AS text")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        groups = near_duplicate_groups(copies).select("component_id", F.spark_partition_id())
+        components, tasks = zip(*groups.collect(), strict=True)
+    assert components == (0,) * 1600
+    assert np.bincount(tasks).max() <= 600
+
+
 def test_dropping_near_duplicates_shuffles_the_texts_once(spark, small_dir, final_plan):
     docs = queries.read_corpus_table(spark, small_dir, "documents")
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
