@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
@@ -16,13 +18,21 @@ from cytoscore.llm.kernels.words import Words
 UNKNOWN = "unknown"
 MAX_ORDER = 3
 HELD_OUT_SHARE = 0.2
-# A line that ends in a letter, a digit or a comma is taken to be wrapped: its paragraph goes on.
-PARAGRAPH = re.compile(r"[^\r\n]++(?:(?<=[\w,])\r?\n[^\r\n]++)*+")
+# A line that ends in a letter, a digit, a comma or a hyphen is taken to be wrapped: its paragraph
+# goes on. Blanks at the end of a line count for nothing.
+LINE = r"(?>\S(?:[^\r\n]*\S)?)"
+PARAGRAPH = re.compile(rf"{LINE}(?:(?<=[\w,-])[^\S\n]*+\n[^\S\r\n]*+{LINE})*+")
 LETTERS = re.compile(r"[a-z]+")
+# Words that, like numbers, only name an edition of a licence.
+EDITION_WORDS = frozenset({"generic", "international", "unported", "v", "version"})
+# Open licences customarily begin with these words too, up to so many paragraphs before their grant.
+RESERVATION = re.compile(r"all\W+rights\W+reserved", re.IGNORECASE)
+RESERVATION_REACH = 3
 
 
 def word_pairs(text: str) -> set[tuple[str, str]]:
-    return set(pairwise(LETTERS.findall(text.lower())))
+    words = LETTERS.findall(text.lower())
+    return set(pairwise(word for word in words if word not in EDITION_WORDS))
 
 
 class Templates:
@@ -30,15 +40,24 @@ class Templates:
 
     def __init__(self, wordings: Mapping[str, Sequence[str]]) -> None:
         self._pairs = {family: list(map(word_pairs, texts)) for family, texts in wordings.items()}
+        users = Counter(pair for known in self._pairs.values() for pair in set().union(*known))
+        self._weights = {pair: n_families**-2 for pair, n_families in users.items()}
 
     def similarities(self, paragraph: str, families: Sequence[str]) -> list[float]:
         """Per family, the largest share of one wording's word pairs that the paragraph has."""
         pairs = word_pairs(paragraph)
         return [
-            max(len(wording & pairs) / max(len(wording), 1) for wording in self._pairs[family])
+            max(self._share(wording & pairs, wording) for wording in self._pairs[family])
             for family in families
         ]
 
+    def _share(self, found: set[tuple[str, str]], wording: set[tuple[str, str]]) -> float:
+        """By count, or by weight if that is less: related licences differ in a word or two only."""
+        if not found:
+            return 0.0
+        part, whole = (math.fsum(map(self._weights.get, pairs)) for pairs in (found, wording))
+        return min(len(found) / len(wording), part / whole)
+
 
 class NgramSpace:
     """A feature for each run of up to three words in the given texts, and one always set."""
@@ -108,13 +127,31 @@ class LicenseClassifier:
         counts = [len(matches) for matches in found]
         row_of = owners(offsets_of(counts))
         probabilities = self.probabilities([paragraph[0] for paragraph in paragraphs])[:, 1:]
-        notices: list[list[tuple]] = [[] for _ in found]
+        likely: list[list[tuple]] = [[] for _ in found]
         for at, class_no in np.argwhere(probabilities >= min_probability):
-            family, paragraph = self.classes[class_no + 1], paragraphs[at]
-            (similarity,) = self._templates.similarities(paragraph[0], [family])
-            verdict = probabilities[at, class_no], similarity, similarity >= min_similarity
-            notices[row_of[at]].append((family, *paragraph.span(), *verdict))
-        return counts, notices
+            guess = self.classes[class_no + 1], probabilities[at, class_no]
+            likely[row_of[at]].append((at, paragraphs[at], *guess))
+        return counts, [self._notices(guesses, min_similarity) for guesses in likely]
+
+    def _notices(self, guesses: Sequence[tuple], min_similarity: float) -> list[tuple]:
+        """Judge one text's guesses, each a (paragraph number, paragraph, family, probability)."""
+
+        def similarity(text: str, family: str) -> float:
+            return self._templates.similarities(text, [family])[0]
+
+        terms = {
+            (at, family)
+            for at, paragraph, family, _ in guesses
+            if similarity(RESERVATION.sub("", paragraph[0]), family) >= min_similarity
+        }
+        before_terms = {at - back for at, _ in terms for back in range(RESERVATION_REACH + 1)}
+        notices = []
+        for at, paragraph, family, probability in guesses:
+            share = similarity(paragraph[0], family)
+            confirmed = share >= min_similarity
+            superseded = confirmed and at in before_terms and (at, family) not in terms
+            notices.append((family, *paragraph.span(), probability, share, confirmed, superseded))
+        return notices
 
 
 def _calibration(margins: np.ndarray, truth: np.ndarray) -> tuple[float, float]:

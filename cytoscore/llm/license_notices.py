@@ -14,8 +14,22 @@ TEMPLATES = {
         "Licensed under the Apache 2.0 license",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
         "except in compliance with the License",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license "
+        "agreements",
         "SPDX-License-Identifier: Apache-2.0",
     ),
+    "Artistic": (
+        "Licensed under the Artistic License",
+        "you can redistribute it and/or modify it under the terms of the Artistic License",
+        "SPDX-License-Identifier: Artistic-2.0",
+    ),
+    "Boost": (
+        "Licensed under the Boost Software License, Version 1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a "
+        "copy of the software and accompanying documentation covered by this license",
+        "SPDX-License-Identifier: BSL-1.0",
+    ),
     "BSD": (
         "Licensed under the BSD License",
         "Licensed under the BSD 3-Clause License",
@@ -46,8 +60,27 @@ TEMPLATES = {
         "Licensed under CC BY-SA 4.0",
         "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
         "Licensed under the Creative Commons Attribution-ShareAlike License",
+        "Licensed under the Creative Commons Attribution-Share Alike 3.0 license",
         "SPDX-License-Identifier: CC-BY-SA-4.0",
     ),
+    "CDDL": (
+        "Licensed under the Common Development and Distribution License",
+        "The contents of this file are subject to the terms of the Common Development and "
+        "Distribution License",
+        "SPDX-License-Identifier: CDDL-1.0",
+    ),
+    "EPL": (
+        "Licensed under the Eclipse Public License",
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License",
+        "SPDX-License-Identifier: EPL-2.0",
+    ),
+    "GFDL": (
+        "Licensed under the GNU Free Documentation License",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of "
+        "the GNU Free Documentation License",
+        "SPDX-License-Identifier: GFDL-1.3",
+    ),
     "GPL": (
         "Licensed under the GNU General Public License",
         "Licensed under the GNU General Public License, version 3",
@@ -66,6 +99,9 @@ TEMPLATES = {
         "Licensed under the GNU Lesser General Public License",
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
         "License as published by the Free Software Foundation",
+        "Licensed under the GNU Library General Public License",
+        "you can redistribute it and/or modify it under the terms of the GNU Library General "
+        "Public License as published by the Free Software Foundation",
         "Licensed under the LGPL",
         "SPDX-License-Identifier: LGPL-2.1",
     ),
@@ -78,8 +114,21 @@ TEMPLATES = {
     "MPL": (
         "Licensed under the Mozilla Public License",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1",
         "SPDX-License-Identifier: MPL-2.0",
     ),
+    "OFL": (
+        "Licensed under the SIL Open Font License, Version 1.1",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font "
+        "Software, to use, study, copy, merge, embed, modify, redistribute, and sell",
+        "SPDX-License-Identifier: OFL-1.1",
+    ),
+    "Zlib": (
+        "Licensed under the zlib License",
+        "Permission is granted to anyone to use this software for any purpose, including "
+        "commercial applications, and to alter it and redistribute it freely",
+        "SPDX-License-Identifier: Zlib",
+    ),
     "proprietary": (
         "All rights reserved",
         "Unauthorized copying of this file, via any medium, is strictly prohibited",
@@ -88,6 +137,8 @@ TEMPLATES = {
     "public-domain": (
         "This is free and unencumbered software released into the public domain",
         "This work is dedicated to the public domain",
+        "have dedicated all copyright and related and neighboring rights to this software to the "
+        "public domain worldwide",
         "Licensed under CC0 1.0",
         "SPDX-License-Identifier: CC0-1.0",
         "SPDX-License-Identifier: Unlicense",

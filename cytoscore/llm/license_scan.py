@@ -28,7 +28,7 @@ EXAMPLES_PER_FAMILY = 300
 SUSPECT_SIMILARITY = 0.5
 SCANNED = (
     "n_paragraphs int, notices array<struct<family: string, start: long, end: long, "
-    "probability: double, similarity: double, confirmed: boolean>>"
+    "probability: double, similarity: double, confirmed: boolean, superseded: boolean>>"
 )
 
 
@@ -70,12 +70,14 @@ def scan_licenses(
     Adds ``n_paragraphs``, ``notices`` and ``licenses``, replacing columns of those names. A notice
     has a family of at least ``min_probability``, its paragraph's span (code points, end exclusive)
     and its ``similarity``, the share of a template's word pairs that it holds. It is ``confirmed``
-    from ``min_similarity`` on, and ``licenses`` lists the confirmed families in order, once each.
+    from ``min_similarity`` on. A bare "all rights reserved" is ``superseded`` by terms that follow
+    within three paragraphs, as in any BSD licence. ``licenses`` lists the families of the confirmed
+    notices that are not superseded, in order and once each.
 
-    A null or empty text has no paragraphs. Every row is judged alone and kept, without a shuffle.
+    A null or blank text has no paragraphs. Every row is judged alone and kept, without a shuffle.
     """
     limits = {"min_probability": min_probability, "min_similarity": min_similarity}
-    families = F.filter("notices", lambda notice: notice["confirmed"])["family"]
+    families = F.filter("notices", lambda one: one["confirmed"] & ~one["superseded"])["family"]
     scanned = annotate(docs, partial(classifier.scan, **limits), SCANNED, text_of(text_column))
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct(families)))
 
@@ -93,7 +95,9 @@ def _examples(
 
     for family, texts in templates.items():
         for _ in range(EXAMPLES_PER_FAMILY):
-            words = random.choice(texts).replace(GRANTS[0], random.choice(GRANTS)).split()
+            # A licence's name alone points to its family too, though no template will confirm it.
+            grant = random.choice(GRANTS) * (random.random() < 0.75)
+            words = random.choice(texts).replace(GRANTS[0], grant).split()
             if len(words) > 8 and random.random() < 0.3:
                 del words[random.randrange(len(words))]
             notice = re.sub(r"\b[1-4]\b", random.choice("1234"), " ".join(words))

@@ -66,6 +66,41 @@ def test_each_paragraph_is_a_notice_and_needs_its_template(spark, classifier):
     ]
 
 
+def test_related_licences_are_told_apart_by_the_word_that_differs(spark, classifier):
+    notice = (
+        "This library is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU {} General Public License as published by the Free Software Foundation."
+    )
+    kinds = {"": ["GPL"], "Affero": ["AGPL"], "Lesser": ["LGPL"], "Library": ["LGPL"], "Odd": []}
+    rows = in_order(scan_licenses(documents(spark, map(notice.format, kinds)), classifier))
+    assert [row.licenses for row in rows] == list(kinds.values())
+
+
+def test_only_a_bare_reservation_gives_way_to_terms_just_after_it(spark, classifier):
+    reserved, grant = "(c) 2001 Example. All rights reserved.\n", "Released under the BSD License."
+    cases = {
+        f"{reserved}{reserved}\n{grant}": ["BSD"],
+        reserved + "Some other paragraph.\n" * 3 + grant: ["BSD", "proprietary"],
+        f"Unauthorized copying of this file, via any medium, is strictly prohibited.\n{grant}": [
+            "BSD",
+            "proprietary",
+        ],
+        reserved: ["proprietary"],
+        grant: ["BSD"],
+    }
+    rows = in_order(scan_licenses(documents(spark, cases).coalesce(1), classifier))
+    assert [row.licenses for row in rows] == list(cases.values())
+    assert [one.superseded for one in rows[0].notices] == [True, True, False]
+
+
+def test_a_notice_may_be_wrapped_after_blanks_or_a_hyphen(spark, classifier):
+    notice = "Licensed under the \t\r\n  Creative Commons Attribution-\nShareAlike License."
+    text = f"Title\n \n {notice}{' ' * 200_000}\nMore."
+    (row,) = scan_licenses(documents(spark, [text]), classifier).collect()
+    assert (row.n_paragraphs, row.licenses) == (3, ["CC-BY-SA"])
+    assert [text[one.start : one.end] for one in row.notices] == [notice]
+
+
 def test_a_family_of_ones_own_is_learned_without_a_corpus(spark):
     templates = {"house": ["For use within the household of the recipient only"]}
     own = train_license_classifier(documents(spark, []), templates)
