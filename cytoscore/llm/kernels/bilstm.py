@@ -30,7 +30,11 @@ class Pass(NamedTuple):
 
 
 class SequenceLabeller:
-    """Sparse features, a dense tanh layer, an LSTM in each direction, and a logistic output."""
+    """Sparse features, a dense tanh layer, an LSTM in each direction, and a logistic output.
+
+    The output also sees the dense layer directly. What an element shows by itself so keeps its
+    weight even where the state has drifted, in sequences far longer than those of training.
+    """
 
     def __init__(self, n_features: int) -> None:
         random = np.random.default_rng(SEED)
@@ -45,10 +49,12 @@ class SequenceLabeller:
         self.from_hidden = initial(2, HIDDEN, 4 * HIDDEN)
         self.bias = np.tile(np.float32([0, 1, 0, 0]).repeat(HIDDEN), (2, 1, 1))
         self.readout = initial(2, HIDDEN, 1)
+        self.shortcut = initial(1, EMBEDDING)[0]
 
     @property
     def parameters(self) -> list[np.ndarray]:
-        return [self.embedding, self.from_input, self.from_hidden, self.bias, self.readout]
+        recurrent = self.from_input, self.from_hidden, self.bias
+        return [self.embedding, *recurrent, self.readout, self.shortcut]
 
     def forward(self, features: SparseRows, offsets: np.ndarray) -> Pass:
         """Read all sequences, which ``offsets`` delimits, side by side and in both directions."""
@@ -66,6 +72,7 @@ class SequenceLabeller:
                 cells[:, now] += opened[..., HIDDEN:-HIDDEN] * cells[:, before]
             hidden[:, now] = opened[..., -HIDDEN:] * np.tanh(cells[:, now])
         margins = np.bincount(order.ravel(), (hidden @ self.readout).ravel(), len(features))
+        margins = margins + embedded @ self.shortcut
         return Pass(embedded, order, steps, gates, cells, hidden, margins)
 
     def gradients(
@@ -73,7 +80,8 @@ class SequenceLabeller:
     ) -> list[np.ndarray]:
         """Of the mean log loss, by backpropagation through time, in the order of ``parameters``."""
         embedded, order, steps, gates, cells, hidden, margins = self.forward(features, offsets)
-        errors = ((sigmoid(margins) - labels) / len(labels)).astype(gates.dtype)[order, None]
+        by_margin = ((sigmoid(margins) - labels) / len(labels)).astype(gates.dtype)
+        errors = by_margin[order, None]
         earlier_cells, earlier_hidden = np.zeros((2, *cells.shape), gates.dtype)
         for now, before in _step_slices(steps)[1:]:
             earlier_cells[:, now], earlier_hidden[:, now] = cells[:, before], hidden[:, before]
@@ -92,7 +100,7 @@ class SequenceLabeller:
                 by_cells[:, before] = by_cell * keep[:, now]
                 by_hidden[:, before] += by_gates[:, now] @ self.from_hidden.mT
 
-        by_embedded = np.zeros_like(embedded)
+        by_embedded = np.outer(by_margin, self.shortcut)
         for rows, by_input in zip(order, by_gates @ self.from_input.mT, strict=True):
             by_embedded[rows] += by_input
         return [
@@ -101,6 +109,7 @@ class SequenceLabeller:
             earlier_hidden.mT @ by_gates,
             by_gates.sum(axis=1, keepdims=True),
             hidden.mT @ errors,
+            by_margin @ embedded,
         ]
 
     def fit(

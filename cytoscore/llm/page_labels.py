@@ -112,10 +112,14 @@ ARTICLE_BLOCKS = ("p",) * 12 + (
     "table tr th",
     "figure figcaption",
 )
-FURNITURE_BLOCKS = ("", "", "div", "div p", "p", "p", "ul li", "ol li p", "h3", "article p")
+FURNITURE_BLOCKS = ("", "", "div", "div p", "p", "p", "ul li", "ol li p", "h3")
+# Teasers and comments are often articles of their own.
+HOLD_ARTICLES = ("sidebar", "comments", "advert")
 FRAMES = ("", "", "div", "div main", "table tbody tr td")
+# What a page without telling markup puts each of its regions into.
+BOXES = ("div", "div", "div", "section", "table tr td", "table tbody tr td")
 # How often a page has no telling markup, and how often its article has a headline.
-PLAIN_CHANCE = 0.3
+PLAIN_CHANCE = 0.4
 HEADLINE_CHANCE = 0.5
 # Some articles and lists are one long run, or the labeller's state would drift on long pages.
 LONG_CHANCE = 0.04
@@ -154,20 +158,24 @@ class LayoutMixer:
         random = self._random
         root = random.choice(["", "body", *["html body"] * 4])
         path = _inside(frozenset(), f"{root} {random.choice(FRAMES)}").union(self._filler())
-        is_plain = random.random() < PLAIN_CHANCE
-        before = self._regions(path, is_plain, 0.5, *BEFORE_ARTICLE)
-        after = self._regions(path, is_plain, 0.4, *AFTER_ARTICLE)
-        article = self._article(path, is_plain) if random.random() < 0.95 else []
-        return before + article + after + self._regions(path, is_plain, 0.8, "footer")
+        box = random.choice(BOXES) if random.random() < PLAIN_CHANCE else ""
+        clutter = random.choice([0.2, 1, 1])
+        before = self._regions(path, box, 0.5 * clutter, *BEFORE_ARTICLE)
+        after = self._regions(path, box, 0.4 * clutter, *AFTER_ARTICLE)
+        article = self._article(path, box) if random.random() < 0.95 else []
+        return before + article + after + self._regions(path, box, 0.8, "footer")
 
-    def _article(self, outer: frozenset[str], is_plain: bool) -> LabelledBlocks:
-        random = self._random
+    def _article(self, outer: frozenset[str], box: str) -> LabelledBlocks:
+        """``box`` is empty for a page with telling markup, here and below."""
+        random, is_plain = self._random, bool(box)
         names = random.sample(ARTICLE_NAMES, random.randint(1, 2))
         named = ["div", *(f".{name}" for name in names)]
         marks = random.choice([["article"], ["main"], ["article", *named], named, ["div"], []])
         if not is_plain and LANDMARKS.intersection(marks) and random.random() < 0.15:
             outer = outer.union(random.choice([["form"], ["form", ".form"]]))
-        path = nested(outer, [*(["div"] if is_plain else marks), *self._filler()])
+        path = nested(outer, [*(box.split() or marks), *self._filler()])
+        # Paragraphs may also stand right in their box, with line breaks between them.
+        paragraph = box if is_plain and random.random() < 0.4 else "p"
         blocks = []
         if random.random() < HEADLINE_CHANCE:
             tags = "header h1" if "article" in path and random.random() < 0.3 else "h1"
@@ -176,6 +184,7 @@ class LayoutMixer:
         for _ in range(LONG_RUN if is_long else random.choice([1, 1, 2, 3, 5, 8, 12])):
             tags = "p" if is_long else random.choice(ARTICLE_BLOCKS)
             is_short = random.random() < (0.15 if tags.endswith("p") else 0.6)
+            tags = paragraph if tags == "p" else tags
             text = self._words(1, 10) if is_short else self._paragraph()
             # Where the markup tells the regions apart, an article may use their phrases too.
             if not is_plain and random.random() < 0.08:
@@ -183,40 +192,50 @@ class LayoutMixer:
             blocks.append((_block(text, path, tags, random.choice([0, 0, 0, 0, 0, 0.3])), True))
             if not (is_plain or is_long) and random.random() < 0.4:
                 kind = random.choice(sorted(FURNITURE.keys() - {"header"}))
-                blocks += [(block, False) for block in self._region(kind, path, False, most=1)]
-        return blocks + ([] if is_plain else self._regions(path, False, 0.1, "comments", "footer"))
+                blocks += [(block, False) for block in self._region(kind, path, "", most=1)]
+        return blocks + ([] if is_plain else self._regions(path, "", 0.1, "comments", "footer"))
 
     def _regions(
-        self, outer: frozenset[str], is_plain: bool, chance: float, *kinds: str
+        self, outer: frozenset[str], box: str, chance: float, *kinds: str
     ) -> LabelledBlocks:
         chosen = [kind for kind in kinds if self._random.random() < chance]
         self._random.shuffle(chosen)
         return [
             (block, False)
             for kind in chosen
-            for block in self._region(kind, outer, is_plain, 6 if kind in LISTS else 2)
+            for block in self._region(kind, outer, box, 6 if kind in LISTS else 2)
         ]
 
-    def _region(self, kind: str, outer: frozenset[str], is_plain: bool, most: int) -> list[Block]:
+    def _region(self, kind: str, outer: frozenset[str], box: str, most: int) -> list[Block]:
         random, region = self._random, FURNITURE[kind]
         name = f".{random.choice(region.names.split())}"
         choices = [["div", name], ["div", name], ["section", name], ["p", name]]
         choices += [[tag] for tag in region.tags.split()] * 3
-        tag, *names = ["div"] if is_plain else random.choice(choices)
+        tag, *names = [box] if box else random.choice(choices)
         path, inner = outer.union(names, self._filler()), random.choice(FURNITURE_BLOCKS)
+        if kind in HOLD_ARTICLES and not box and random.random() < 0.35:
+            inner = random.choice(["article p", "article p", "article h3", "ol li article div p"])
         blocks = []
         is_long = kind in LISTS and most > 1 and random.random() < LONG_CHANCE / 2
         for _ in range(LONG_RUN if is_long else random.randint(1, most)):
-            if is_link := random.random() < region.link_chance:
-                text = self._words(1, 2 if kind == "menu" else 8)
-            elif not is_plain and random.random() < region.prose_chance:
-                text = random.choice([self._words(3, 15), self._paragraph()])
-            else:
-                text = f"{random.choice(region.phrases.split('|'))} {self._words(0, 2)}".strip()
+            text, link_share = self._furniture_text(kind, may_be_prose=not box)
             own = "h1" if kind == "header" and not blocks and random.random() < 0.3 else inner
-            blocks.append(_block(text, path, f"{tag} {own}", is_link))
+            blocks.append(_block(text, path, f"{tag} {own}", link_share))
         return blocks
 
+    def _furniture_text(self, kind: str, may_be_prose: bool) -> tuple[str, float]:
+        """A link, a row of links, prose or a few stock phrases, and its share of link text."""
+        random, region = self._random, FURNITURE[kind]
+        if random.random() < region.link_chance:
+            if random.random() < 0.2:
+                return " | ".join(self._words(1, 2) for _ in range(random.randint(2, 6))), 0.7
+            return self._words(1, 2 if kind == "menu" else 8), 1.0
+        if may_be_prose and random.random() < region.prose_chance:
+            return random.choice([self._words(3, 15), self._paragraph()]), 0.0
+        parts = random.sample(region.phrases.split("|"), random.choice([1, 1, 2, 3]))
+        parts.insert(random.randint(1, len(parts)), self._words(0, 2))
+        return " ".join(filter(None, parts)), 0.0
+
     def _filler(self) -> list[str]:
         """Now and then a common class word that means nothing."""
         return [f".{self._random.choice(NEUTRAL_NAMES)}"] if self._random.random() < 0.3 else []
@@ -237,4 +256,4 @@ def _inside(outer: frozenset[str], tags: str) -> frozenset[str]:
 
 
 def _block(text: str, outer: frozenset[str], tags: str, link_share: float = 0.0) -> Block:
-    return Block(text, tags.split()[-1], _inside(outer, tags), float(link_share))
+    return Block(text, tags.split()[-1], _inside(outer, tags), link_share)

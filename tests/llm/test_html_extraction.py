@@ -48,6 +48,21 @@ STRETCHED = {
         <select><option>Newest first<option>Oldest first</select><svg><text>Logo</text></svg>""",
 }
 
+# Layouts without a headline or any telling tag or class, each with what parts its paragraphs.
+PLAIN = {
+    "boxes": (
+        """<body><div class=q1><a href=a>One</a> | <a href=b>Two</a></div><div class=zz><p>{}</div>
+        <div class=k7>&copy; 2024 Example. Privacy policy</div></body>""",
+        "<p>",
+    ),
+    "table": (
+        """<body><table><tr><td><a>Home</a><br><a>Links</a><td>{}
+        <tr><td>Copyright 2003 Example. All rights reserved.</table>""",
+        "<br><br>",
+    ),
+    "fragment": ("<p>{}", "<p>"),
+}
+
 
 @pytest.fixture(scope="module")
 def labeller(spark, small_dir):
@@ -146,6 +161,17 @@ def test_an_article_of_any_length_comes_out_whole_and_alone(labeller, layout, le
     assert main_texts(pa.array([page]), labeller)[0][0].split("\n") == paragraphs
 
 
+@pytest.mark.parametrize("length", [1, 2, 40])
+@pytest.mark.parametrize("layout", PLAIN)
+def test_wording_and_links_alone_set_an_article_apart(labeller, layout, length):
+    random, (page, separator) = Random(5), PLAIN[layout]
+    articles = [[prose(random, 40) + "." for _ in range(length)] for _ in range(20)]
+    pages = pa.array([page.format(separator.join(article)) for article in articles])
+    texts, _, _ = main_texts(pages, labeller)
+    exact = [text == "\n".join(article) for text, article in zip(texts, articles, strict=True)]
+    assert np.mean(exact) >= 0.95
+
+
 def test_a_page_without_an_article_has_no_text(labeller):
     pages = [None, "", "<nav><a href=/>Home</a></nav><article> </article><footer>Imprint</footer>"]
     assert main_texts(pa.array(pages), labeller)[0] == ["", "", ""]
