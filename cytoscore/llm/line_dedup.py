@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoscore.llm.frames import packed, unpacked, with_fields
+from cytoscore.sources.workspace import stored
 
 RESULTS = ("n_lines", "n_chunks", "n_removed_lines", "removed_chunks", "clean_text")
 
@@ -40,12 +41,14 @@ def remove_repeated_chunks(
     twice: they get the same result and are no repeats of each other. No row is dropped.
 
     Occurrences of a chunk are reduced to their first inside each task, and nothing is joined by
-    chunk, so a chunk in every document costs one row per task.
+    chunk, so a chunk in every document costs one row per task. The first occurrences are written
+    before the texts join them. That frees the chunks' shuffle files, and leaves a join of plain
+    tables, in which adaptive execution splits the rows of a much repeated document.
     """
     if window < 1 or radius < 1:
         raise ValueError("window and radius must be positive")
     texts = packed(docs, id_column, text_column)
-    firsts = _first_occurrences(_with_chunks(texts, window, radius))
+    firsts = stored(_first_occurrences(_with_chunks(texts, window, radius)))
     judged = _with_chunks(texts.join(firsts, "key", "left"), window, radius).withColumn(
         "removed", F.expr("array_except(multi_line, coalesce(firsts, array()))")
     )
