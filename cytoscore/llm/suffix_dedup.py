@@ -12,7 +12,8 @@ at anchors, and only those of one anchor against each other:
 5. Remove what any other window covers.
 
 Only unique windows are reported back. Each has one place, so nothing is ever joined to the many
-occurrences of a common passage.
+occurrences of a common passage. The texts only ever join one plain table at a time, which lets
+adaptive execution split the rows of a much repeated document.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from cytoscore.llm.frames import annotate, packed, unpacked
 from cytoscore.llm.kernels.anchors import HALF, cut_repeats, cut_segments, list_anchors
 from cytoscore.llm.kernels.suffix_sort import unique_windows
-from cytoscore.sources.workspace import Scratch
+from cytoscore.sources.workspace import Scratch, stored
 
 MAX_GROUP = 512
 RESULTS = ("n_bytes", "n_removed", "removed_spans", "kept_bytes", "clean_text")
@@ -57,19 +58,19 @@ def remove_repeated_substrings(
     texts = packed(docs, id_column, text_column)
     grams = sorted({max(1, length // 4), length - length // 16, length})
 
-    kept = Scratch(spark, "unique-windows")
     sources = texts.select("key.id", "key.text_hash", as_bytes.alias("bytes"))
-    settled = kept.write(_by_document(_lone_anchors(sources, length, grams[0]), "settled"))
     with Scratch(spark, "suffix-sort") as scratch:
+        settled = scratch.write(_by_document(_lone_anchors(sources, length, grams[0]), "settled"))
         joined = texts.join(settled, "key", "left").withColumn("bytes", as_bytes)
         segments = _grouped_segments(_unsettled(joined, length), length, grams, max_group, scratch)
         unique = segments.mapInArrow(partial(unique_windows, length=length), _schema(segments))
-        sorted_out = kept.write(_by_document(unique, "sorted_out"))
+        both = settled.join(_by_document(unique, "sorted_out"), "key", "full")
+        windows = F.flatten(F.array_compact(F.array("settled", "sorted_out")))
+        all_unique = stored(both.select("key", windows.alias("unique")))
 
-    judged = texts.join(settled, "key", "left").join(sorted_out, "key", "left")
-    all_unique = F.flatten(F.array_compact(F.array("settled", "sorted_out")))
+    judged = texts.join(all_unique, "key", "left")
     cut = (
-        annotate(judged, partial(cut_repeats, length=length), CUT, F.col("text"), all_unique)
+        annotate(judged, partial(cut_repeats, length=length), CUT, F.col("text"), F.col("unique"))
         .withColumn("kept_bytes", F.coalesce("rest", as_bytes))
         .withColumn("clean_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
     )
