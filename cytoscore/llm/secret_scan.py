@@ -33,8 +33,8 @@ def scan_secrets(
 
     Adds ``secrets`` and ``redacted_text``, in place of columns of those names. A secret has its
     kind, its span in the original text (code points, end exclusive) and the encodings around it,
-    none if it stands in the clear. For an assignment the span is the value. They are sorted by
-    start and then in the order of ``rules``.
+    none if it stands in the clear. For an assignment the span is the value, unless its rule asks
+    for the ``whole_match``. They are sorted by start and then in the order of ``rules``.
 
     A text may decode to ``max_growth`` times its length, or ``min_budget`` characters if that is
     more. Whatever goes beyond, such as a compression bomb, is reported and redacted as a secret of
