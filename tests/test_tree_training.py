@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from cytoscore.models.pipeline import PROBABILITY_VECTOR, with_feature_vector
 from cytoscore.operators.estimators import fit_forest
 from cytoscore.operators.splitting import held_out
 from cytoscore.queries import lifecycle, streams, training
 from cytoscore.queries.inputs import Inputs
-from cytoscore.spec import BIOPSY_SPEC, DIAGNOSES, MEAN_MEASUREMENTS, MEASUREMENTS
+from cytoscore.spec import BIOPSY_SPEC, DIAGNOSES, MEAN_MEASUREMENTS, MEASUREMENTS, TableSpec
 from tests import brute_force
 from tests.tables import FEW_TREES
 
@@ -47,6 +48,23 @@ def test_a_forest_scores_in_a_session_that_observes_metrics(spark, rough_dir):
         assert len(fit_forest(split).score(split.test).collect()) == split.n_test
 
 
+@pytest.mark.parametrize("n_rows", [4, 600])
+def test_a_forest_is_scored_by_lookup_with_the_probabilities_of_its_trees(
+    spark, final_plan, n_rows
+):
+    # With four rows, some trees draw an empty sample. The halves lie exactly on thresholds.
+    spec = TableSpec("id", "label", ("x", "y"), DIAGNOSES)
+    rows = spark.range(n_rows).selectExpr("id", "int(id % 5 % 2) label", "id % 7 x", "id % 11 y")
+    records = spark.range(400).selectExpr("id", "id % 17 / 2 - 1 AS x", "id % 23 / 2 AS y")
+    with held_out(rows, spec) as split:
+        forest = fit_forest(split)
+    walked = forest.pipeline.transform(with_feature_vector(records, spec.features)).collect()
+    expected = {row.id: row[PROBABILITY_VECTOR][0] for row in walked}
+    scores = forest.score(records).select("id", "p_malignant")
+    assert dict(scores.collect()) == pytest.approx(expected, abs=1e-13)
+    assert "total_leaf_share" in final_plan(scores)
+
+
 def test_informative_measurements_rank_above_weak_ones(spark, medium_dir):
     ranked = training.ranked_importances(spark, medium_dir).toPandas().set_index("feature")
     assert ranked["importance"].sum() == pytest.approx(1)
