@@ -1,5 +1,6 @@
 """What a single task holds while a model is fitted must not grow with the table."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,3 +30,13 @@ def test_a_logistic_fit_never_merges_many_rows_into_one_task(spark, monkeypatch)
     monkeypatch.undo()
     merged = logistic.fit_logistic(lopsided(spark), SPEC)
     assert spread.model.weights == pytest.approx(merged.model.weights, abs=1e-7)
+
+
+def test_python_gets_a_large_partition_a_few_blocks_at_a_time(spark):
+    def batch_sizes(batches):
+        for at, batch in enumerate(batches):
+            yield pa.record_batch({"problem": [0], "position": [at], "value": [batch.nbytes / 1e6]})
+
+    with logistic.logistic_trainer(samples(spark, 10**6, 1), SPEC) as trainer:
+        megabytes = trainer._sum_over_tasks(batch_sizes, 1)[0]
+    assert megabytes.sum() >= 24 and megabytes.max() < 5
