@@ -117,7 +117,10 @@ def scaled_pipeline(split: Split) -> PipelineClassifier:
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    return _fit(split, split.train.coalesce(partitions_for(n)), [scaler, logistic])
+    # Merged partitions can be very uneven, so more rows than one task could take are dealt anew.
+    is_small = n <= ROWS_PER_PARTITION
+    train = split.train.coalesce(FEWEST_PARTITIONS) if is_small else in_fixed_layout(split)
+    return _fit(split, train, [scaler, logistic])
 
 
 def _columns(split: Split, features: str = FEATURE_VECTOR) -> dict[str, str]:

@@ -4,7 +4,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cytoscore.operators import logistic
+from cytoscore.operators import estimators, logistic
+from cytoscore.operators.splitting import held_out
 from cytoscore.spec import DIAGNOSES, TableSpec
 
 SPEC = TableSpec("id", "label", ("x", "y"), DIAGNOSES)
@@ -20,6 +21,15 @@ def lopsided(spark):
     return samples(spark, 16_000, 64).where("id < 4000")
 
 
+def test_the_scaled_pipeline_spreads_its_rows_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(estimators, "ROWS_PER_PARTITION", 600)
+    monkeypatch.setattr(estimators, "_fit", lambda split, train, stages: train)
+    with held_out(lopsided(spark), SPEC) as split:
+        per_task = estimators.scaled_pipeline(split).groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == split.n_train and max(sizes) <= 600
+
+
 def test_a_logistic_fit_never_merges_many_rows_into_one_task(spark, monkeypatch):
     monkeypatch.setattr(logistic, "ROWS_PER_TASK", 400)
     with logistic.logistic_trainer(lopsided(spark), SPEC) as trainer:
