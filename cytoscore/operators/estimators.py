@@ -45,11 +45,12 @@ def held_out_for_trees(
     narrow = spec.with_features(features or spec.features)
     columns = spec.id_column, spec.label_column, *map(quoted, narrow.features)
     samples = labeled_table(raw, spec).select(*columns)
-    n_partitions = partitions_for(raw.count() * (1 - settings.test_fraction))
+    n_rows = raw.count()
+    n_partitions = partitions_for(n_rows * (1 - settings.test_fraction))
     with ExitStack() as block:
         with session_setting(raw.sparkSession, "spark.sql.shuffle.partitions", n_partitions):
             block.enter_context(cached(with_draws(samples, spec, settings)))
-        yield block.enter_context(held_out(samples, narrow, settings))
+        yield block.enter_context(held_out(samples, narrow, settings, n_rows))
 
 
 def partitions_for(n_rows: float) -> int:

@@ -43,8 +43,9 @@ def retrain_with_confirmations(
     confirmed = confirmed_samples(
         drop_copies(accepted, "request_id"), read_table(spark, confirmations, CONFIRMATIONS), spec
     )
-    samples = labeled_table(read_table(spark, table, BIOPSIES), spec)
-    with held_out(samples, spec, settings) as split, cached(confirmed):
+    raw = read_table(spark, table, BIOPSIES)
+    samples = labeled_table(raw, spec)
+    with held_out(samples, spec, settings, raw.count()) as split, cached(confirmed):
         rows = split.train.select(*confirmed.columns, F.lit("labeled").alias("source")).union(
             confirmed.withColumn("source", F.lit("confirmed"))
         )

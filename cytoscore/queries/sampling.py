@@ -31,7 +31,7 @@ STRATIFIED_FOLDS_SQL = f"WITH {sql.SAMPLES}, {sql.SPLIT} SELECT * FROM folds"
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's z-scores, by the mean and deviation of the training rows alone."""
-    with splitting.held_out(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as split:
+    with Inputs(spark, data_dir).held_out() as split:
         return standardize(split).select("sample_id", "is_test", "z")
 
 
@@ -47,7 +47,7 @@ Z_SCORES_SQL = f"""
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the test set and the folds resemble each other in size, classes and measurements."""
-    with splitting.held_out(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as split:
+    with Inputs(spark, data_dir).held_out() as split:
         return checkpointed(splitting.split_balance(splitting.deal_folds(split)))
 
 

@@ -44,7 +44,7 @@ FEATURE_SETS = {
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaling and weights of the logistic model, with the objective that they minimise."""
-    with held_out(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as split:
+    with Inputs(spark, data_dir).held_out() as split:
         fit = logistic.fit_logistic(split.train, BIOPSY_SPEC)
     return explanation.coefficients(spark, fit.model).withColumns(
         {"n_train": F.lit(fit.n_rows).cast("bigint"), "objective": F.lit(fit.objective)}
@@ -65,7 +65,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a newly trained logistic model classifies unseen samples of each class."""
-    with held_out(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as split:
+    with Inputs(spark, data_dir).held_out() as split:
         report = evaluation.class_report(_logistic_model(split).score(split.test), BIOPSY_SPEC)
         return checkpointed(report.drop("diagnosis"))
 
@@ -79,14 +79,14 @@ def holdout_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the logistic model does about as well on unseen samples as on its own."""
-    with held_out(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as split:
+    with Inputs(spark, data_dir).held_out() as split:
         scored = _logistic_model(split).score(split.rows)
         return checkpointed(evaluation.overfit_check(scored, BIOPSY_SPEC))
 
 
 def new_patient_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the logistic model does as well on new patients as on those seen in training."""
-    with held_out(Inputs(spark, data_dir).samples("patient_id"), BIOPSY_SPEC) as split:
+    with Inputs(spark, data_dir).held_out("patient_id") as split:
         scored = _logistic_model(split).score(split.rows)
         return checkpointed(evaluation.accuracy_by_familiarity(scored, BIOPSY_SPEC, "patient_id"))
 
@@ -127,19 +127,19 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What accuracy is lost by asking for ten measurements instead of thirty."""
-    with held_out(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as split:
+    with Inputs(spark, data_dir).held_out() as split:
         return checkpointed(model_selection.compare_feature_sets(split, FEATURE_SETS))
 
 
 def select_compact_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten measurements for a short form, found by dropping the five weakest and refitting."""
-    with held_out(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as split:
+    with Inputs(spark, data_dir).held_out() as split:
         return model_selection.select_compact_features(split)
 
 
 def per_lab_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate logistic model for every lab, tested on that lab's own unseen samples."""
-    with held_out(Inputs(spark, data_dir).samples("lab_id"), BIOPSY_SPEC) as split:
+    with Inputs(spark, data_dir).held_out("lab_id") as split:
         models = group_models(split, "lab_id")
         figures = ["n_train", "n_test", "objective", "intercept", "weights", "test_accuracy"]
         return checkpointed(models.select("lab_id", *figures))
@@ -175,8 +175,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiclass_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, scale, fit and report on the stain assays, which have three grades."""
-    assays = labeled_table(Inputs(spark, data_dir).table(STAIN_ASSAYS), ASSAY_SPEC)
-    with held_out(assays, ASSAY_SPEC) as split:
+    raw = Inputs(spark, data_dir).table(STAIN_ASSAYS)
+    with held_out(labeled_table(raw, ASSAY_SPEC), ASSAY_SPEC, size_hint=raw.count()) as split:
         unseen = estimators.scaled_pipeline(split).score(split.test)
         return checkpointed(evaluation.class_report(unseen, ASSAY_SPEC).drop("class_name"))
 

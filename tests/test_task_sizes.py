@@ -5,8 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cytoscore.operators import estimators, logistic
+from cytoscore.operators.labeled import labeled_table
 from cytoscore.operators.splitting import held_out
-from cytoscore.spec import DIAGNOSES, TableSpec
+from cytoscore.queries.catalog import all_queries
+from cytoscore.sources import workspace
+from cytoscore.sources.schemas import BIOPSIES, NAMED_RECORDS
+from cytoscore.sources.tables import table_path
+from cytoscore.spec import DIAGNOSES, MEASUREMENTS, TableSpec
 
 SPEC = TableSpec("id", "label", ("x", "y"), DIAGNOSES)
 
@@ -50,3 +55,57 @@ def test_python_gets_a_large_partition_a_few_blocks_at_a_time(spark):
     with logistic.logistic_trainer(samples(spark, 10**6, 1), SPEC) as trainer:
         megabytes = trainer._sum_over_tasks(batch_sizes, 1)[0]
     assert megabytes.sum() >= 24 and megabytes.max() < 5
+
+
+@pytest.fixture
+def too_few_partitions(spark, monkeypatch):
+    """A session with two shuffle partitions, each of which is meant for 250 rows."""
+    monkeypatch.setattr(workspace, "ROWS_PER_SHUFFLE_PARTITION", 250)
+    with workspace.session_setting(spark, "spark.sql.shuffle.partitions", 2):
+        yield
+
+
+@pytest.fixture(scope="module")
+def made_up_dir(spark, tmp_path_factory):
+    """2,000 biopsies and the same as named records, all made up for the test."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    values = [f"sin(id * {at}) + id % 2 / 4 AS {name}" for at, name in enumerate(MEASUREMENTS, 1)]
+    rows = spark.range(2000).selectExpr("id AS sample_id", "int(id % 2) AS diagnosis", *values)
+    rows.write.parquet(table_path(folder, BIOPSIES))
+    pairs = ", ".join(f"struct('{name}' AS feature, {name} AS reading)" for name in MEASUREMENTS)
+    records = rows.selectExpr("sample_id AS record_id", f"array({pairs}) AS readings")
+    records.write.parquet(table_path(folder, NAMED_RECORDS))
+    return folder
+
+
+def rows_per_task(rows):
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(100, 2), (1000, 4), (4000, 16)])
+def test_a_larger_split_gets_more_partitions(spark, too_few_partitions, n_rows, n_tasks):
+    unordered = samples(spark, n_rows, 3).repartition(3)
+    with held_out(labeled_table(unordered, SPEC), SPEC) as split:
+        sizes = rows_per_task(split.rows)
+    assert (sum(sizes), len(sizes)) == (n_rows, n_tasks) and max(sizes) <= 300
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "new_patient_accuracy",
+    ],
+)
+def test_training_tasks_stay_small_in_a_session_with_few_partitions(
+    spark, made_up_dir, too_few_partitions, monkeypatch, query
+):
+    sizes, moments_by_part = [], logistic.moments_by_part
+
+    def watched(rows, *arguments):
+        sizes.extend(rows_per_task(rows))
+        return moments_by_part(rows, *arguments)
+
+    monkeypatch.setattr(logistic, "moments_by_part", watched)
+    assert all_queries()[query](spark, made_up_dir).count()
+    assert sum(sizes) == 1600 and max(sizes) <= 300
