@@ -20,7 +20,7 @@ from cytoscore.operators import (
 )
 from cytoscore.operators.group_models import group_models
 from cytoscore.operators.labeled import labeled_table
-from cytoscore.operators.splitting import Split, held_out, held_out_with_folds
+from cytoscore.operators.splitting import Split, held_out
 from cytoscore.plans.compact import compact_split
 from cytoscore.queries.inputs import Inputs
 from cytoscore.sources.schemas import BIOPSIES, STAIN_ASSAYS
@@ -100,13 +100,13 @@ def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's accuracy on each of five folds, with their mean and spread."""
-    with held_out_with_folds(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as folded:
+    with Inputs(spark, data_dir).held_out_with_folds() as folded:
         return checkpointed(model_selection.cross_validate(folded))
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training sample as scored by a model that has not seen it."""
-    with held_out_with_folds(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as folded:
+    with Inputs(spark, data_dir).held_out_with_folds() as folded:
         scored = model_selection.out_of_fold_scores(folded)
         columns = ["sample_id", "fold", "diagnosis", "p_malignant", "confidence"]
         return stored(scored.select(*columns, outcome(BIOPSY_SPEC).alias("outcome")))
@@ -114,13 +114,13 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three penalty strengths for the logistic model, compared by cross-validation."""
-    with held_out_with_folds(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as folded:
+    with Inputs(spark, data_dir).held_out_with_folds() as folded:
         return checkpointed(model_selection.tune_penalty(folded))
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overfitting check on growing shares of the training rows: would more labels help?"""
-    with held_out_with_folds(Inputs(spark, data_dir).samples(), BIOPSY_SPEC) as folded:
+    with Inputs(spark, data_dir).held_out_with_folds() as folded:
         curve = model_selection.learning_curve(folded).withColumnRenamed("n_train", "n_fit")
         return checkpointed(curve.drop("n_test", "false_negatives"))
 

@@ -95,6 +95,7 @@ def test_a_larger_split_gets_more_partitions(spark, too_few_partitions, n_rows,
     "query",
     [
         "new_patient_accuracy",
+        "out_of_fold_scores",
     ],
 )
 def test_training_tasks_stay_small_in_a_session_with_few_partitions(
