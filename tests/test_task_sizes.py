@@ -99,6 +99,7 @@ def test_a_larger_split_gets_more_partitions(spark, too_few_partitions, n_rows,
         "holdout_confusion_matrix",
         "score_named_records_to_table",
         "tune_threshold",
+        "influential_features",
     ],
 )
 def test_training_tasks_stay_small_in_a_session_with_few_partitions(
