@@ -4,7 +4,9 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.ml import classification
+from pyspark.ml.util import JavaMLWriter
 
+from cytoscore.models.bundles import Bundle, load_bundle, save_bundle
 from cytoscore.operators import estimators
 from cytoscore.operators.splitting import stratified_split
 from cytoscore.spec import DIAGNOSES, TableSpec
@@ -35,3 +37,19 @@ def test_a_fitted_forest_fetches_its_trees_only_when_asked(split, monkeypatch):
     monkeypatch.setattr(estimators, "LazyRandomForestClassifier", plain_trainer)
     plain = estimators.fit_forest(split)
     assert figures == (scores(plain, split.rows), plain.importances())
+
+
+def test_a_loaded_forest_is_scored_from_its_saved_nodes(spark, split, tmp_path, monkeypatch):
+    forest = estimators.fit_forest(split)
+    save_bundle(spark, Bundle(forest), str(tmp_path / "first"))
+    expected = scores(forest, split.rows)
+    refuse = Mock(side_effect=AssertionError("the forest was restored or saved again"))
+    with monkeypatch.context() as patch:
+        patch.setattr(classification, "DecisionTreeClassificationModel", refuse)
+        patch.setattr(JavaMLWriter, "save", refuse)
+        loaded = load_bundle(spark, str(tmp_path / "first"))
+        assert scores(loaded.model, split.rows) == expected
+
+    assert loaded.model.importances() == pytest.approx(forest.importances(), abs=1e-15)
+    save_bundle(spark, loaded, str(tmp_path / "second"))
+    assert scores(load_bundle(spark, str(tmp_path / "second")).model, split.rows) == expected
